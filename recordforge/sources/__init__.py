@@ -9,10 +9,11 @@ from recordforge.sources.tables import (
     stream_table,
     table_path,
     typed_load,
+    union_all,
     write_table,
 )
 
 __all__ = [
     "clustered_write", "distinct_rows", "named_view", "read_table", "read_tables",
-    "stream_table", "table_path", "typed_load", "write_table",
+    "stream_table", "table_path", "typed_load", "union_all", "write_table",
 ]
