@@ -82,10 +82,16 @@ def typed_load(df: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFram
 
 
 def write_table(
-    df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()
+    df: DataFrame,
+    path: str,
+    mode: str = "overwrite",
+    partition_by: Sequence[str] = (),
+    options: dict[str, str] | None = None,
 ) -> str:
     """Write ``df`` as Parquet; ``overwrite`` makes a rerun replace, never append twice."""
     writer = df.write.mode(mode)
+    if options:
+        writer = writer.options(**options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -98,6 +104,7 @@ def clustered_write(
     partition_by: Sequence[str] = (),
     sort_by: Sequence[str | Column] = (),
     files: int | None = None,
+    bloom_filter_on: Sequence[str] = (),
 ) -> str:
     """Lay a table out so that lookups skip data.
 
@@ -109,7 +116,8 @@ def clustered_write(
     n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     keys = [F.col(c) if isinstance(c, str) else c for c in (*partition_by, *sort_by)]
     laid = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys) if keys else df
-    return write_table(laid, path, "overwrite", partition_by)
+    options = {f"parquet.bloom.filter.enabled#{c}": "true" for c in bloom_filter_on}
+    return write_table(laid, path, "overwrite", partition_by, options)
 
 
 def named_view(df: DataFrame, name: str) -> DataFrame:
