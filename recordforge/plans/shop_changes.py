@@ -37,6 +37,11 @@ def line_amount() -> Column:
     return F.col("quantity") * F.col("price")
 
 
+def taken(lines: DataFrame) -> DataFrame:
+    """Stock changes of stored lines: minus their quantity per product."""
+    return lines.select("product_id", (-F.col("quantity")).alias("_d"))
+
+
 # ----------------------------------------------------------------- totals
 def update_order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders with ``total_amount`` re-summed from their distinct lines.
@@ -120,9 +125,7 @@ def apply_order_lines(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     )
     outcomes = admitted_out.unionByName(refused)
     admitted = decided.where(F.col(ADMITTED)).drop(ADMITTED, "_cap")
-    new_products = apply_deltas(
-        products, admitted.select("product_id", "quantity"), "product_id", "stock", "quantity"
-    )
+    new_products = apply_deltas(products, taken(admitted), "product_id", "stock", "_d")
     new_orders = refresh_totals(orders, admitted, "order_id", line_amount(), "total_amount")
     return {
         "outcomes": outcomes,
@@ -189,7 +192,7 @@ def place_orders(
         F.lit("Pending").alias("status"), "total_amount",
     )
     new_items = ok.select("order_item_id", "order_id", "product_id", "quantity", "price")
-    new_products = apply_deltas(products, new_items, "product_id", "stock", "quantity")
+    new_products = apply_deltas(products, taken(new_items), "product_id", "stock", "_d")
     return {
         "outcomes": decided.select("seq", "accepted", "reason", "total_amount"),
         "shop_orders": orders.unionByName(new_orders),
@@ -265,7 +268,7 @@ def record_checkouts(
         .join(outcome.select("order_id", "total_amount"), "order_id"),
         "order_items": stored_lines,
         "payments": pay.accepted().join(kept, "order_id", "left_semi"),
-        "products": apply_deltas(prods, stored_lines, "product_id", "stock", "quantity"),
+        "products": apply_deltas(prods, taken(stored_lines), "product_id", "stock", "_d"),
     }
 
 
