@@ -168,55 +168,149 @@ def _fold_segment(q: np.ndarray, r: int) -> tuple[np.ndarray, int]:
     return admitted, r
 
 
-def _admission_fold(key: str, qty: str, cap: str):
+def _admission_fold(segment: list[str], qty: str, start: str):
+    """Fold sorted batches; a new segment (value of ``segment`` columns) starts at ``start``."""
+
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = None
+        current: tuple | None = None
         remaining = 0
         for pdf in batches:
             if pdf.empty:
                 continue
-            keys = pdf[key].to_numpy()
+            cols = [pdf[c].to_numpy() for c in segment]
             q = pdf[qty].to_numpy(dtype=np.int64)
-            caps = pdf[cap].to_numpy(dtype=np.int64)
+            starts_at = pdf[start].to_numpy(dtype=np.int64)
             admitted = np.zeros(len(pdf), dtype=bool)
-            starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-            ends = np.r_[starts[1:], len(pdf)]
-            for s, e in zip(starts, ends):
-                if keys[s] != current:
-                    current, remaining = keys[s], int(caps[s])
-                admitted[s:e], remaining = _fold_segment(q[s:e], remaining)
+            change = np.zeros(len(pdf), dtype=bool)
+            change[0] = True
+            for c in cols:
+                change[1:] |= c[1:] != c[:-1]
+            bounds = np.flatnonzero(change)
+            ends = np.r_[bounds[1:], len(pdf)]
+            for s_, e in zip(bounds, ends):
+                seg = tuple(c[s_] for c in cols)
+                if seg != current:
+                    current, remaining = seg, int(starts_at[s_])
+                admitted[s_:e], remaining = _fold_segment(q[s_:e], remaining)
             yield pdf.assign(**{ADMITTED: admitted})
-        return
 
     return fold
 
 
-def admit_in_order(requests: DataFrame, key: str, order: str, qty: str, capacity: str) -> DataFrame:
+def _transfer_map(key: str, order: str, qty: str, cap: str):
+    """Per chunk of one key: where every starting remainder 0..capacity ends up."""
+
+    def transfer(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(order)
+        capacity = int(pdf[cap].iloc[0])
+        state = np.arange(capacity + 1, dtype=np.int64)
+        for qi in pdf[qty].to_numpy(dtype=np.int64):
+            state = np.where(state >= qi, state - qi, state)
+        return pd.DataFrame({key: [pdf[key].iloc[0]], "_chunk": [int(pdf["_chunk"].iloc[0])],
+                             "_map": [state.astype(np.int32)]})
+
+    return transfer
+
+
+def _compose_starts(key: str, cap: str):
+    """Per key: the remainder each chunk starts from, chaining the chunk maps in order."""
+
+    def compose(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_chunk")
+        r = int(pdf[cap].iloc[0])
+        chunks, starts = [0], [r]
+        for chunk, mapping in zip(pdf["_chunk"], pdf["_map"]):
+            r = int(mapping[r])
+            chunks.append(int(chunk) + 1)
+            starts.append(r)
+        k = pdf[key].iloc[0]
+        return pd.DataFrame({key: [k] * len(chunks), "_chunk": chunks, "_start": starts})
+
+    return compose
+
+
+# Lines of one key per chunk when a contended key is split across tasks.
+SPLIT_ROWS = 1 << 20
+# Keys with a larger capacity than this are not split (each chunk map holds capacity + 1 entries).
+SPLIT_MAX_CAPACITY = 1 << 16
+
+
+def admit_in_order(
+    requests: DataFrame,
+    key: str,
+    order: str,
+    qty: str,
+    capacity: str,
+    split_rows: int = SPLIT_ROWS,
+    split_max_capacity: int = SPLIT_MAX_CAPACITY,
+) -> DataFrame:
     """Add ``_admitted``: requests taken per ``key`` in ``order`` while ``qty`` fits.
 
     Each request carries its key's starting ``capacity``. A request with a
     NULL or non-positive quantity, or NULL capacity, is never admitted and
-    takes nothing. Decided without Python: requests larger than the whole
-    capacity are refused, and every key whose total demand fits is admitted
-    whole. Only keys where demand exceeds capacity go through the ordered
-    fold, which streams each partition sorted by (key, order) through Arrow
-    batches, carrying the remainder from batch to batch, so memory stays
-    bounded whatever the size of a key.
+    takes nothing.
+
+    * Decided in the JVM: requests larger than the whole capacity are refused
+      and every key whose total demand fits is admitted whole.
+    * Contended keys go through an ordered fold that streams each partition,
+      sorted by (key, order), through Arrow batches and carries the remainder
+      from batch to batch, so memory stays bounded.
+    * A contended key with more than ``split_rows`` requests (a hot product)
+      is cut into chunks of consecutive requests, numbered with the bucketed
+      row number so the numbering itself is split. Each chunk, in parallel,
+      computes where every possible starting remainder ``0..capacity`` ends
+      up; chaining these small maps per key gives each chunk's true starting
+      remainder, and the chunks are then folded in parallel from there. The
+      result is exactly the sequential one.
     """
     q, c = F.col(qty), F.col(capacity)
     valid = q.isNotNull() & (q > 0) & c.isNotNull() & (q <= c)
-    demand = requests.where(valid).groupBy(key).agg(F.sum(qty).alias("_demand"))
+    demand = requests.where(valid).groupBy(key).agg(F.sum(qty).alias("_demand"), F.count(F.lit(1)).alias("_n"))
     tagged = requests.join(demand, key, "left").withColumn("_valid", valid)
     easy = F.col("_demand") <= F.col(capacity)
     decided = tagged.where(~F.col("_valid") | easy).withColumn(ADMITTED, F.col("_valid") & easy)
     contended = tagged.where(F.col("_valid") & ~easy)
-    schema = T.StructType(contended.schema.fields + [T.StructField(ADMITTED, T.BooleanType(), False)])
+    hot = (F.col("_n") > split_rows) & (F.col(capacity) <= split_max_capacity)
+    fold_schema = T.StructType(
+        contended.schema.fields
+        + [T.StructField("_chunk", T.LongType()), T.StructField("_start", T.LongType()),
+           T.StructField(ADMITTED, T.BooleanType(), False)]
+    )
+    plain = contended.where(~hot).withColumn("_chunk", F.lit(0).cast("bigint")).withColumn(
+        "_start", F.col(capacity).cast("bigint")
+    )
+    if contended.where(hot).take(1):
+        from recordforge.operators.ordering import rank_within
+
+        ranked = rank_within(contended.where(hot), [key], [F.col(order).asc()], "_pos", method="row_number")
+        chunked = ranked.withColumn("_chunk", F.floor((F.col("_pos") - 1) / split_rows).cast("bigint")).drop("_pos")
+        last = chunked.groupBy(key).agg(F.max("_chunk").alias("_last"))
+        maps = (
+            chunked.join(last, key).where(F.col("_chunk") < F.col("_last"))
+            .select(key, order, qty, capacity, "_chunk")
+            .groupBy(key, "_chunk")
+            .applyInPandas(
+                _transfer_map(key, order, qty, capacity),
+                T.StructType([requests.schema[key], T.StructField("_chunk", T.LongType()),
+                              T.StructField("_map", T.ArrayType(T.IntegerType()))]),
+            )
+        )
+        caps = chunked.select(key, capacity).dropDuplicates([key])
+        starts = maps.join(caps, key).groupBy(key).applyInPandas(
+            _compose_starts(key, capacity),
+            T.StructType([requests.schema[key], T.StructField("_chunk", T.LongType()),
+                          T.StructField("_start", T.LongType())]),
+        )
+        split = chunked.join(starts, [key, "_chunk"], "left").withColumn(
+            "_start", F.coalesce(F.col("_start"), F.col(capacity).cast("bigint"))
+        )
+        plain = plain.unionByName(split.select(*plain.columns))
     folded = (
-        contended.repartition(F.col(key))
-        .sortWithinPartitions(key, order)
-        .mapInPandas(_admission_fold(key, qty, capacity), schema)
+        plain.repartition(F.col(key), F.col("_chunk"))
+        .sortWithinPartitions(key, "_chunk", order)
+        .mapInPandas(_admission_fold([key, "_chunk"], qty, "_start"), fold_schema)
     )
-    return decided.unionByName(folded).drop("_demand", "_valid")
+    return decided.unionByName(folded.drop("_chunk", "_start")).drop("_demand", "_valid", "_n")
 
 
 @dataclass

@@ -145,14 +145,15 @@ def record_visits(tables: dict[str, DataFrame], visits: DataFrame, lines: DataFr
     Returns per-visit outcomes ``(appointment_id, accepted, reason,
     total_amount)`` and the new tables.
     """
-    patients = check_patients(tables).accepted()
-    doctors = check_doctors(tables).accepted()
-    treatments = check_treatments(tables).accepted()
+    patients = cut_lineage(check_patients(tables).accepted().select("patient_id"))
+    doctors = cut_lineage(check_doctors(tables).accepted().select("doctor_id"))
+    treatments = cut_lineage(check_treatments(tables).accepted())
     v = validate(visits, HOSPITAL_SPECS["appointments"],
-                 {"patient_id": (patients, "patient_id"), "doctor_id": (doctors, "doctor_id")})
+                 {"patient_id": (patients, "patient_id"), "doctor_id": (doctors, "doctor_id")}).checkpointed()
     valid_visits = v.accepted()
     li = validate(lines, HOSPITAL_SPECS["patient_treatments"],
-                  {"appointment_id": (valid_visits, "appointment_id"), "treatment_id": (treatments, "treatment_id")})
+                  {"appointment_id": (valid_visits, "appointment_id"),
+                   "treatment_id": (treatments, "treatment_id")}).checkpointed()
     visit_bad = v.rejected().select("appointment_id", F.concat(F.lit("visit:"), "reason").alias("reason"))
     line_bad = li.rejected().join(lines.select("pt_id", "appointment_id").distinct(), "pt_id").select(
         "appointment_id", F.concat(F.lit("line:"), "reason").alias("reason")

@@ -227,14 +227,14 @@ def record_checkouts(
     offered to later orders of the batch, so the batch never oversells.
     Returns per-order outcomes ``(order_id, accepted, reason, total_amount)``.
     """
-    cust = validate(customers, SHOP_SPECS["customers"]).accepted()
-    prods = validate(products, SHOP_SPECS["products"]).accepted()
-    o = validate(orders, SHOP_SPECS["shop_orders"], {"customer_id": (cust, "customer_id")})
+    cust = cut_lineage(validate(customers, SHOP_SPECS["customers"]).accepted().select("customer_id"))
+    prods = cut_lineage(validate(products, SHOP_SPECS["products"]).accepted())
+    o = validate(orders, SHOP_SPECS["shop_orders"], {"customer_id": (cust, "customer_id")}).checkpointed()
     o_rows = o.rows.select("order_id", F.col("_reasons").alias("_o"))
     valid_orders = o.accepted()
     li = validate(items, SHOP_SPECS["order_items"],
-                  {"order_id": (valid_orders, "order_id"), "product_id": (prods, "product_id")})
-    pay = validate(payments, SHOP_SPECS["payments"], {"order_id": (valid_orders, "order_id")})
+                  {"order_id": (valid_orders, "order_id"), "product_id": (prods, "product_id")}).checkpointed()
+    pay = validate(payments, SHOP_SPECS["payments"], {"order_id": (valid_orders, "order_id")}).checkpointed()
     line_bad = li.rejected().join(items.select("order_item_id", "order_id").distinct(), "order_item_id")
     pay_bad = pay.rejected().join(payments.select("payment_id", "order_id").distinct(), "payment_id")
     lines_ok = li.accepted().join(prods.select("product_id", F.col("stock").alias("_cap")), "product_id")
@@ -260,6 +260,7 @@ def record_checkouts(
             F.when(F.col("reason").isNull(), F.col("_total").cast("decimal(12,2)")).alias("total_amount"),
         )
     )
+    outcome = cut_lineage(outcome)
     kept = outcome.where(F.col("accepted")).select("order_id")
     stored_lines = decided.join(kept, "order_id", "left_semi").drop(ADMITTED, "_cap")
     return {

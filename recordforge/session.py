@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _WORK_DIR_CONF = "spark.recordforge.work.dir"
@@ -41,9 +42,17 @@ def work_dir(spark: SparkSession, job: str, source: str = "") -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared folder; survives executor loss."""
+    """Reliable checkpoint into the shared folder; survives executor loss.
+
+    The rows are cached for the duration of the checkpoint, so the plan is
+    computed once: Spark otherwise runs it a second time to write the files.
+    """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -89,3 +89,19 @@ def test_cascade_restrict_and_set_null(spark):
     assert rows(restrict(parents, "id", children.where("cid = 10"), "pid")) == [(1, "blocked"), (2, "deleted")]
     cleared = set_null_where_deleted(children, "pid", parents.where("id = 2"), "id")
     assert rows(cleared.select("cid", "pid", "_cleared")) == [(10, 1, False), (11, None, True), (12, None, False)]
+
+
+def test_hot_key_split_into_chunks_equals_sequential(spark):
+    rnd = random.Random(9)
+    data, seq = [], 0
+    caps = {1: 60, 2: 7, 3: 500}
+    for key, cap in caps.items():
+        for _ in range(300 if key != 2 else 40):
+            seq += rnd.choice([1, 2, 3])
+            data.append((key, seq, rnd.choice([1, 1, 2, 3, 5, 8, None]), cap))
+    df = spark.createDataFrame(data, "k long, seq long, q int, cap int")
+    got = {r["seq"]: r[ADMITTED] for r in admit_in_order(df, "k", "seq", "q", "cap", split_rows=13).collect()}
+    for key, cap in caps.items():
+        part = sorted((s, q) for k, s, q, _ in data if k == key)
+        want, _ = brute_force([q for _, q in part], cap)
+        assert [got[s] for s, _ in part] == want
