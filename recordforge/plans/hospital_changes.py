@@ -24,6 +24,7 @@ from recordforge.operators.changes import (
 )
 from recordforge.operators.integrity import validate
 from recordforge.plans.tables import raw
+from recordforge.plans import validation_sql as VS
 from recordforge.plans.validation import check_doctors, check_patients, check_treatments, checked_lazily
 from recordforge.schemas import HOSPITAL_SPECS
 from recordforge.session import cut_lineage, work_dir
@@ -293,3 +294,9 @@ UNION ALL SELECT 'billing', count(*) FROM (SELECT DISTINCT * FROM billing)
 UNION ALL SELECT 'doctors', count(*) FROM (SELECT DISTINCT * FROM doctors)
 UNION ALL SELECT 'patients', count(*) FROM (SELECT DISTINCT * FROM patients)
 """
+
+APPLY_TREATMENT_LINES_SQL = f"""
+WITH {VS._LINES_R}
+SELECT pt_id, min(reason) AS outcome FROM line_rej GROUP BY pt_id
+UNION ALL SELECT pt_id, 'accepted' FROM line_ok
+"""

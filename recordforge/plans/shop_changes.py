@@ -26,6 +26,7 @@ from recordforge.operators.changes import (
 )
 from recordforge.operators.integrity import validate
 from recordforge.plans.tables import raw
+from recordforge.plans import validation_sql as VS
 from recordforge.plans.validation import checked_lazily
 from recordforge.schemas import SHOP_SPECS
 from recordforge.session import cut_lineage, work_dir
@@ -376,3 +377,26 @@ SELECT product_id, CAST(arg_max(remaining, rn) AS INT) AS stock,
        CAST(arg_max(taken, rn) AS BIGINT) AS units_taken, CAST(arg_max(refused, rn) AS BIGINT) AS lines_rejected
 FROM f GROUP BY product_id
 """
+
+APPLY_ORDER_LINES_SQL = f"""
+WITH RECURSIVE {VS._ITEMS_R},
+first_reason AS (SELECT order_item_id, min(reason) AS outcome FROM item_rej GROUP BY order_item_id),
+l AS (
+  SELECT k.order_item_id, k.product_id, k.quantity,
+         row_number() OVER (PARTITION BY k.product_id ORDER BY k.order_item_id) AS rn
+  FROM item_ok k JOIN prod_ok p ON p.product_id = k.product_id
+),
+f(product_id, rn, remaining, order_item_id, ok) AS (
+  SELECT product_id, 0, stock, NULL::BIGINT, NULL::BOOLEAN FROM prod_ok
+  UNION ALL
+  SELECT f.product_id, f.rn + 1,
+         CASE WHEN l.quantity <= f.remaining THEN f.remaining - l.quantity ELSE f.remaining END,
+         l.order_item_id, coalesce(l.quantity <= f.remaining, false)
+  FROM f JOIN l ON l.product_id = f.product_id AND l.rn = f.rn + 1
+)
+SELECT * FROM first_reason
+UNION ALL
+SELECT l.order_item_id,
+       CASE WHEN l.quantity IS NULL THEN 'bad_quantity' WHEN f.ok THEN 'admitted' ELSE 'out_of_stock' END
+FROM l JOIN f ON f.order_item_id = l.order_item_id
+"""

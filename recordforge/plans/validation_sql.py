@@ -59,9 +59,9 @@ ord_ok AS (SELECT * FROM o WHERE order_id NOT IN (SELECT order_id FROM ord_rej))
 
 VALIDATE_SHOP_ORDERS_SQL = f"WITH {_ORDERS_R} SELECT DISTINCT * FROM ord_rej"
 
-VALIDATE_ORDER_ITEMS_SQL = f"""WITH {_ORDERS_R}, {_PRODUCTS_R},
+_ITEMS_R = _ORDERS_R + "," + _PRODUCTS_R + """,
 i AS (SELECT DISTINCT * FROM order_items),
-r0 AS (
+item_r0 AS (
   SELECT order_item_id, 'duplicate_key' AS reason FROM i GROUP BY order_item_id HAVING count(*) > 1
   UNION SELECT order_item_id, 'check:quantity' FROM i WHERE quantity <= 0
   UNION SELECT order_item_id, 'orphan:order_id' FROM i
@@ -69,17 +69,20 @@ r0 AS (
   UNION SELECT order_item_id, 'orphan:product_id' FROM i
     WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM prod_ok)
 ),
-u AS (
+item_u AS (
   SELECT order_item_id, 'unique:order_id,product_id' AS reason FROM (
     SELECT order_item_id,
            row_number() OVER (PARTITION BY order_id, product_id ORDER BY order_item_id) AS rn
     FROM i WHERE order_id IS NOT NULL AND product_id IS NOT NULL
-      AND order_item_id NOT IN (SELECT order_item_id FROM r0)
+      AND order_item_id NOT IN (SELECT order_item_id FROM item_r0)
   ) WHERE rn > 1
-)
-SELECT DISTINCT * FROM (SELECT * FROM r0 UNION ALL SELECT * FROM u)
+),
+item_rej AS (SELECT * FROM item_r0 UNION SELECT * FROM item_u),
+item_ok AS (SELECT * FROM i WHERE order_item_id NOT IN (SELECT order_item_id FROM item_rej))
 """
 
+VALIDATE_ORDER_ITEMS_SQL = f"WITH {_ITEMS_R} SELECT DISTINCT * FROM item_rej"
+
 VALIDATE_PAYMENTS_SQL = f"""WITH {_ORDERS_R},
 y AS (SELECT DISTINCT * FROM payments)
 SELECT payment_id, 'duplicate_key' AS reason FROM y GROUP BY payment_id HAVING count(*) > 1
@@ -161,25 +164,28 @@ app_ok AS (SELECT * FROM ap WHERE appointment_id NOT IN (SELECT appointment_id F
 
 VALIDATE_APPOINTMENTS_SQL = f"WITH {_APPOINTMENTS_R} SELECT DISTINCT * FROM app_rej"
 
-VALIDATE_PATIENT_TREATMENTS_SQL = f"""WITH {_APPOINTMENTS_R}, {_TREATMENTS_R},
+_LINES_R = _APPOINTMENTS_R + "," + _TREATMENTS_R + """,
 l AS (SELECT DISTINCT * FROM patient_treatments),
-r0 AS (
+line_r0 AS (
   SELECT pt_id, 'duplicate_key' AS reason FROM l GROUP BY pt_id HAVING count(*) > 1
   UNION SELECT pt_id, 'orphan:appointment_id' FROM l
     WHERE appointment_id IS NOT NULL AND appointment_id NOT IN (SELECT appointment_id FROM app_ok)
   UNION SELECT pt_id, 'orphan:treatment_id' FROM l
     WHERE treatment_id IS NOT NULL AND treatment_id NOT IN (SELECT treatment_id FROM treat_ok)
 ),
-u AS (
+line_u AS (
   SELECT pt_id, 'unique:appointment_id,treatment_id' AS reason FROM (
     SELECT pt_id, row_number() OVER (PARTITION BY appointment_id, treatment_id ORDER BY pt_id) AS rn
     FROM l WHERE appointment_id IS NOT NULL AND treatment_id IS NOT NULL
-      AND pt_id NOT IN (SELECT pt_id FROM r0)
+      AND pt_id NOT IN (SELECT pt_id FROM line_r0)
   ) WHERE rn > 1
-)
-SELECT DISTINCT * FROM (SELECT * FROM r0 UNION ALL SELECT * FROM u)
+),
+line_rej AS (SELECT * FROM line_r0 UNION SELECT * FROM line_u),
+line_ok AS (SELECT * FROM l WHERE pt_id NOT IN (SELECT pt_id FROM line_rej))
 """
 
+VALIDATE_PATIENT_TREATMENTS_SQL = f"WITH {_LINES_R} SELECT DISTINCT * FROM line_rej"
+
 VALIDATE_BILLING_SQL = f"""WITH {_APPOINTMENTS_R},
 b AS (SELECT DISTINCT * FROM billing),
 r0 AS (
@@ -197,3 +203,53 @@ u AS (
 )
 SELECT DISTINCT * FROM (SELECT * FROM r0 UNION ALL SELECT * FROM u)
 """
+
+LOAD_SHOP_TABLES_SQL = f"""
+WITH {_ITEMS_R},
+y AS (SELECT DISTINCT * FROM payments),
+pay_rej AS (
+  SELECT payment_id FROM y GROUP BY payment_id HAVING count(*) > 1
+  UNION SELECT payment_id FROM y WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM ord_ok)
+  UNION SELECT payment_id FROM y
+    WHERE payment_method IS NOT NULL AND lower(payment_method) NOT IN ('card', 'upi', 'netbanking', 'cash')
+),
+counts(table_name, input_rows, distinct_rows, accepted_rows) AS (
+  SELECT 'customers', (SELECT count(*) FROM customers), (SELECT count(*) FROM d), (SELECT count(*) FROM cust_ok)
+  UNION ALL SELECT 'products', (SELECT count(*) FROM products), (SELECT count(*) FROM p), (SELECT count(*) FROM prod_ok)
+  UNION ALL SELECT 'shop_orders', (SELECT count(*) FROM shop_orders), (SELECT count(*) FROM o), (SELECT count(*) FROM ord_ok)
+  UNION ALL SELECT 'order_items', (SELECT count(*) FROM order_items), (SELECT count(*) FROM i), (SELECT count(*) FROM item_ok)
+  UNION ALL SELECT 'payments', (SELECT count(*) FROM payments), (SELECT count(*) FROM y),
+                   (SELECT count(*) FROM y WHERE payment_id NOT IN (SELECT payment_id FROM pay_rej))
+)
+SELECT table_name, input_rows, accepted_rows, distinct_rows - accepted_rows AS rejected_rows FROM counts
+"""
+
+LOAD_HOSPITAL_TABLES_SQL = f"""
+WITH {_LINES_R},
+b AS (SELECT DISTINCT * FROM billing),
+bill_r0 AS (
+  SELECT bill_id FROM b GROUP BY bill_id HAVING count(*) > 1
+  UNION SELECT bill_id FROM b WHERE appointment_id IS NOT NULL AND appointment_id NOT IN (SELECT appointment_id FROM app_ok)
+  UNION SELECT bill_id FROM b
+    WHERE payment_status IS NOT NULL AND lower(payment_status) NOT IN ('pending', 'paid')
+),
+bill_u AS (
+  SELECT bill_id FROM (
+    SELECT bill_id, row_number() OVER (PARTITION BY appointment_id ORDER BY bill_id) AS rn
+    FROM b WHERE appointment_id IS NOT NULL AND bill_id NOT IN (SELECT bill_id FROM bill_r0)
+  ) WHERE rn > 1
+),
+counts(table_name, input_rows, distinct_rows, accepted_rows) AS (
+  SELECT 'departments', (SELECT count(*) FROM departments), (SELECT count(*) FROM (SELECT DISTINCT * FROM departments)),
+         (SELECT count(*) FROM (SELECT DISTINCT * FROM departments))
+  UNION ALL SELECT 'treatments', (SELECT count(*) FROM treatments), (SELECT count(*) FROM t), (SELECT count(*) FROM treat_ok)
+  UNION ALL SELECT 'doctors', (SELECT count(*) FROM doctors), (SELECT count(*) FROM doc), (SELECT count(*) FROM doc_ok)
+  UNION ALL SELECT 'patients', (SELECT count(*) FROM patients), (SELECT count(*) FROM pa), (SELECT count(*) FROM pat_ok)
+  UNION ALL SELECT 'appointments', (SELECT count(*) FROM appointments), (SELECT count(*) FROM ap), (SELECT count(*) FROM app_ok)
+  UNION ALL SELECT 'patient_treatments', (SELECT count(*) FROM patient_treatments), (SELECT count(*) FROM l),
+                   (SELECT count(*) FROM line_ok)
+  UNION ALL SELECT 'billing', (SELECT count(*) FROM billing), (SELECT count(*) FROM b),
+                   (SELECT count(*) FROM b WHERE bill_id NOT IN (SELECT bill_id FROM bill_r0 UNION SELECT bill_id FROM bill_u))
+)
+SELECT table_name, input_rows, accepted_rows, distinct_rows - accepted_rows AS rejected_rows FROM counts
+"""

@@ -50,7 +50,11 @@ CASES = [
     (V.run_validate_appointments, VS.VALIDATE_APPOINTMENTS_SQL),
     (V.run_validate_patient_treatments, VS.VALIDATE_PATIENT_TREATMENTS_SQL),
     (V.run_validate_billing, VS.VALIDATE_BILLING_SQL),
+    (V.run_load_shop_tables, VS.LOAD_SHOP_TABLES_SQL),
+    (V.run_load_hospital_tables, VS.LOAD_HOSPITAL_TABLES_SQL),
     (SC.run_update_order_totals, SC.UPDATE_ORDER_TOTALS_SQL),
+    (SC.run_apply_order_lines, SC.APPLY_ORDER_LINES_SQL),
+    (HC.run_apply_treatment_lines, HC.APPLY_TREATMENT_LINES_SQL),
     (SC.run_reduce_stock, SC.REDUCE_STOCK_SQL),
     (HC.run_update_bill_totals, HC.UPDATE_BILL_TOTALS_SQL),
     (HC.run_cluster_hospital_tables, HC.CLUSTER_HOSPITAL_TABLES_SQL),
