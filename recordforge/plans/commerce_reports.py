@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from recordforge.functions import day_of, fold_case_accents, month_label
 from recordforge.operators.ordering import rank_within, top_k
+from recordforge.sources import distinct_rows
 
 
 def monthly_sales(orders: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def product_sales(items: DataFrame, products: DataFrame) -> DataFrame:
     again per name ignoring case and accents.
     """
     per_product = (
-        items.dropDuplicates()
+        distinct_rows(items, ["product_id", "quantity"], "order_item_id")
         .groupBy("product_id")
         .agg(F.sum("quantity").alias("_sold"))
     )
@@ -91,12 +92,12 @@ def daily_sales_running(orders: DataFrame) -> DataFrame:
 
 
 def high_value_orders(orders: DataFrame, over: float = 1000) -> DataFrame:
-    """Distinct orders whose stored total is strictly above ``over``."""
-    return (
-        orders.where(F.col("total_amount") > F.lit(over))
-        .select("order_id", "total_amount")
-        .dropDuplicates()
-    )
+    """Orders whose stored total is strictly above ``over``.
+
+    Order ids never repeat in ``shop_orders``, so this is a pushed-down scan
+    filter with no shuffle.
+    """
+    return orders.where(F.col("total_amount") > F.lit(over)).select("order_id", "total_amount")
 
 
 def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:

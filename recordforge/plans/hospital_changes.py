@@ -28,7 +28,7 @@ from recordforge.plans import validation_sql as VS
 from recordforge.plans.validation import check_doctors, check_patients, check_treatments, checked_lazily
 from recordforge.schemas import HOSPITAL_SPECS
 from recordforge.session import cut_lineage, work_dir
-from recordforge.sources import clustered_write, read_table, write_table
+from recordforge.sources import clustered_write, distinct_rows, read_table, write_table
 
 
 def _completed(status: str = "status") -> Column:
@@ -76,7 +76,7 @@ def update_bill_totals(billing: DataFrame, lines: DataFrame, treatments: DataFra
     (NULL when nothing adds); other bills keep their total. Lines are summed
     per visit first, so every bill of a visit gets the same total.
     """
-    priced = treatment_amount(lines.dropDuplicates(), treatments)
+    priced = treatment_amount(distinct_rows(lines, ["appointment_id", "treatment_id", "quantity"], "pt_id"), treatments)
     return refresh_totals(billing, priced, "appointment_id", F.col("_amount"), "total_amount")
 
 

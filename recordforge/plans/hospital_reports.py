@@ -1,7 +1,8 @@
 """Hospital reports: visits, billing, doctor pay and revenue.
 
 Billing totals count whatever the payment status. Appointment rows that are
-exact copies are read once.
+exact copies are read once; since rows sharing an appointment id are copies,
+only the columns a report needs are read and de-duplicated.
 """
 
 from __future__ import annotations
@@ -12,13 +13,14 @@ from pyspark.sql import functions as F
 from recordforge.functions import mean_half_up, month_label
 from recordforge.operators.ordering import rank_within, running_sum_within, top_k
 from recordforge.operators.relational import not_in
+from recordforge.sources import distinct_rows
 
 
 def appointment_summary(
     appointments: DataFrame, patients: DataFrame, doctors: DataFrame, billing: DataFrame
 ) -> DataFrame:
     """Visits with patient and doctor names (both required) and any bill amounts."""
-    visits = appointments.dropDuplicates()
+    visits = distinct_rows(appointments, ["patient_id", "doctor_id", "status"], "appointment_id")
     pats = patients.select("patient_id", F.col("full_name").alias("patient_name"))
     docs = doctors.select("doctor_id", F.col("full_name").alias("doctor_name"))
     bills = billing.select("appointment_id", "total_amount")
@@ -50,9 +52,9 @@ def patient_history(
     appointments: DataFrame, doctors: DataFrame, billing: DataFrame, patients: DataFrame
 ) -> DataFrame:
     """For every patient id in ``patients``: visits with doctor, status and bill amounts."""
-    visits = appointments.dropDuplicates().join(
-        patients.select("patient_id"), "patient_id", "left_semi"
-    )
+    visits = distinct_rows(
+        appointments, ["patient_id", "doctor_id", "appointment_date", "status"], "appointment_id"
+    ).join(patients.select("patient_id"), "patient_id", "left_semi")
     docs = doctors.select("doctor_id", F.col("full_name").alias("doctor"))
     return (
         visits.join(docs, "doctor_id", "inner")
@@ -63,7 +65,7 @@ def patient_history(
 
 def doctor_revenue(doctors: DataFrame, appointments: DataFrame, billing: DataFrame) -> DataFrame:
     """Billed revenue per doctor over every bill of their visits; 0.00 when none."""
-    visit_doctor = appointments.dropDuplicates().select("appointment_id", "doctor_id")
+    visit_doctor = distinct_rows(appointments, ["doctor_id"], "appointment_id")
     per_doctor = (
         billing.select("appointment_id", "total_amount")
         .join(visit_doctor, "appointment_id", "inner")
@@ -117,7 +119,7 @@ def patients_without_appointments(patients: DataFrame, appointments: DataFrame)
 
 def monthly_billing(appointments: DataFrame, billing: DataFrame) -> DataFrame:
     """Billed revenue per month of the visit date, NULL month first."""
-    visit_month = appointments.dropDuplicates().select("appointment_id", "appointment_date")
+    visit_month = distinct_rows(appointments, ["appointment_date"], "appointment_id")
     return (
         billing.select("appointment_id", "total_amount")
         .join(visit_month, "appointment_id", "inner")

@@ -30,7 +30,7 @@ from recordforge.plans import validation_sql as VS
 from recordforge.plans.validation import checked_lazily
 from recordforge.schemas import SHOP_SPECS
 from recordforge.session import cut_lineage, work_dir
-from recordforge.sources import clustered_write, read_table, write_table
+from recordforge.sources import clustered_write, distinct_rows, read_table, write_table
 
 
 def line_amount() -> Column:
@@ -50,7 +50,8 @@ def update_order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     An order with no line keeps its stored total; a line with NULL quantity
     or price adds nothing; lines of unknown orders are ignored.
     """
-    return refresh_totals(orders, items.dropDuplicates(), "order_id", line_amount(), "total_amount")
+    lines = distinct_rows(items, ["order_id", "quantity", "price"], "order_item_id")
+    return refresh_totals(orders, lines, "order_id", line_amount(), "total_amount")
 
 
 def run_update_order_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """Streaming jobs of the shop and hospital domains.
 
+Rows sharing a line key are copies of one another (a re-sent batch), so the
+streams de-duplicate on that key and their state holds keys, not rows.
+
 Each job streams a table (a folder of Parquet files, or one file), keeps its
 totals current and returns the current table. Its output and checkpoint
 folders are derived from the input path, so running it again resumes from the
@@ -21,7 +24,8 @@ from recordforge.streaming.totals import current_totals, emit_once, keep_totals,
 def stream_order_totals(spark: SparkSession, lines_path: str, out: str) -> DataFrame:
     """Order totals (sum of quantity x price over distinct lines) kept by a stream."""
     lines = stream_table(spark, lines_path, S.ORDER_ITEMS)
-    q = keep_totals(lines, "order_id", F.col("quantity") * F.col("price"), out, f"{out}/_checkpoint")
+    q = keep_totals(lines, "order_id", F.col("quantity") * F.col("price"), out, f"{out}/_checkpoint",
+                    copies_share="order_item_id")
     run_until_caught_up(q)
     return current_totals(spark, out, "order_id", ["total"]).select(
         "order_id", F.col("total").cast("decimal(22,2)").alias("total_amount")
@@ -48,8 +52,9 @@ def stream_stock(spark: SparkSession, lines_path: str, products: DataFrame, out:
         )
 
     lines = stream_table(spark, lines_path, S.ORDER_ITEMS)
-    q = keep_totals(lines.select("order_item_id", "order_id", "product_id", "quantity", "price"),
-                    "product_id", F.col("quantity"), out, f"{out}/_checkpoint", finish=absolute)
+    q = keep_totals(lines.select("order_item_id", "product_id", "quantity"),
+                    "product_id", F.col("quantity"), out, f"{out}/_checkpoint", finish=absolute,
+                    copies_share="order_item_id")
     run_until_caught_up(q)
     now = current_totals(spark, out, "product_id", ["stock"])
     return opening.join(now, "product_id", "left").select(
@@ -70,7 +75,7 @@ def stream_bill_totals(spark: SparkSession, lines_path: str, treatments: DataFra
     A stream-static join prices each line; lines of unknown treatments add
     nothing, and a visit whose lines add nothing has a NULL total.
     """
-    lines = stream_table(spark, lines_path, S.PATIENT_TREATMENTS).dropDuplicates()
+    lines = stream_table(spark, lines_path, S.PATIENT_TREATMENTS).dropDuplicates(["pt_id"])
     priced = lines.join(treatments.select("treatment_id", "cost"), "treatment_id", "left")
     q = keep_totals(priced, "appointment_id", F.col("cost") * F.col("quantity"), out, f"{out}/_checkpoint")
     run_until_caught_up(q)

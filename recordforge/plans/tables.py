@@ -26,3 +26,13 @@ RAW_SCHEMAS = {
 def raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read raw table ``name`` from ``folder`` with its declared schema."""
     return read_table(spark, table_path(folder, name), RAW_SCHEMAS[name])
+
+
+# Tables in which rows sharing this key are copies of one another (a re-sent
+# batch), so de-duplicating on the key equals de-duplicating whole rows.
+COPIES_SHARE = {
+    "order_items": "order_item_id",
+    "payments": "payment_id",
+    "appointments": "appointment_id",
+    "patient_treatments": "pt_id",
+}

@@ -36,7 +36,9 @@ def check_salary(new_employees: DataFrame) -> DataFrame:
 def prevent_salary_drop(employees: DataFrame, updates: DataFrame) -> DataFrame:
     """Apply salary updates ``(employee_id, new_salary)``; refuse any that lowers a salary.
 
-    Returns one row per employee with the stored salary after the batch.
+    Returns one row per employee with the stored salary after the batch. A
+    NULL new salary breaks no rule but cannot be stored in the NOT NULL salary
+    column, so the salary stays as it was.
     """
     joined = employees.join(updates.select("employee_id", "new_salary"), "employee_id", "left")
     lower = F.coalesce(F.col("new_salary") < F.col("salary"), F.lit(False))

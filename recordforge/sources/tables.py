@@ -126,14 +126,18 @@ def named_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def distinct_rows(df: DataFrame, copies_share: str | None = None) -> DataFrame:
-    """Collapse exact repeated rows.
-
-    When rows that share ``copies_share`` are known to be copies, hashing that
-    one column is enough and keeps the shuffle key narrow.
+def distinct_rows(df: DataFrame, columns: Sequence[str] = (), copies_share: str | None = None) -> DataFrame:
+    """Collapse exact repeated rows, reading only ``columns``.
+
+    For tables where rows that share ``copies_share`` are known to be copies
+    of each other, the distinct rows of the projection ``copies_share +
+    columns`` are exactly the projections of the distinct full rows, so only
+    the needed columns are scanned and shuffled. Without that knowledge every
+    column takes part.
     """
-    if copies_share:
-        return df.dropDuplicates([copies_share])
+    if copies_share and columns:
+        keep = [copies_share] + [c for c in columns if c != copies_share]
+        return df.select(*keep).dropDuplicates()
     return df.dropDuplicates()
 
 

@@ -50,14 +50,18 @@ def keep_totals(
     checkpoint: str,
     finish: Callable[[DataFrame], DataFrame] | None = None,
     trigger_once: bool = True,
+    copies_share: str | None = None,
 ) -> StreamingQuery:
     """Maintain ``total = SUM(amount)`` per non-NULL ``key`` over distinct stream rows.
 
     ``finish`` may turn a batch of changed totals into the rows to store
-    (for example, subtract them from an opening balance).
+    (for example, subtract them from an opening balance). When rows sharing
+    ``copies_share`` are known to be copies, the de-duplication state keeps
+    only that column instead of whole rows.
     """
+    deduped = stream.dropDuplicates([copies_share]) if copies_share else stream.dropDuplicates()
     totals = (
-        stream.dropDuplicates()
+        deduped
         .where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.sum(amount).alias("total"))
