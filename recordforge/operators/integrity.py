@@ -100,6 +100,14 @@ class Checked:
             F.min(F.array_min(F.when(F.size(REASONS) > 0, F.col(REASONS)))).alias("reason")
         )
 
+    def require_clean(self) -> "Checked":
+        """Raise before anything is written if any row breaks a rule (all-or-nothing loads)."""
+        bad = self.rows.where(F.size(REASONS) > 0).select(self.key, REASONS).take(5)
+        if bad:
+            sample = ", ".join(f"{r[0]}: {sorted(set(r[1]))}" for r in bad)
+            raise ValueError(f"{self.spec.name}: rows break rules, e.g. {sample}")
+        return self
+
     def persist(self) -> "Checked":
         return Checked(self.rows.persist(StorageLevel.MEMORY_AND_DISK), self.spec)
 
@@ -154,13 +162,15 @@ def validate(
     batch: DataFrame,
     spec: TableSpec,
     parents: Mapping[str, tuple[DataFrame, str]] | None = None,
+    strict: bool = False,
 ) -> Checked:
     """Check a batch against ``spec``.
 
     ``parents`` maps each referencing column to the accepted rows of its
     parent and the parent's key. Order: copies collapse, row rules and
     repeated keys, references, then uniqueness last so an invalid row cannot
-    claim a value.
+    claim a value. With ``strict`` a single reject raises instead, which is
+    how a database aborts the whole statement.
     """
     key = spec.key
     distinct = batch.repartition(F.col(key)).dropDuplicates()
@@ -172,7 +182,8 @@ def validate(
         rows = check_references(rows, refs)
     for rule in spec.unique:
         rows = check_unique(rows, key, rule)
-    return Checked(rows, spec)
+    checked = Checked(rows, spec)
+    return checked.require_clean() if strict else checked
 
 
 def accept_self_references(checked: Checked, ref_col: str, reason: str | None = None) -> Checked:
