@@ -191,31 +191,45 @@ def accept_self_references(checked: Checked, ref_col: str, reason: str | None =
 
     The accepted set becomes the largest set of rows with no reason whose
     ``ref_col`` is NULL or names a row of the set (a row may name itself).
-    Rejection spreads from the rows that name a missing or rejected row down
-    the reference edges, one join per level, until a level adds nothing; each
-    level is checkpointed.
+
+    Resolved by pointer doubling: a row whose reference is NULL or itself is
+    good, one naming a missing or rejected row is bad, and every other row
+    keeps a pointer along its chain. Each round, a row whose pointer reaches a
+    resolved row takes its verdict, and every other row jumps its pointer to
+    its target's pointer, doubling the distance it looks ahead. A chain of
+    depth d is settled in about log2(d) rounds, each one join and a
+    checkpoint. A round that settles nothing leaves only rows whose chains
+    end in a cycle of valid rows, which are accepted.
     """
     key = checked.key
     reason = reason or f"orphan:{ref_col}"
     rows = checked.rows
-    valid = cut_lineage(rows.where(F.size(REASONS) == 0).select(key, ref_col))
-    valid_keys = valid.select(F.col(key).alias(ref_col))
-    frontier = (
-        valid.where(F.col(ref_col).isNotNull() & (F.col(ref_col) != F.col(key)))
-        .join(valid_keys, ref_col, "left_anti")
-        .select(key)
+    valid = rows.where(F.size(REASONS) == 0).select(key, ref_col)
+    exists = valid.select(F.col(key).alias(ref_col), F.lit(True).alias("_exists"))
+    ref = F.col(ref_col)
+    nodes = valid.join(exists, ref_col, "left").select(
+        key,
+        ref.alias("_ptr"),
+        F.when(ref.isNull() | (ref == F.col(key)), F.lit(True))
+        .when(F.col("_exists").isNull(), F.lit(False))
+        .alias("_good"),
     )
-    frontier = cut_lineage(frontier)
-    bad = frontier
-    while frontier.take(1):
-        nxt = (
-            valid.join(frontier.select(F.col(key).alias(ref_col)), ref_col, "left_semi")
-            .join(bad, key, "left_anti")
-            .select(key)
+    nodes = cut_lineage(nodes)
+    open_count = nodes.where(F.col("_good").isNull()).count()
+    while open_count:
+        targets = nodes.select(F.col(key).alias("_ptr"), F.col("_good").alias("_t_good"), F.col("_ptr").alias("_t_ptr"))
+        stepped = (
+            nodes.where(F.col("_good").isNull()).drop("_good")
+            .join(targets, "_ptr", "left")
+            .select(key, F.when(F.col("_t_good").isNull(), F.col("_t_ptr")).otherwise(F.col("_ptr")).alias("_ptr"),
+                    F.col("_t_good").alias("_good"))
         )
-        nxt = cut_lineage(nxt)
-        bad = cut_lineage(bad.unionByName(nxt))
-        frontier = nxt
-    marked = rows.join(bad.withColumn("_bad", F.lit(True)), key, "left")
+        nodes = cut_lineage(nodes.where(F.col("_good").isNotNull()).unionByName(stepped))
+        still = nodes.where(F.col("_good").isNull()).count()
+        if still == open_count:
+            break
+        open_count = still
+    bad = nodes.where(F.col("_good") == F.lit(False)).select(key, F.lit(True).alias("_bad"))
+    marked = rows.join(bad, key, "left")
     marked = _add_reason(marked, F.when(F.col("_bad"), F.lit(reason))).drop("_bad")
     return Checked(marked, checked.spec)

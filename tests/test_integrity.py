@@ -117,3 +117,17 @@ def test_every_key_is_accepted_or_rejected_never_both(spark, data_dir):
     rej = {r[0] for r in checked.rejected().select("order_item_id").collect()}
     keys = {r[0] for r in tables["order_items"].select("order_item_id").collect()}
     assert acc | rej == keys and not acc & rej
+
+
+def test_long_supervisor_chain_resolves(spark):
+    deps = table(spark, S.DEPARTMENTS, [(1, "Ward")])
+    # A chain 1 <- 2 <- ... <- 40 whose root 1 is rejected, and a chain 101 <- ... <- 140 rooted in a good doctor.
+    bad_chain = [(1, "Dr 1", None, d("-5.00"), 1, None)] + [
+        (i, f"Dr {i}", None, d("10.00"), 1, i - 1) for i in range(2, 41)]
+    good_chain = [(101, "Dr 101", None, d("10.00"), 1, None)] + [
+        (i, f"Dr {i}", None, d("10.00"), 1, i - 1) for i in range(102, 141)]
+    docs = table(spark, S.DOCTORS, bad_chain + good_chain)
+    first = validate(docs, HOSPITAL_SPECS["doctors"], {"department_id": (deps, "department_id")})
+    checked = accept_self_references(first, "supervisor_id")
+    got = rows(checked.rejected())
+    assert got == sorted([(1, "check:salary")] + [(i, "orphan:supervisor_id") for i in range(2, 41)], key=repr)
