@@ -13,6 +13,7 @@ from recordforge.plans import commerce_reports as CR
 from recordforge.plans import hospital as H
 from recordforge.plans import hospital_changes as HC
 from recordforge.plans import hospital_reports as HR
+from recordforge.plans import reconciliation as RC
 from recordforge.plans import shop as SH
 from recordforge.plans import shop_changes as SC
 from recordforge.plans import streams as ST
@@ -62,6 +63,9 @@ CASES = [
     (ST.run_stream_stock, ST.STREAM_STOCK_SQL),
     (ST.run_stream_bill_totals, ST.STREAM_BILL_TOTALS_SQL),
     (ST.run_stream_completed_visit_bills, ST.STREAM_COMPLETED_VISIT_BILLS_SQL),
+    (RC.run_order_total_drift, RC.ORDER_TOTAL_DRIFT_SQL),
+    (RC.run_payment_balance, RC.PAYMENT_BALANCE_SQL),
+    (RC.run_bill_total_drift, RC.BILL_TOTAL_DRIFT_SQL),
 ]
 
 
