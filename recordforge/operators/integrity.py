@@ -186,7 +186,21 @@ def validate(
     return checked.require_clean() if strict else checked
 
 
-def accept_self_references(checked: Checked, ref_col: str, reason: str | None = None) -> Checked:
+def _jump(nodes: DataFrame, key: str) -> DataFrame:
+    """One doubling step: settle rows whose pointer reaches a settled row, jump the rest."""
+    targets = nodes.select(F.col(key).alias("_ptr"), F.col("_good").alias("_t_good"), F.col("_ptr").alias("_t_ptr"))
+    stepped = (
+        nodes.where(F.col("_good").isNull()).drop("_good")
+        .join(targets, "_ptr", "left")
+        .select(key, F.when(F.col("_t_good").isNull(), F.col("_t_ptr")).otherwise(F.col("_ptr")).alias("_ptr"),
+                F.col("_t_good").alias("_good"))
+    )
+    return nodes.where(F.col("_good").isNotNull()).unionByName(stepped)
+
+
+def accept_self_references(
+    checked: Checked, ref_col: str, reason: str | None = None, steps_per_round: int = 3
+) -> Checked:
     """Reject rows whose chain of self-references leads outside the accepted set.
 
     The accepted set becomes the largest set of rows with no reason whose
@@ -196,10 +210,11 @@ def accept_self_references(checked: Checked, ref_col: str, reason: str | None =
     good, one naming a missing or rejected row is bad, and every other row
     keeps a pointer along its chain. Each round, a row whose pointer reaches a
     resolved row takes its verdict, and every other row jumps its pointer to
-    its target's pointer, doubling the distance it looks ahead. A chain of
-    depth d is settled in about log2(d) rounds, each one join and a
-    checkpoint. A round that settles nothing leaves only rows whose chains
-    end in a cycle of valid rows, which are accepted.
+    its target's pointer, doubling the distance it looks ahead, so a chain of
+    depth d is settled in about log2(d) steps of one join each. Steps run
+    ``steps_per_round`` at a time between checkpoints (8 levels of depth per
+    round by default). A round that settles nothing leaves only rows whose
+    chains end in a cycle of valid rows, which are accepted.
     """
     key = checked.key
     reason = reason or f"orphan:{ref_col}"
@@ -217,14 +232,9 @@ def accept_self_references(checked: Checked, ref_col: str, reason: str | None =
     nodes = cut_lineage(nodes)
     open_count = nodes.where(F.col("_good").isNull()).count()
     while open_count:
-        targets = nodes.select(F.col(key).alias("_ptr"), F.col("_good").alias("_t_good"), F.col("_ptr").alias("_t_ptr"))
-        stepped = (
-            nodes.where(F.col("_good").isNull()).drop("_good")
-            .join(targets, "_ptr", "left")
-            .select(key, F.when(F.col("_t_good").isNull(), F.col("_t_ptr")).otherwise(F.col("_ptr")).alias("_ptr"),
-                    F.col("_t_good").alias("_good"))
-        )
-        nodes = cut_lineage(nodes.where(F.col("_good").isNotNull()).unionByName(stepped))
+        for _ in range(steps_per_round):
+            nodes = _jump(nodes, key)
+        nodes = cut_lineage(nodes)
         still = nodes.where(F.col("_good").isNull()).count()
         if still == open_count:
             break
