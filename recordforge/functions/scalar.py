@@ -7,14 +7,20 @@ parser.
 
 from __future__ import annotations
 
+import sys
 import json
 from collections.abc import Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Functions of this module run on executors; ship them by value so the
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Collation that compares strings ignoring case and accents.
 CASE_ACCENT_INSENSITIVE = "UNICODE_CI_AI"
 

@@ -7,11 +7,13 @@ pass instead of one statement per row.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,10 @@ from pyspark.sql import types as T
 from recordforge.operators.ordering import dense_ids
 
 
+# Functions of this module run on executors; ship them by value so the
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # ------------------------------------------------------------------ inserts
 def apply_defaults(batch: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
     """Fill columns the batch does not carry; an explicit NULL stays NULL."""

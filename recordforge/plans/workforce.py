@@ -8,10 +8,12 @@ Tables: ``departments(department_id, department_name)``,
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +22,10 @@ from recordforge.functions import mean_half_up
 from recordforge.operators.ordering import rank_within, running_sum_within, top_k
 from recordforge.plans.jobs import write_outputs
 
+# Functions of this module run on executors; ship them by value so the
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 NEGATIVE_SALARY = "Salary cannot be negative"
 SALARY_DECREASE = "Salary decrease not allowed"
 
