@@ -159,8 +159,13 @@ def record_visits(tables: dict[str, DataFrame], visits: DataFrame, lines: DataFr
     line_bad = li.rejected().join(lines.select("pt_id", "appointment_id").distinct(), "pt_id").select(
         "appointment_id", F.concat(F.lit("line:"), "reason").alias("reason")
     )
-    reasons = (visit_bad.unionByName(line_bad).where(F.col("appointment_id").isNotNull())
-               .groupBy("appointment_id").agg(F.min("reason").alias("reason")))
+    # The visit's own reason comes first: its lines are orphans only because of it.
+    reasons = (
+        visit_bad.withColumn("_p", F.lit(0)).unionByName(line_bad.withColumn("_p", F.lit(1)))
+        .where(F.col("appointment_id").isNotNull())
+        .groupBy("appointment_id").agg(F.min(F.struct("_p", "reason")).alias("_first"))
+        .select("appointment_id", F.col("_first.reason").alias("reason"))
+    )
     decided = cut_lineage(
         visits.select("appointment_id").where(F.col("appointment_id").isNotNull()).distinct()
         .join(reasons, "appointment_id", "left")

@@ -225,7 +225,8 @@ def record_checkouts(
     The order, each line and each payment must pass their table's rules
     (references checked against this batch's valid orders); then lines are
     admitted per product in ``order_item_id`` order. Any failure rejects the
-    whole order. Stock that a refused order's lines were admitted for is not
+    whole order; the reason shown is the order's own first, then a line's, a
+    payment's, then stock. Stock that a refused order's lines were admitted for is not
     offered to later orders of the batch, so the batch never oversells.
     Returns per-order outcomes ``(order_id, accepted, reason, total_amount)``.
     """
@@ -244,13 +245,17 @@ def record_checkouts(
     stock_bad = decided.where(~F.col(ADMITTED)).select(
         "order_id", F.when(F.col("quantity").isNull(), "line:bad_quantity").otherwise("line:out_of_stock").alias("reason")
     )
+    # The order's own reason comes first: its lines and payments are then
+    # orphans only because of it. Then lines, payments and stock.
     reasons = (
-        o_rows.select("order_id", F.explode("_o").alias("r")).select("order_id", F.concat(F.lit("order:"), "r").alias("reason"))
-        .unionByName(line_bad.select("order_id", F.concat(F.lit("line:"), "reason").alias("reason")))
-        .unionByName(pay_bad.select("order_id", F.concat(F.lit("payment:"), "reason").alias("reason")))
-        .unionByName(stock_bad)
+        o_rows.select("order_id", F.explode("_o").alias("r"))
+        .select("order_id", F.lit(0).alias("_p"), F.concat(F.lit("order:"), "r").alias("reason"))
+        .unionByName(line_bad.select("order_id", F.lit(1).alias("_p"), F.concat(F.lit("line:"), "reason").alias("reason")))
+        .unionByName(pay_bad.select("order_id", F.lit(2).alias("_p"), F.concat(F.lit("payment:"), "reason").alias("reason")))
+        .unionByName(stock_bad.select("order_id", F.lit(3).alias("_p"), "reason"))
         .where(F.col("order_id").isNotNull())
-        .groupBy("order_id").agg(F.min("reason").alias("reason"))
+        .groupBy("order_id").agg(F.min(F.struct("_p", "reason")).alias("_first"))
+        .select("order_id", F.col("_first.reason").alias("reason"))
     )
     totals = decided.groupBy("order_id").agg(F.sum(line_amount()).alias("_total"))
     outcome = (
