@@ -25,7 +25,7 @@ from recordforge.operators.changes import (
 from recordforge.operators.integrity import validate
 from recordforge.plans.tables import raw
 from recordforge.plans import validation_sql as VS
-from recordforge.plans.validation import check_doctors, check_patients, check_treatments, checked_lazily
+from recordforge.plans.validation import check_doctors, check_patients, check_treatments, checked_with_parents
 from recordforge.schemas import HOSPITAL_SPECS
 from recordforge.session import cut_lineage, work_dir
 from recordforge.sources import clustered_write, distinct_rows, read_table, write_table
@@ -113,8 +113,7 @@ def run_audit_doctor_inserts(spark: SparkSession, folder: str, now: datetime | N
 # ---------------------------------------------------------- treatment lines
 def apply_treatment_lines(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Validate new treatment lines, store the accepted ones, re-price their bills."""
-    checked, _ = checked_lazily(spark, folder, "patient_treatments")
-    checked = checked.checkpointed()
+    checked = checked_with_parents(spark, folder, "patient_treatments")["patient_treatments"].checkpointed()
     outcomes = checked.first_reason().select(
         "pt_id", F.coalesce(F.col("reason"), F.lit("accepted")).alias("outcome")
     )

@@ -27,7 +27,7 @@ from recordforge.operators.changes import (
 from recordforge.operators.integrity import validate
 from recordforge.plans.tables import raw
 from recordforge.plans import validation_sql as VS
-from recordforge.plans.validation import checked_lazily
+from recordforge.plans.validation import checked_with_parents
 from recordforge.schemas import SHOP_SPECS
 from recordforge.session import cut_lineage, work_dir
 from recordforge.sources import clustered_write, distinct_rows, read_table, write_table
@@ -108,10 +108,10 @@ def apply_order_lines(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     get their first reason (code-point order); the rest are admitted per
     product in ``order_item_id`` order against the accepted products' stock.
     """
-    checked, _ = checked_lazily(spark, folder, "order_items")
-    checked = checked.checkpointed()
-    products = checked_lazily(spark, folder, "products")[0].accepted()
-    orders = checked_lazily(spark, folder, "shop_orders")[0].accepted()
+    checks = checked_with_parents(spark, folder, "order_items")
+    checked = checks["order_items"].checkpointed()
+    products = checks["products"].accepted()
+    orders = checks["shop_orders"].accepted()
     lines = checked.accepted().join(
         products.select("product_id", F.col("stock").alias("_cap")), "product_id", "inner"
     )

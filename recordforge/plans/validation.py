@@ -132,6 +132,29 @@ def _closure(name: str) -> list[str]:
     return out
 
 
+def checked_with_parents(spark: SparkSession, folder: str, name: str) -> dict[str, Checked]:
+    """Checks of table ``name`` and of every ancestor it depends on, keyed by table.
+
+    Parents are checkpointed before their children use them, so a parent's
+    rules run once however many children or callers read its accepted rows.
+    """
+    needed = [*_closure(name), name]
+    tables = {n: raw(spark, folder, n) for n in needed}
+    if "doctors" in needed:
+        tables.setdefault("departments", raw(spark, folder, "departments"))
+    results: dict[str, Checked] = {}
+
+    def accepted(n: str) -> DataFrame:
+        return results[n].accepted()
+
+    for n in needed:
+        if n == "departments":
+            continue
+        checked = _CHECKS[n](tables, accepted)
+        results[n] = checked.checkpointed() if n != name else checked
+    return results
+
+
 def checked_lazily(spark: SparkSession, folder: str, name: str) -> tuple[Checked, Tables]:
     """The check of table ``name`` with every ancestor checked lazily in the same plan."""
     needed = [*_closure(name), name]

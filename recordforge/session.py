@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _WORK_DIR_CONF = "spark.recordforge.work.dir"
@@ -42,17 +42,17 @@ def work_dir(spark: SparkSession, job: str, source: str = "") -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared folder; survives executor loss.
+    """Materialize ``df`` as a Parquet table in the shared folder and read it back.
 
-    The rows are cached for the duration of the checkpoint, so the plan is
-    computed once: Spark otherwise runs it a second time to write the files.
+    The plan runs once; what follows reads columnar files with statistics,
+    and survives the loss of any executor (nothing lives only in executor
+    memory or on executor-local disks). Each call writes a new folder under
+    ``<shared>/recordforge/lineage/``.
     """
-    shared_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/recordforge/lineage/{uuid.uuid4().hex}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
