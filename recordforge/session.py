@@ -13,20 +13,23 @@ _WORK_DIR_CONF = "spark.recordforge.work.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When
-    neither is set, as in a local test session, it falls back to a folder in
-    the session's warehouse directory and registers it as the checkpoint dir.
+    Reads ``spark.checkpoint.dir`` from the session. The folder is stable
+    across sessions (the context adds a per-session subfolder for its own
+    RDD checkpoints), so jobs that resume from saved progress find it again.
+    When only the context's checkpoint folder is set, its parent is used;
+    when nothing is set, as in a local test session, a folder in the
+    session's warehouse directory is registered as the checkpoint dir.
     """
     sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf_dir:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        conf_dir = warehouse.rstrip("/") + "/recordforge-checkpoints"
-    sc.setCheckpointDir(conf_dir)
-    return (sc.getCheckpointDir() or conf_dir).rstrip("/")
+    if not root and current:
+        root = current.rstrip("/").rsplit("/", 1)[0]
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/recordforge-checkpoints"
+    if not current:
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def work_dir(spark: SparkSession, job: str, source: str = "") -> str:
