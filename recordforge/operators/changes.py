@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordforge.operators.ordering import dense_ids
+from recordforge.operators.ordering import dense_ids, rank_within
+from recordforge.session import cut_lineage
 
 
 # Functions of this module run on executors; ship them by value so the
@@ -271,8 +272,13 @@ def admit_in_order(
     """
     q, c = F.col(qty), F.col(capacity)
     valid = q.isNotNull() & (q > 0) & c.isNotNull() & (q <= c)
-    demand = requests.where(valid).groupBy(key).agg(F.sum(qty).alias("_demand"), F.count(F.lit(1)).alias("_n"))
-    tagged = requests.join(demand, key, "left").withColumn("_valid", valid)
+    # One row per key: total valid demand, number of valid requests and capacity.
+    demand = cut_lineage(
+        requests.where(valid).groupBy(key).agg(
+            F.sum(qty).alias("_demand"), F.count(F.lit(1)).alias("_n"), F.max(capacity).alias("_cap")
+        )
+    )
+    tagged = requests.join(demand.drop("_cap"), key, "left").withColumn("_valid", valid)
     easy = F.col("_demand") <= F.col(capacity)
     decided = tagged.where(~F.col("_valid") | easy).withColumn(ADMITTED, F.col("_valid") & easy)
     contended = tagged.where(F.col("_valid") & ~easy)
@@ -285,9 +291,10 @@ def admit_in_order(
     plain = contended.where(~hot).withColumn("_chunk", F.lit(0).cast("bigint")).withColumn(
         "_start", F.col(capacity).cast("bigint")
     )
-    if contended.where(hot).take(1):
-        from recordforge.operators.ordering import rank_within
-
+    hot_keys = demand.where(
+        (F.col("_demand") > F.col("_cap")) & (F.col("_n") > split_rows) & (F.col("_cap") <= split_max_capacity)
+    )
+    if hot_keys.take(1):
         ranked = rank_within(contended.where(hot), [key], [F.col(order).asc()], "_pos", method="row_number")
         chunked = ranked.withColumn("_chunk", F.floor((F.col("_pos") - 1) / split_rows).cast("bigint")).drop("_pos")
         last = chunked.groupBy(key).agg(F.max("_chunk").alias("_last"))
@@ -301,7 +308,7 @@ def admit_in_order(
                               T.StructField("_map", T.ArrayType(T.IntegerType()))]),
             )
         )
-        caps = chunked.select(key, capacity).dropDuplicates([key])
+        caps = hot_keys.select(key, F.col("_cap").alias(capacity))
         starts = maps.join(caps, key).groupBy(key).applyInPandas(
             _compose_starts(key, capacity),
             T.StructType([requests.schema[key], T.StructField("_chunk", T.LongType()),
