@@ -18,7 +18,14 @@ from recordforge import schemas as S
 from recordforge.plans.tables import raw
 from recordforge.session import work_dir
 from recordforge.sources import read_table, stream_table, table_path
-from recordforge.streaming.totals import current_totals, emit_once, keep_totals, run_until_caught_up
+from recordforge.streaming.totals import (
+    UPDATES,
+    current_totals,
+    emit_numbered,
+    emit_once,
+    keep_totals,
+    run_until_caught_up,
+)
 
 
 def stream_order_totals(spark: SparkSession, lines_path: str, out: str) -> DataFrame:
@@ -118,6 +125,31 @@ def run_stream_completed_visit_bills(spark: SparkSession, folder: str) -> DataFr
     )
 
 
+def stream_doctor_audit(spark: SparkSession, doctors_path: str, out: str) -> DataFrame:
+    """One audit row per distinct doctor row arriving in a stream of inserts.
+
+    Each row records action 'INSERT', table 'doctors' and the time its
+    micro-batch ran; it does not name the doctor. Log ids are fresh and
+    increasing across micro-batches and restarts.
+    """
+
+    def audit(batch: DataFrame) -> DataFrame:
+        return batch.select(
+            *S.DOCTORS.fieldNames(),
+            F.lit("INSERT").alias("action_type"), F.lit("doctors").alias("table_name"),
+            F.current_timestamp().alias("action_time"),
+        )
+
+    doctors = stream_table(spark, doctors_path, S.DOCTORS)
+    q = emit_numbered(doctors, audit, S.DOCTORS.fieldNames(), "log_id", out, f"{out}/_checkpoint")
+    run_until_caught_up(q)
+    return read_table(spark, f"{out}/{UPDATES}").select("log_id", "action_type", "table_name", "action_time")
+
+
+def run_stream_doctor_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_doctor_audit(spark, table_path(folder, "doctors"), work_dir(spark, "stream_doctor_audit", folder))
+
+
 STREAM_ORDER_TOTALS_SQL = """
 SELECT order_id, CAST(sum(quantity * price) AS DECIMAL(22,2)) AS total_amount
 FROM (SELECT DISTINCT * FROM order_items) WHERE order_id IS NOT NULL GROUP BY order_id

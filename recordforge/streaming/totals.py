@@ -99,3 +99,41 @@ def emit_once(
         .trigger(availableNow=True)
         .start()
     )
+
+
+def emit_numbered(
+    stream: DataFrame,
+    rows: Callable[[DataFrame], DataFrame],
+    order: list[str],
+    id_col: str,
+    out: str,
+    checkpoint: str,
+) -> StreamingQuery:
+    """Append ``rows(batch)`` numbered with fresh, increasing ids across micro-batches.
+
+    Distinct stream rows are kept once (de-duplication state without expiry).
+    Micro-batch ``n`` is written to its own folder; its ids continue from the
+    highest id stored by earlier batches, numbered in ``order`` within the
+    batch. A replayed batch overwrites its folder with the same ids.
+    """
+    from recordforge.operators.ordering import dense_ids
+
+    spark = stream.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        base = 0
+        try:
+            earlier = read_table(spark, f"{out}/{UPDATES}").where(F.col(BATCH) < batch_id)
+            base = earlier.agg(F.max(id_col)).first()[0] or 0
+        except Exception:  # no batch stored yet: numbering starts at 1
+            base = 0
+        numbered = dense_ids(rows(batch), [F.col(c).asc() for c in order], base, id_col)
+        numbered.write.mode("overwrite").parquet(f"{out}/{UPDATES}/{BATCH}={batch_id}")
+
+    return (
+        stream.dropDuplicates().writeStream.outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write)
+        .trigger(availableNow=True)
+        .start()
+    )

@@ -78,3 +78,17 @@ def test_completed_visit_bills_once_across_batches(spark, tmp_path):
     assert rows(got.select("appointment_id", "total_amount", "payment_status")) == [
         (1, Decimal("0.00"), "Pending"), (2, Decimal("0.00"), "Pending"),
     ]
+
+
+def test_doctor_audit_ids_fresh_across_batches_and_restarts(spark, tmp_path):
+    docs = spark.createDataFrame(
+        [(i, f"Dr {i}", None, Decimal("10.00"), 1, None) for i in range(1, 13)], S.DOCTORS)
+    src, out = tmp_path / "src", str(tmp_path / "out")
+    docs.where("doctor_id <= 5").write.parquet(str(src / "a"))
+    docs.where("doctor_id <= 3").write.parquet(str(src / "a_resent"))
+    ST.stream_doctor_audit(spark, str(src / "*"), out)
+    docs.where("doctor_id > 5").write.parquet(str(src / "b"))
+    log = ST.stream_doctor_audit(spark, str(src / "*"), out)
+    ids = sorted(r[0] for r in log.select("log_id").collect())
+    assert ids == list(range(1, 13))
+    assert rows(log.select("action_type", "table_name").distinct()) == [("INSERT", "doctors")]
