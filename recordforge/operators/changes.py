@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -324,11 +323,3 @@ def admit_in_order(
         .mapInPandas(_admission_fold([key, "_chunk"], qty, "_start"), fold_schema)
     )
     return decided.unionByName(folded.drop("_chunk", "_start")).drop("_demand", "_valid", "_n")
-
-
-@dataclass
-class ChangeResult:
-    """Tables after a change job, plus the per-request outcomes."""
-
-    outcomes: DataFrame
-    tables: dict[str, DataFrame]

@@ -105,3 +105,40 @@ def test_hot_key_split_into_chunks_equals_sequential(spark):
         part = sorted((s, q) for k, s, q, _ in data if k == key)
         want, _ = brute_force([q for _, q in part], cap)
         assert [got[s] for s, _ in part] == want
+
+
+def test_defaults_fill_only_missing_columns_and_explicit_null_stays(spark):
+    from recordforge.operators.changes import apply_defaults, insert_rows
+
+    batch = spark.createDataFrame([(1, None)], "order_id long, total long")
+    filled = apply_defaults(batch, {"status": F.lit("Pending"), "total": F.lit(0)})
+    assert rows(filled.select("order_id", "status", "total")) == [(1, "Pending", None)]
+    table = spark.createDataFrame([(0, "Shipped", 5)], "order_id long, status string, total long")
+    assert rows(insert_rows(table, filled)) == [(0, "Shipped", 5), (1, "Pending", None)]
+
+
+def test_delete_where_keeps_rows_where_predicate_is_null(spark):
+    from recordforge.operators.changes import delete_where
+
+    df = spark.createDataFrame([(1, 10), (2, None), (3, 50)], "id long, marks int")
+    assert rows(delete_where(df, F.col("marks") < 40).select("id")) == [(2,), (3,)]
+
+
+def test_row_changes_and_group_rejection(spark):
+    from recordforge.operators.changes import accept_together, row_changes
+
+    old = spark.createDataFrame([(1, "Issued"), (2, "Issued")], "issue_id long, status string")
+    new = spark.createDataFrame([(1, "Returned"), (2, "Issued")], "issue_id long, status string")
+    pairs = row_changes(old, new, "issue_id").select("issue_id", "old.status", "new.status")
+    assert rows(pairs) == [(1, "Issued", "Returned"), (2, "Issued", "Issued")]
+    lines = spark.createDataFrame([(7, "line:b"), (7, "line:a"), (None, "line:c")], "order_id long, reason string")
+    pays = spark.createDataFrame([(8, "payment:x")], "order_id long, reason string")
+    assert rows(accept_together({"lines": lines, "payments": pays}, "order_id")) == [(7, "line:a"), (8, "payment:x")]
+
+
+def test_lookup_keeps_every_request(spark):
+    from recordforge.operators.relational import lookup
+
+    req = spark.createDataFrame([(1,), (9,)], "product_id long")
+    prod = spark.createDataFrame([(1, 5)], "product_id long, price long")
+    assert rows(lookup(req, prod, "product_id", ["price"])) == [(1, 5), (9, None)]
