@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from recordforge.session import cut_lineage, shuffle_partitions
 
@@ -104,7 +105,8 @@ def running_sum_within(
 
     The frame is SQL's default ``RANGE UNBOUNDED PRECEDING``: rows with an
     equal sort key share one total. NULL values add nothing; the total is NULL
-    only while nothing non-NULL has been summed.
+    only while nothing non-NULL has been summed. The result has the type a
+    plain SQL ``SUM`` of ``value`` would have.
     """
     v = F.col(value) if isinstance(value, str) else value
     b = bucket_by_order(df.withColumn("_v", v), partition_by, order_by, buckets)
@@ -118,7 +120,18 @@ def running_sum_within(
         F.coalesce(local, F.lit(0)) + F.coalesce(before, F.lit(0))
     )
     out = _join_offsets(b, offsets, partition_by)
-    return out.withColumn(name, total).drop(_BUCKET, "_sum_before", "_v")
+    return out.withColumn(name, total.cast(_sum_type(b.schema["_v"].dataType))).drop(
+        _BUCKET, "_sum_before", "_v"
+    )
+
+
+def _sum_type(t: T.DataType) -> T.DataType:
+    """The type SQL ``SUM`` gives a column of type ``t``."""
+    if isinstance(t, T.DecimalType):
+        return T.DecimalType(min(38, t.precision + 10), t.scale)
+    if isinstance(t, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return T.LongType()
+    return T.DoubleType() if isinstance(t, (T.FloatType, T.DoubleType)) else t
 
 
 def dense_ids(df: DataFrame, order_by: Sequence[Column], after: Column | int, name: str) -> DataFrame:

@@ -62,3 +62,11 @@ def test_dense_ids_are_consecutive_after_base(spark):
     df = spark.createDataFrame([(k,) for k in [40, 10, 30, 20]], "k long")
     got = dense_ids(df, [F.col("k").asc()], 100, "id")
     assert rows(got.select("k", "id")) == [(10, 101), (20, 102), (30, 103), (40, 104)]
+
+
+def test_running_sum_has_the_type_of_sql_sum(spark):
+    df = spark.createDataFrame([(1, None), (2, None)], "id long, v decimal(12,2)")
+    got = running_sum_within(df, [], [F.col("id").asc()], "v", "s", buckets=2)
+    assert got.schema["s"].dataType.simpleString() == "decimal(22,2)"
+    ints = spark.createDataFrame([(1, 3)], "id long, v int")
+    assert running_sum_within(ints, [], [F.col("id")], "v", "s").schema["s"].dataType.simpleString() == "bigint"
