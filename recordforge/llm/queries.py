@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordforge.llm import decontamination, packing, sharding, token_cache, url_filter
+from recordforge.llm import decontamination, neighbours, packing, quality, sharding, token_cache, toxicity, url_filter
 from recordforge.session import work_dir
 
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
@@ -62,3 +62,36 @@ def counted_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of all documents, from the cache of earlier runs over this folder where it has them."""
     counts = token_cache.count_tokens(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"), work_dir(spark, "token-counts", folder))
     return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector among all vectors."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def held_out(modulus: int, remainder: int) -> Column:
+    """Whether a document is kept from training, by its id alone."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % modulus == remainder
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of all documents by a lexicon learned from two thirds of the labels."""
+    docs = table(spark, folder, "documents")
+    lexicon = toxicity.learn(docs, table(spark, folder, "labels").where(~held_out(3, 1)))
+    return toxicity.score(docs, lexicon).select("doc_id", held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def rated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts with their grade: 0 poor, 1 good but toxic, 2 good; held-out ones are left out."""
+    labels = table(spark, folder, "labels").where(~held_out(3, 1)).where("quality IS NOT NULL")
+    graded = labels.select("doc_id", F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2).alias("grade"), F.xxhash64("doc_id", F.lit(8)).alias("h"))
+    picked = [graded.where(F.col("grade") == g).distinct().orderBy("h").limit(1500) for g in range(3)]
+    return table(spark, folder, "documents").select("doc_id", "text").join(F.broadcast(picked[0].unionAll(picked[1]).unionAll(picked[2])), "doc_id").select("text", "grade")
+
+
+def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected grade of all documents, and the probability that they are good."""
+    model = quality.fit(rated_documents(spark, folder), 3)
+    graded = quality.grade(table(spark, folder, "documents").select("doc_id", "text"), model)
+    return graded.select("doc_id", held_out(3, 1).alias("held_out"), "expected_grade", "tail_probability", (F.col("tail_probability") >= 0.5).alias("selected"))
