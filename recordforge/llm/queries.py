@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordforge.llm import decontamination, neighbours, packing, quality, sharding, token_cache, toxicity, url_filter
+from recordforge.llm import decontamination, jaccard_join, neighbours, ngram_lm, packing, quality, sharding, token_cache, toxicity, url_filter
 from recordforge.session import work_dir
 
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
@@ -95,3 +95,13 @@ def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.fit(rated_documents(spark, folder), 3)
     graded = quality.grade(table(spark, folder, "documents").select("doc_id", "text"), model)
     return graded.select("doc_id", held_out(3, 1).alias("held_out"), "expected_grade", "tail_probability", (F.col("tail_probability") >= 0.5).alias("selected"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probabilities of all documents by a bigram model learned from six sevenths of them."""
+    return ngram_lm.score(table(spark, folder, "documents"), held_out(7, 2))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose five-word shingles overlap by 80 % or more."""
+    return jaccard_join.similar_groups(table(spark, folder, "documents"))

@@ -132,3 +132,14 @@ def shingles(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     new = np.ones(len(acc), bool)
     new[1:] = (acc[1:] != acc[:-1]) | (row[1:] != row[:-1])
     return acc[new], row[new]
+
+
+def slices(batch: pa.RecordBatch, text: int, most_bytes: int = 8 << 20, most_rows: int = 1 << 15):
+    """Cut a batch into runs of rows of at most ``most_bytes`` of text in column ``text``, or one longer row."""
+    off, _ = text_buffers(batch.column(text))
+    at = 0
+    while at < len(off) - 1:
+        to = int(np.searchsorted(off, off[at] + most_bytes, side="right")) - 1
+        to = min(max(to, at + 1), at + most_rows, len(off) - 1)
+        yield batch.slice(at, to - at)
+        at = to
