@@ -270,3 +270,13 @@ def similar_groups(docs: DataFrame, words: int = 5) -> DataFrame:
     named = first.join(groups, "set_id", "left").select("signature", F.coalesce("component", "set_id").alias("component"))
     alone = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component"))
     return rows.join(named, "signature", "left").select("doc_id", "n_shingles", alone.alias("component_id"))
+
+
+def keep_one_of_each(docs: DataFrame, words: int = 5) -> DataFrame:
+    """The rows of ``docs`` without all but one document of each group of similar ones: that of the smallest doc_id.
+
+    Rows equal in doc_id and text count as one. Texts without words are alone, so they stay, as do rows without a doc_id.
+    """
+    kept = similar_groups(docs, words).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
+    chosen = docs.join(kept, docs["doc_id"] == kept["_kept"], "left").where("_kept IS NOT NULL OR doc_id IS NULL")
+    return chosen.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).select(*docs.columns)

@@ -195,3 +195,15 @@ def score(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     Repeated rows each get their score; columns other than doc_id and text are ignored.
     """
     return strengths(docs, lexicon).select("doc_id", (1 / (1 + F.exp(-(F.col("strength") * lexicon.slope + lexicon.base)))).alias("score"))
+
+
+def remove_toxic(docs: DataFrame, lexicon: Lexicon, limit: float = 0.7) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``limit``, with all their columns."""
+    at = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton, least = _automaton(lexicon), math.log(limit / (1 - limit))
+        for batch in batches:
+            yield batch.filter(pa.array([strength(automaton, t.as_py()) * lexicon.slope + lexicon.base < least for t in batch.column(at)], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
