@@ -193,11 +193,15 @@ class InvertedLists:
 def large_links(sets: DataFrame, block_shingles: int = 1_000_000) -> DataFrame:
     """(a, b) links that join all similar sets, found by scanning inverted lists block by block.
 
-    Sets with the same smallest shingle are mostly copies and go to the same blocks. A set is also sent to each later
+    Sets with the same smallest shingle are mostly copies and share a block, or several where they would overfill one. A set is also sent to each later
     block that holds enough of its shingles for a partner to be there.
     """
+    keyed = sets.withColumn("least", F.col("shingles")[0])
     total = sets.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    placed = cut_lineage(sets.withColumn("least", F.col("shingles")[0]).repartitionByRange(int(total // block_shingles) + 1, "least", "set_id").withColumn("block", F.spark_partition_id()).drop("least"))
+    many = keyed.groupBy("least").agg(F.ceil(F.sum("n") / block_shingles).alias("ways")).where("ways > 1")  # fewer than blocks
+    spread = F.xxhash64("least", F.pmod(F.xxhash64("set_id"), F.coalesce("ways", F.lit(1))))
+    block = F.pmod(spread, F.lit(int(total // block_shingles) + 1))
+    placed = cut_lineage(keyed.join(many, "least", "left").select("set_id", "n", "shingles", block.alias("block")))
     # Both sides of a pair must be sampled alike: partners of sets up to SMALL_SAMPLE are up to a quarter larger.
     some = F.filter("shingles", lambda h: h.bitwiseAND(F.lit(7)) < 3)
     held = placed.select("block", F.explode(F.when(F.col("n") <= SMALL_SAMPLE * 5 // 4, F.col("shingles")).otherwise(some)).alias("h")).distinct()
@@ -265,7 +269,7 @@ def similar_groups(docs: DataFrame, words: int = 5) -> DataFrame:
     asked = first.where("shared").select("set_id").distinct()
     sets = cut_lineage(shingle_sets(texts.join(asked, texts["doc_id"] == asked["set_id"], "left_semi"), words).where("n > 0").dropDuplicates(["set_id", "n"]))
     small = boundary(sets)
-    links = small_links(sets.where(F.col("n") <= small)).unionAll(large_links(sets.where(F.col("n") >= -(-4 * (small + 1) // 5))))
+    links = cut_lineage(small_links(sets.where(F.col("n") <= small)).unionAll(large_links(sets.where(F.col("n") >= -(-4 * (small + 1) // 5)))))
     groups = connected_components(links).withColumnRenamed("node", "set_id")
     named = first.join(groups, "set_id", "left").select("signature", F.coalesce("component", "set_id").alias("component"))
     alone = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component"))

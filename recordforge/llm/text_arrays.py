@@ -134,7 +134,7 @@ def shingles(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return acc[new], row[new]
 
 
-def slices(batch: pa.RecordBatch, text: int, most_bytes: int = 8 << 20, most_rows: int = 1 << 15):
+def slices(batch: pa.RecordBatch, text: int, most_bytes: int = 4 << 20, most_rows: int = 1 << 15):
     """Cut a batch into runs of rows of at most ``most_bytes`` of text in column ``text``, or one longer row."""
     off, _ = text_buffers(batch.column(text))
     at = 0
