@@ -31,8 +31,3 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def rows(df) -> list[tuple]:
-    """Collected rows as sorted tuples (order-insensitive comparison)."""
-    return sorted((tuple(r) for r in df.collect()), key=repr)

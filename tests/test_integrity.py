@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import rows
+from helpers import rows
 from helpers import customers, d, items, orders, products, table, ts
 from recordforge import schemas as S
 from recordforge.operators.integrity import accept_self_references, validate

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import rows
+from helpers import rows
 from recordforge.operators.ordering import dense_ids, rank_within, running_sum_within
 
 

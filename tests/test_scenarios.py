@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from conftest import rows
+from helpers import rows
 from helpers import customers, d, day, items, orders, products, table, ts
 from recordforge import schemas as S
 from recordforge.plans import commerce_reports as CR

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows
+from helpers import rows
 from helpers import customers
 from recordforge.operators.integrity import validate
 from recordforge.plans import commerce_reports as CR
