@@ -206,8 +206,12 @@ def large_links(sets: DataFrame, block_shingles: int = 1_000_000) -> DataFrame:
     some = F.filter("shingles", lambda h: h.bitwiseAND(F.lit(7)) < 3)
     held = placed.select("block", F.explode(F.when(F.col("n") <= SMALL_SAMPLE * 5 // 4, F.col("shingles")).otherwise(some)).alias("h")).distinct()
     asking = placed.select("set_id", F.col("block").alias("own"), F.when(F.col("n") <= SMALL_SAMPLE, F.col("shingles")).otherwise(some).alias("asked"), (F.col("n") - F.ceil(F.col("n") * 4 / 5)).alias("missing"))
-    counted = asking.select("set_id", "own", (F.size("asked") - F.col("missing")).alias("least"), F.explode("asked").alias("h")).join(held, "h").where("block > own")
-    routes = counted.groupBy("set_id", "block").agg(F.count("*").alias("c"), F.first("least").alias("least")).where("c >= least").select("set_id", "block")
+    asks = asking.select("set_id", "own", (F.size("asked") - F.col("missing")).alias("least"), F.explode("asked").alias("h"))
+    last = held.groupBy("h").agg(F.max("block").alias("last"))
+    enough = lambda found, *keys: found.groupBy(*keys).agg(F.count("*").alias("c"), F.first("least").alias("least")).where("c >= least").select(*keys)
+    # Most sets have too few of their shingles in all later blocks together, so only the others ask each block.
+    leaving = cut_lineage(enough(asks.join(last, (asks["h"] == last["h"]) & (last["last"] > asks["own"])), "set_id"))
+    routes = enough(asks.join(leaving, "set_id", "left_semi").join(held, "h").where("block > own"), "set_id", "block")
     blocks = placed.select("block").distinct()
     anywhere = asking.where("size(asked) <= missing").join(blocks, F.col("block") > F.col("own")).select("set_id", "block")  # too few in the sample to tell
     visits = routes.unionAll(anywhere).distinct().join(placed.drop("block"), "set_id").select("block", F.lit(1).alias("guest"), "set_id", "shingles")
