@@ -114,9 +114,15 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: i
                     c = seen[term]
                     c[toxic] += 1
                     c[2] |= bits * toxic
+                if len(seen) > 100_000:
+                    yield counted(seen)
+                    seen.clear()
+        if seen:
+            yield counted(seen)
+
+    def counted(seen: dict[str, list[int]]) -> pa.RecordBatch:
         rows = [(t, a, b, bits - (1 << 64) if bits >> 63 else bits) for t, (a, b, bits) in seen.items()]
-        for at in range(0, len(rows), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows[at : at + 100_000])], ["term", "clean", "toxic", "bits"])
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["term", "clean", "toxic", "bits"])
 
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
