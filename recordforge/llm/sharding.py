@@ -8,6 +8,7 @@ key alone, and with one more shard rows move only into the new one.
 from __future__ import annotations
 
 import sys
+import uuid
 from functools import reduce
 
 import numpy as np
@@ -27,13 +28,13 @@ def shard_of(key: str, shards: int, seed: int = 0) -> Column:
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, key: str = "doc_id", text: str = "text", seed: int = 0, bucket_bytes: int = 24 << 20) -> DataFrame:
-    """Write ``docs`` under ``path``, a folder per shard, and return what was written with its ``slot``.
+    """Write ``docs`` to a new folder under ``path``, one folder per shard, and return what was written with its ``slot``.
 
     All columns are kept, but ones named shard, bucket, place or slot are replaced. Slots run from 0 in every
     shard without gaps. Null keys share a shard; null texts take no space. The buckets of rows also depend on
     the input's partitions, so that copies of one row spread; the order repeats with the same files and settings.
     """
-    docs = docs.drop("shard", "bucket", "place", "slot")
+    docs, path = docs.drop("shard", "bucket", "place", "slot"), f"{path.rstrip('/')}/{uuid.uuid4().hex}"
     total = docs.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 64)).first()[0] or 0
     buckets = max(1, -(-total // (shards * bucket_bytes)))
     spot = F.xxhash64(*(F.col(f"`{c}`") for c in (key, text)), F.spark_partition_id(), F.lit(seed + 1))
@@ -46,7 +47,7 @@ def write_shards(docs: DataFrame, path: str, shards: int, key: str = "doc_id", t
         mixed = group.take(pa.array(order))
         return mixed.set_column(mixed.column_names.index("place"), "place", pa.array(np.arange(len(order))))
 
-    scattered.groupBy("shard", "bucket").applyInArrow(fisher_yates, scattered.schema).write.mode("overwrite").partitionBy("shard").parquet(path)
+    scattered.groupBy("shard", "bucket").applyInArrow(fisher_yates, scattered.schema).write.partitionBy("shard").parquet(path)
     written = docs.sparkSession.read.schema(scattered.schema).parquet(path)
     sizes = written.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
