@@ -102,7 +102,9 @@ def is_json_document(s: pd.Series) -> pd.Series:
 
     Arrow-batched. Uses a strict parser: trailing text after the document, and
     the non-standard ``NaN``/``Infinity`` literals, are rejected; repeated
-    object keys are allowed, as in JSON itself.
+    object keys are allowed, as in JSON itself. Numbers may be of any length;
+    documents nested too deeply for the parser (about a thousand levels) are
+    rejected.
     """
 
     def _bad_constant(name: str) -> None:
@@ -112,9 +114,9 @@ def is_json_document(s: pd.Series) -> pd.Series:
         if v is None:
             return None
         try:
-            json.loads(v, parse_constant=_bad_constant)
+            json.loads(v, parse_constant=_bad_constant, parse_int=str)
             return True
-        except (ValueError, TypeError):
+        except (ValueError, TypeError, RecursionError):
             return False
 
     return s.map(check).astype("boolean")

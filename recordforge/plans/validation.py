@@ -183,7 +183,7 @@ def _run_validate(spark: SparkSession, folder: str, name: str) -> DataFrame:
     key = checked.key
     return read_table(spark, f"{out}/quarantine").select(
         F.col("row_key").alias(key), F.explode("reasons").alias("reason")
-    )
+    ).distinct()
 
 
 def run_validate_customers(spark: SparkSession, folder: str) -> DataFrame:

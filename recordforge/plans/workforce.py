@@ -57,11 +57,15 @@ def prevent_salary_drop(employees: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+MAX_SALARY_CENTS = 10**10 - 1  # decimal(10,2)
+
+
 def _raise_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Compound raises per employee in seq order, in integer cents.
 
-    ``candidate = round_half_away(salary * (100 + percent) / 100)``; a raise
-    whose candidate is below the salary is refused and the salary stays.
+    ``candidate = round_half_away(salary * (100 + percent) / 100)``, with
+    ``percent`` given in hundredths; a raise whose candidate is below the salary,
+    or too large for the salary column, is refused and the salary stays.
     Batches arrive sorted by (employee_id, seq); the running state crosses
     batch boundaries and a row is emitted whenever an employee ends.
     """
@@ -87,9 +91,9 @@ def _raise_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if ids[i] != current:
                 flush()
                 current, cents, ok, bad = int(ids[i]), int(start[i]), 0, 0
-            num = cents * (100 + int(pct[i]))
-            cand = (abs(num) + 50) // 100 * (1 if num >= 0 else -1)
-            if cand < cents:
+            num = cents * (100_00 + int(pct[i]))
+            cand = (abs(num) + 50_00) // 100_00 * (1 if num >= 0 else -1)
+            if cand < cents or cand > MAX_SALARY_CENTS:
                 bad += 1
             else:
                 cents, ok = cand, ok + 1
@@ -114,7 +118,7 @@ def increase_salaries(employees: DataFrame, raises: DataFrame) -> DataFrame:
     """Apply raises ``(seq, employee_id, percent)`` in seq order, compounding per step.
 
     Each step rounds to cents half away from zero and is refused when it
-    would lower the salary. Raises for unknown employees do nothing. The fold
+    would lower the salary or outgrow its decimal(10,2). Raises for unknown employees do nothing. The fold
     streams each partition sorted by (employee, seq) through Arrow batches,
     so memory stays bounded however many raises one employee gets.
     """
@@ -127,7 +131,7 @@ def increase_salaries(employees: DataFrame, raises: DataFrame) -> DataFrame:
         T.StructField("raises_applied", T.LongType()), T.StructField("raises_rejected", T.LongType()),
     ])
     folded = (
-        steps.select("employee_id", "seq", "_cents", F.col("percent").cast("int").alias("percent"))
+        steps.select("employee_id", "seq", "_cents", F.round(F.col("percent") * 100).cast("bigint").alias("percent"))
         .repartition(F.col("employee_id"))
         .sortWithinPartitions("employee_id", "seq")
         .mapInPandas(_raise_fold, schema)

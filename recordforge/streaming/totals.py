@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -125,8 +126,9 @@ def emit_numbered(
         try:
             earlier = read_table(spark, f"{out}/{UPDATES}").where(F.col(BATCH) < batch_id)
             base = earlier.agg(F.max(id_col)).first()[0] or 0
-        except Exception:  # no batch stored yet: numbering starts at 1
-            base = 0
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise  # only a missing log is an empty one
         numbered = dense_ids(rows(batch), [F.col(c).asc() for c in order], base, id_col)
         numbered.write.mode("overwrite").parquet(f"{out}/{UPDATES}/{BATCH}={batch_id}")
 
