@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 from math import comb
 
@@ -190,57 +191,86 @@ class InvertedLists:
         return group
 
 
-def large_links(sets: DataFrame, block_shingles: int = 1_000_000) -> DataFrame:
+def large_links(sets: DataFrame, block_shingles: int = 1_000_000, placings: int = 3) -> DataFrame:
     """(a, b) links that join all similar sets, found by scanning inverted lists block by block.
 
-    Sets with the same smallest shingle are mostly copies and share a block, or several where they would overfill one. A set is also sent to each later
-    block that holds enough of its shingles for a partner to be there.
+    Sets with the same smallest shingle are mostly copies and share a block, or several where they would overfill one. Placing
+    all sets anew, each time by another order of shingles, joins nearly all of a group. What is left is found exactly: of two similar sets
+    in different components, that of the smaller component visits the other's block. Only sets that have enough shingles in larger components do so.
     """
-    keyed = sets.withColumn("least", F.col("shingles")[0])
-    total = sets.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    many = keyed.groupBy("least").agg(F.ceil(F.sum("n") / block_shingles).alias("ways")).where("ways > 1")  # fewer than blocks
-    spread = F.xxhash64("least", F.pmod(F.xxhash64("set_id"), F.coalesce("ways", F.lit(1))))
-    block = F.pmod(spread, F.lit(int(total // block_shingles) + 1))
-    placed = cut_lineage(keyed.join(many, "least", "left").select("set_id", "n", "shingles", block.alias("block")))
+    blocks = int((sets.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]) // block_shingles) + 1
+
+    def placed(turn: int) -> DataFrame:
+        order = F.lit(turn * 0x1E3779B97F4A7C15 % (1 << 63))
+        keyed = sets.withColumn("least", F.array_min(F.transform("shingles", lambda h: h.bitwiseXOR(order))))
+        many = keyed.groupBy("least").agg(F.ceil(F.sum("n") / block_shingles).alias("ways")).where("ways > 1")  # fewer than blocks
+        spread = F.xxhash64("least", F.pmod(F.xxhash64("set_id", F.lit(turn)), F.coalesce("ways", F.lit(1))))
+        return keyed.join(many, "least", "left").select("set_id", "n", "shingles", F.pmod(spread, F.lit(blocks)).alias("block"))
+
+    turns = [placed(turn).repartition("block").sortWithinPartitions("block", "set_id").select("block", "set_id", "shingles").mapInArrow(_links_within, "a long, b long") for turn in range(placings if blocks > 1 else 1)]
+    links = cut_lineage(reduce(DataFrame.unionAll, turns))
+    return links if blocks == 1 else links.unionAll(_links_between(placed(0), links))
+
+
+def _links_between(placed: DataFrame, links: DataFrame) -> DataFrame:
+    """(a, b) links between sets of different blocks that ``links`` doesn't join yet."""
+    groups = connected_components(links)
+    sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
+    ranks = groups.join(sizes, "component").select(F.col("node").alias("set_id"), F.struct("members", "component").alias("rank"))
+    alone = F.struct(F.lit(1).cast("long").alias("members"), F.col("set_id").alias("component"))
+    ranked = placed.join(ranks, "set_id", "left").withColumn("rank", F.coalesce("rank", alone))
     # Both sides of a pair must be sampled alike: partners of sets up to SMALL_SAMPLE are up to a quarter larger.
     some = F.filter("shingles", lambda h: h.bitwiseAND(F.lit(7)) < 3)
-    held = placed.select("block", F.explode(F.when(F.col("n") <= SMALL_SAMPLE * 5 // 4, F.col("shingles")).otherwise(some)).alias("h")).distinct()
-    asking = placed.select("set_id", F.col("block").alias("own"), F.when(F.col("n") <= SMALL_SAMPLE, F.col("shingles")).otherwise(some).alias("asked"), (F.col("n") - F.ceil(F.col("n") * 4 / 5)).alias("missing"))
-    asks = asking.select("set_id", "own", (F.size("asked") - F.col("missing")).alias("least"), F.explode("asked").alias("h"))
-    last = held.groupBy("h").agg(F.max("block").alias("last"))
+    held = ranked.select("block", "rank", F.explode(F.when(F.col("n") <= SMALL_SAMPLE * 5 // 4, F.col("shingles")).otherwise(some)).alias("h"))
+    asking = ranked.select("set_id", F.col("block").alias("own"), F.col("rank").alias("own_rank"), F.when(F.col("n") <= SMALL_SAMPLE, F.col("shingles")).otherwise(some).alias("asked"), (F.col("n") - F.ceil(F.col("n") * 4 / 5)).alias("missing"))
+    asks = asking.select("set_id", "own", "own_rank", (F.size("asked") - F.col("missing")).alias("least"), F.explode("asked").alias("h"))
     enough = lambda found, *keys: found.groupBy(*keys).agg(F.count("*").alias("c"), F.first("least").alias("least")).where("c >= least").select(*keys)
-    # Most sets have too few of their shingles in all later blocks together, so only the others ask each block.
-    leaving = cut_lineage(enough(asks.join(last, (asks["h"] == last["h"]) & (last["last"] > asks["own"])), "set_id"))
-    routes = enough(asks.join(leaving, "set_id", "left_semi").join(held, "h").where("block > own"), "set_id", "block")
-    blocks = placed.select("block").distinct()
-    anywhere = asking.where("size(asked) <= missing").join(blocks, F.col("block") > F.col("own")).select("set_id", "block")  # too few in the sample to tell
-    visits = routes.unionAll(anywhere).distinct().join(placed.drop("block"), "set_id").select("block", F.lit(1).alias("guest"), "set_id", "shingles")
-    rows = placed.select("block", F.lit(0).alias("guest"), "set_id", "shingles").unionAll(visits)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, ids, sets_here, lists, group = None, [], [], None, None
-        for batch in batches:
-            links: list[tuple[int, int]] = []
-            for b, guest, set_id, own in zip(*(batch.column(k) for k in range(4))):
-                b, guest, set_id, own = b.as_py(), guest.as_py(), set_id.as_py(), own.values.to_numpy()
-                if b != block:
-                    if ids and lists is None:
-                        links += _own_links(ids, sets_here)[2]
-                    block, ids, sets_here, lists = b, [], [], None
-                if not guest:
-                    ids.append(set_id)
-                    sets_here.append(own.copy())
-                    continue
-                if lists is None:
-                    lists, group, more = _own_links(ids, sets_here)
-                    links += more
-                links += [(ids[g], set_id) for g in np.unique(group[lists.similar(own)])]
-            yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in links], pa.int64()), pa.array([y for _, y in links], pa.int64())], ["a", "b"])
-        if ids and lists is None:
-            links = _own_links(ids, sets_here)[2]
-            yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in links], pa.int64()), pa.array([y for _, y in links], pa.int64())], ["a", "b"])
-
-    return rows.repartition("block").sortWithinPartitions("block", "guest", "set_id").mapInArrow(scan, "a long, b long")
+    top = held.groupBy("h").agg(F.max("rank").alias("rank"))
+    leaving = cut_lineage(enough(asks.join(top, "h").where("rank > own_rank"), "set_id"))
+    by_block = held.groupBy("h", "block").agg(F.max("rank").alias("rank"))
+    routes = enough(asks.join(leaving, "set_id", "left_semi").join(by_block, "h").where("rank > own_rank AND block != own"), "set_id", "block")
+    anywhere = asking.where("size(asked) <= missing").join(placed.select("block").distinct(), F.col("block") != F.col("own")).select("set_id", "block")  # too few in the sample to tell
+    visits = cut_lineage(routes.unionAll(anywhere).distinct())
+    guests = visits.join(placed.drop("block"), "set_id").select("block", F.lit(1).alias("guest"), "set_id", "shingles")
+    hosts = placed.join(visits.select("block").distinct(), "block", "left_semi").select("block", F.lit(0).alias("guest"), "set_id", "shingles")
+    return hosts.unionAll(guests).repartition("block").sortWithinPartitions("block", "guest", "set_id").mapInArrow(_links_of_guests, "a long, b long")
+
+
+def _link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([x for x, _ in links], pa.int64()), pa.array([y for _, y in links], pa.int64())], ["a", "b"])
+
+
+def _links_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that join the similar sets of each block; rows come block by block."""
+    block, ids, sets = None, [], []
+    for batch in batches:
+        for b, set_id, own in zip(*(batch.column(k) for k in range(3))):
+            if b.as_py() != block:
+                if ids:
+                    yield _link_batch(_own_links(ids, sets)[2])
+                block, ids, sets = b.as_py(), [], []
+            ids.append(set_id.as_py())
+            sets.append(own.values.to_numpy().copy())
+    if ids:
+        yield _link_batch(_own_links(ids, sets)[2])
+
+
+def _links_of_guests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links from each block's guests to its groups; a block's own sets come first."""
+    block, ids, sets, lists, group = None, [], [], None, None
+    for batch in batches:
+        links: list[tuple[int, int]] = []
+        for b, guest, set_id, own in zip(*(batch.column(k) for k in range(4))):
+            if b.as_py() != block:
+                block, ids, sets, lists = b.as_py(), [], [], None
+            if not guest.as_py():
+                ids.append(set_id.as_py())
+                sets.append(own.values.to_numpy().copy())
+                continue
+            if lists is None:
+                lists, group, _ = _own_links(ids, sets)
+            links += [(ids[g], set_id.as_py()) for g in np.unique(group[lists.similar(own.values.to_numpy())])]
+        yield _link_batch(links)
 
 
 def _own_links(ids: list[int], sets: list[np.ndarray]) -> tuple[InvertedLists, np.ndarray, list[tuple[int, int]]]:

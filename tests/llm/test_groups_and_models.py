@@ -24,9 +24,9 @@ def smallest_reachable(sets: list[tuple[int, set]]) -> list[int]:
     return [min(sets[k][0] for k, g in enumerate(group) if g == own) for own in group]
 
 
-@pytest.mark.parametrize("block", [300, 1_000_000])
-def test_similar_groups_equal_all_pairs(spark, monkeypatch, block):
-    monkeypatch.setattr(jaccard_join.large_links, "__defaults__", (block,))
+@pytest.mark.parametrize("block, placings", [(300, 1), (300, 3), (1_000_000, 3)])
+def test_similar_groups_equal_all_pairs(spark, monkeypatch, block, placings):
+    monkeypatch.setattr(jaccard_join.large_links, "__defaults__", (block, placings))
     rows = [(i, t) for i, t in texts() if i is not None and i != 6]
     words = [spaced(t) for _, t in rows]
     sets = [(i, {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set()) for (i, _), w in zip(rows, words)]
