@@ -7,24 +7,15 @@ pass instead of one statement per row.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from recordforge.operators.ordering import dense_ids, rank_within
+from recordforge.operators.ordering import bucket_by_order, dense_ids, running_sums_before
 from recordforge.session import cut_lineage
 
 
-# Functions of this module run on executors; ship them by value so the
-# executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # ------------------------------------------------------------------ inserts
 def apply_defaults(batch: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
     """Fill columns the batch does not carry; an explicit NULL stays NULL."""
@@ -144,182 +135,42 @@ def accept_together(parts: Mapping[str, DataFrame], group: str) -> DataFrame:
 ADMITTED = "_admitted"
 
 
-def _fold_segment(q: np.ndarray, r: int) -> tuple[np.ndarray, int]:
-    """Admit quantities in order while they fit the remaining amount ``r``.
+def admit_in_order(requests: DataFrame, key: str, order: str, qty: str, capacity: str) -> DataFrame:
+    """Add ``_admitted``: requests taken in ``order`` while ``qty`` fits what is left of their ``key``.
 
-    A line is admitted when its quantity is at most what remains; a refused
-    line takes nothing and later smaller lines may still fit. The remaining
-    amount only falls, so with ``v`` the largest quantity that still fits,
-    every later line of at most ``v`` is admitted until the remainder drops
-    below ``v``; lines above ``v`` can never fit again. Each round is one
-    vectorized cumulative sum and ``v`` strictly falls, so the rounds are at
-    most the number of distinct quantities.
-    """
-    n = len(q)
-    admitted = np.zeros(n, dtype=bool)
-    start = 0
-    while start < n and r > 0:
-        rest = q[start:]
-        fits = rest <= r
-        if not fits.any():
-            break
-        v = rest[fits].max()
-        small = rest <= v
-        remaining = r - np.cumsum(np.where(small, rest, 0))
-        below = np.flatnonzero(remaining < v)
-        stop = int(below[0]) if len(below) else len(rest) - 1
-        admitted[start:start + stop + 1] = small[: stop + 1]
-        r = int(remaining[stop])
-        start += stop + 1
-    return admitted, r
-
-
-def _admission_fold(segment: list[str], qty: str, start: str):
-    """Fold sorted batches; a new segment (value of ``segment`` columns) starts at ``start``."""
-
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current: tuple | None = None
-        remaining = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            cols = [pdf[c].to_numpy() for c in segment]
-            q = pdf[qty].to_numpy(dtype=np.int64)
-            starts_at = pdf[start].to_numpy(dtype=np.int64)
-            admitted = np.zeros(len(pdf), dtype=bool)
-            change = np.zeros(len(pdf), dtype=bool)
-            change[0] = True
-            for c in cols:
-                change[1:] |= c[1:] != c[:-1]
-            bounds = np.flatnonzero(change)
-            ends = np.r_[bounds[1:], len(pdf)]
-            for s_, e in zip(bounds, ends):
-                seg = tuple(c[s_] for c in cols)
-                if seg != current:
-                    current, remaining = seg, int(starts_at[s_])
-                admitted[s_:e], remaining = _fold_segment(q[s_:e], remaining)
-            yield pdf.assign(**{ADMITTED: admitted})
-
-    return fold
-
-
-def _transfer_map(key: str, order: str, qty: str, cap: str):
-    """Per chunk of one key: where every starting remainder 0..capacity ends up."""
-
-    def transfer(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order)
-        capacity = int(pdf[cap].iloc[0])
-        state = np.arange(capacity + 1, dtype=np.int64)
-        for qi in pdf[qty].to_numpy(dtype=np.int64):
-            state = np.where(state >= qi, state - qi, state)
-        return pd.DataFrame({key: [pdf[key].iloc[0]], "_chunk": [int(pdf["_chunk"].iloc[0])],
-                             "_map": [state.astype(np.int32)]})
-
-    return transfer
-
-
-def _compose_starts(key: str, cap: str):
-    """Per key: the remainder each chunk starts from, chaining the chunk maps in order."""
-
-    def compose(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_chunk")
-        r = int(pdf[cap].iloc[0])
-        chunks, starts = [0], [r]
-        for chunk, mapping in zip(pdf["_chunk"], pdf["_map"]):
-            r = int(mapping[r])
-            chunks.append(int(chunk) + 1)
-            starts.append(r)
-        k = pdf[key].iloc[0]
-        return pd.DataFrame({key: [k] * len(chunks), "_chunk": chunks, "_start": starts})
-
-    return compose
-
-
-# Lines of one key per chunk when a contended key is split across tasks.
-SPLIT_ROWS = 1 << 20
-# Keys with a larger capacity than this are not split (each chunk map holds capacity + 1 entries).
-SPLIT_MAX_CAPACITY = 1 << 16
-
-
-def admit_in_order(
-    requests: DataFrame,
-    key: str,
-    order: str,
-    qty: str,
-    capacity: str,
-    split_rows: int = SPLIT_ROWS,
-    split_max_capacity: int = SPLIT_MAX_CAPACITY,
-) -> DataFrame:
-    """Add ``_admitted``: requests taken per ``key`` in ``order`` while ``qty`` fits.
-
-    Each request carries its key's starting ``capacity``. A request with a
-    NULL or non-positive quantity, or NULL capacity, is never admitted and
-    takes nothing.
-
-    * Decided in the JVM: requests larger than the whole capacity are refused
-      and every key whose total demand fits is admitted whole.
-    * Contended keys go through an ordered fold that streams each partition,
-      sorted by (key, order), through Arrow batches and carries the remainder
-      from batch to batch, so memory stays bounded.
-    * A contended key with more than ``split_rows`` requests (a hot product)
-      is cut into chunks of consecutive requests, numbered with the bucketed
-      row number so the numbering itself is split. Each chunk, in parallel,
-      computes where every possible starting remainder ``0..capacity`` ends
-      up; chaining these small maps per key gives each chunk's true starting
-      remainder, and the chunks are then folded in parallel from there. The
-      result is exactly the sequential one.
+    Each request carries its key's starting ``capacity``. Requests with one ``order`` value stand or fall
+    together, also over several keys, and refused ones take nothing. A NULL or non-positive quantity, a NULL
+    capacity or a NULL ``order`` refuses them.
+
+    The result is the sequential one, but all keys are decided at once, in rounds. Each round admits what fits
+    even if everything undecided before it is admitted, and refuses what would not fit even if none of that is.
+    The first undecided request is always decided. Running sums are split within a key, so a hot key needs no task of its own.
     """
     q, c = F.col(qty), F.col(capacity)
-    valid = q.isNotNull() & (q > 0) & c.isNotNull() & (q <= c)
-    # One row per key: total valid demand, number of valid requests and capacity.
-    demand = cut_lineage(
-        requests.where(valid).groupBy(key).agg(
-            F.sum(qty).alias("_demand"), F.count(F.lit(1)).alias("_n"), F.max(capacity).alias("_cap")
-        )
-    )
-    tagged = requests.join(demand.drop("_cap"), key, "left").withColumn("_valid", valid)
-    easy = F.col("_demand") <= F.col(capacity)
-    decided = tagged.where(~F.col("_valid") | easy).withColumn(ADMITTED, F.col("_valid") & easy)
-    contended = tagged.where(F.col("_valid") & ~easy)
-    hot = (F.col("_n") > split_rows) & (F.col(capacity) <= split_max_capacity)
-    fold_schema = T.StructType(
-        contended.schema.fields
-        + [T.StructField("_chunk", T.LongType()), T.StructField("_start", T.LongType()),
-           T.StructField(ADMITTED, T.BooleanType(), False)]
-    )
-    plain = contended.where(~hot).withColumn("_chunk", F.lit(0).cast("bigint")).withColumn(
-        "_start", F.col(capacity).cast("bigint")
-    )
-    hot_keys = demand.where(
-        (F.col("_demand") > F.col("_cap")) & (F.col("_n") > split_rows) & (F.col("_cap") <= split_max_capacity)
+    asked = requests.where(F.col(order).isNotNull()).groupBy(order, key).agg(
+        F.sum(qty).alias("_q"), F.max(capacity).alias("_cap"), F.bool_and(F.coalesce((q > 0) & (q <= c), F.lit(False))).alias("_valid")
     )
-    if hot_keys.take(1):
-        ranked = rank_within(contended.where(hot), [key], [F.col(order).asc()], "_pos", method="row_number")
-        chunked = ranked.withColumn("_chunk", F.floor((F.col("_pos") - 1) / split_rows).cast("bigint")).drop("_pos")
-        last = chunked.groupBy(key).agg(F.max("_chunk").alias("_last"))
-        maps = (
-            chunked.join(last, key).where(F.col("_chunk") < F.col("_last"))
-            .select(key, order, qty, capacity, "_chunk")
-            .groupBy(key, "_chunk")
-            .applyInPandas(
-                _transfer_map(key, order, qty, capacity),
-                T.StructType([requests.schema[key], T.StructField("_chunk", T.LongType()),
-                              T.StructField("_map", T.ArrayType(T.IntegerType()))]),
-            )
-        )
-        caps = hot_keys.select(key, F.col("_cap").alias(capacity))
-        starts = maps.join(caps, key).groupBy(key).applyInPandas(
-            _compose_starts(key, capacity),
-            T.StructType([requests.schema[key], T.StructField("_chunk", T.LongType()),
-                          T.StructField("_start", T.LongType())]),
-        )
-        split = chunked.join(starts, [key, "_chunk"], "left").withColumn(
-            "_start", F.coalesce(F.col("_start"), F.col(capacity).cast("bigint"))
-        )
-        plain = plain.unionByName(split.select(*plain.columns))
-    folded = (
-        plain.repartition(F.col(key), F.col("_chunk"))
-        .sortWithinPartitions(key, "_chunk", order)
-        .mapInPandas(_admission_fold([key, "_chunk"], qty, "_start"), fold_schema)
+    possible = asked.groupBy(order).agg(F.bool_and(F.col("_valid") & (F.col("_q") <= F.col("_cap"))).alias("_possible"))
+    asked = cut_lineage(asked.join(possible.where("_possible"), order, "left_semi").drop("_valid"))
+    # Only keys whose demand exceeds their capacity can refuse anything.
+    contended = asked.groupBy(key).agg((F.sum("_q") > F.max("_cap")).alias("_short")).where("_short")
+    live = bucket_by_order(asked.join(contended, key, "left_semi").withColumn("_in", F.lit(False)), [key], [F.col(order)])
+    tried = live.select(order).distinct()
+    while not live.where("NOT _in").isEmpty():
+        live = cut_lineage(_admission_round(live, key, order))
+    refused = tried.join(live.select(order), order, "left_anti")
+    admitted = asked.select(order).distinct().join(refused, order, "left_anti").withColumn(ADMITTED, F.lit(True))
+    return requests.join(admitted, order, "left").select(*requests.columns, F.coalesce(ADMITTED, F.lit(False)).alias(ADMITTED))
+
+
+def _admission_round(live: DataFrame, key: str, order: str) -> DataFrame:
+    """Decide what can be decided: refused rows go, admitted ones get ``_in``."""
+    taken = F.when(F.col("_in"), F.col("_q")).otherwise(0)
+    before = running_sums_before(live.withColumns({"_taken": taken, "_open": F.col("_q") - taken}), [key], [F.col(order)], ["_taken", "_open"])
+    left = F.col("_cap") - F.col("_taken") - F.col("_q")
+    unit = Window.partitionBy(order)  # at most one row per key
+    return (
+        before.withColumn("_now", F.bool_and(F.col("_in") | (left >= F.col("_open"))).over(unit))
+        .withColumn("_out", F.bool_or(~F.col("_in") & (left < 0)).over(unit))
+        .where("NOT _out").withColumn("_in", F.col("_now")).select(*live.columns)
     )
-    return decided.unionByName(folded.drop("_chunk", "_start")).drop("_demand", "_valid", "_n")

@@ -125,6 +125,22 @@ def running_sum_within(
     )
 
 
+def running_sums_before(
+    bucketed: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column], values: Sequence[str]
+) -> DataFrame:
+    """Replace each of ``values`` by its sum over the earlier rows of the partition.
+
+    ``bucketed`` comes from :func:`bucket_by_order` with the same keys, or is a part of its rows;
+    ``order_by`` is unique within a partition.
+    """
+    sums = bucketed.groupBy(_BUCKET, *partition_by).agg(*[F.sum(v).alias(v) for v in values])
+    offsets = sums.select(_BUCKET, *partition_by, *[_prefix_before(sums, partition_by, v).alias(f"_before_{v}") for v in values])
+    w = Window.partitionBy(_BUCKET, *partition_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    local = bucketed.withColumns({v: F.coalesce(F.sum(v).over(w), F.lit(0)) for v in values})
+    out = _join_offsets(local, offsets, partition_by)
+    return out.withColumns({v: F.col(v) + F.coalesce(f"_before_{v}", F.lit(0)) for v in values}).drop(*[f"_before_{v}" for v in values])
+
+
 def _sum_type(t: T.DataType) -> T.DataType:
     """The type SQL ``SUM`` gives a column of type ``t``."""
     if isinstance(t, T.DecimalType):

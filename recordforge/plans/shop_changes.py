@@ -106,15 +106,14 @@ def apply_order_lines(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
     Every distinct ``order_items`` row is a new line. Lines breaking a rule
     get their first reason (code-point order); the rest are admitted per
-    product in ``order_item_id`` order against the accepted products' stock.
+    product in ``order_item_id`` order against the accepted products' stock. A
+    line without a product has no stock to draw on. All products and orders are
+    returned, changed or not.
     """
     checks = checked_with_parents(spark, folder, "order_items")
     checked = checks["order_items"].checkpointed()
-    products = checks["products"].accepted()
-    orders = checks["shop_orders"].accepted()
-    lines = checked.accepted().join(
-        products.select("product_id", F.col("stock").alias("_cap")), "product_id", "inner"
-    )
+    stock = checks["products"].accepted().select("product_id", F.col("stock").alias("_cap"))
+    lines = checked.accepted().join(stock, "product_id", "left")
     decided = cut_lineage(admit_in_order(lines, "product_id", "order_item_id", "quantity", "_cap"))
     outcome = (
         F.when(F.col("quantity").isNull(), F.lit("bad_quantity"))
@@ -127,8 +126,8 @@ def apply_order_lines(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     )
     outcomes = admitted_out.unionByName(refused)
     admitted = decided.where(F.col(ADMITTED)).drop(ADMITTED, "_cap")
-    new_products = apply_deltas(products, taken(admitted), "product_id", "stock", "_d")
-    new_orders = refresh_totals(orders, admitted, "order_id", line_amount(), "total_amount")
+    new_products = apply_deltas(raw(spark, folder, "products"), taken(admitted), "product_id", "stock", "_d")
+    new_orders = refresh_totals(raw(spark, folder, "shop_orders"), admitted, "order_id", line_amount(), "total_amount")
     return {
         "outcomes": outcomes,
         "order_items": admitted,
@@ -223,59 +222,57 @@ def record_checkouts(
     """Store each order with its lines and payments as one unit at caller prices.
 
     The order, each line and each payment must pass their table's rules
-    (references checked against this batch's valid orders); then lines are
-    admitted per product in ``order_item_id`` order. Any failure rejects the
-    whole order; the reason shown is the order's own first, then a line's, a
-    payment's, then stock. Stock that a refused order's lines were admitted for is not
-    offered to later orders of the batch, so the batch never oversells.
-    Returns per-order outcomes ``(order_id, accepted, reason, total_amount)``.
+    (references checked against this batch's valid orders). Orders that do are
+    admitted against stock in ``order_id`` order, each with all its lines or
+    not at all; refused orders take no stock. The reason shown is the order's own first, then a
+    line's, a payment's, then stock. A line without a product has no stock to
+    draw on. An order without lines keeps the caller's total.
+    Returns per-order outcomes ``(order_id, accepted, reason, total_amount)``
+    and the stored tables; ``products`` holds all valid products.
     """
     cust = cut_lineage(validate(customers, SHOP_SPECS["customers"]).accepted().select("customer_id"))
     prods = cut_lineage(validate(products, SHOP_SPECS["products"]).accepted())
     o = validate(orders, SHOP_SPECS["shop_orders"], {"customer_id": (cust, "customer_id")}).checkpointed()
-    o_rows = o.rows.select("order_id", F.col("_reasons").alias("_o"))
     valid_orders = o.accepted()
     li = validate(items, SHOP_SPECS["order_items"],
                   {"order_id": (valid_orders, "order_id"), "product_id": (prods, "product_id")}).checkpointed()
     pay = validate(payments, SHOP_SPECS["payments"], {"order_id": (valid_orders, "order_id")}).checkpointed()
-    line_bad = li.rejected().join(items.select("order_item_id", "order_id").distinct(), "order_item_id")
-    pay_bad = pay.rejected().join(payments.select("payment_id", "order_id").distinct(), "payment_id")
-    lines_ok = li.accepted().join(prods.select("product_id", F.col("stock").alias("_cap")), "product_id")
-    decided = cut_lineage(admit_in_order(lines_ok, "product_id", "order_item_id", "quantity", "_cap"))
-    stock_bad = decided.where(~F.col(ADMITTED)).select(
-        "order_id", F.when(F.col("quantity").isNull(), "line:bad_quantity").otherwise("line:out_of_stock").alias("reason")
-    )
     # The order's own reason comes first: its lines and payments are then
-    # orphans only because of it. Then lines, payments and stock.
-    reasons = (
-        o_rows.select("order_id", F.explode("_o").alias("r"))
-        .select("order_id", F.lit(0).alias("_p"), F.concat(F.lit("order:"), "r").alias("reason"))
-        .unionByName(line_bad.select("order_id", F.lit(1).alias("_p"), F.concat(F.lit("line:"), "reason").alias("reason")))
-        .unionByName(pay_bad.select("order_id", F.lit(2).alias("_p"), F.concat(F.lit("payment:"), "reason").alias("reason")))
-        .unionByName(stock_bad.select("order_id", F.lit(3).alias("_p"), "reason"))
+    # orphans only because of it.
+    broken = [
+        part.rows.select("order_id", F.explode("_reasons").alias("r"))
+        .select("order_id", F.lit(place).alias("_p"), F.concat(F.lit(f"{name}:"), "r").alias("reason"))
+        for place, (name, part) in enumerate({"order": o, "line": li, "payment": pay}.items())
+    ]
+    reasons = cut_lineage(
+        broken[0].unionByName(broken[1]).unionByName(broken[2])
         .where(F.col("order_id").isNotNull())
         .groupBy("order_id").agg(F.min(F.struct("_p", "reason")).alias("_first"))
         .select("order_id", F.col("_first.reason").alias("reason"))
     )
-    totals = decided.groupBy("order_id").agg(F.sum(line_amount()).alias("_total"))
+    lines = li.accepted().join(reasons, "order_id", "left_anti").join(
+        prods.select("product_id", F.col("stock").alias("_cap")), "product_id", "left"
+    )
+    decided = cut_lineage(admit_in_order(lines, "product_id", "order_id", "quantity", "_cap"))
+    short = decided.where(~F.col(ADMITTED) & F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.min(F.when(F.col("quantity").isNull(), "line:bad_quantity").otherwise("line:out_of_stock")).alias("reason")
+    )
+    refused = reasons.unionByName(short)
+    stored_lines = decided.where(F.col(ADMITTED)).drop(ADMITTED, "_cap")
+    stored_orders = cut_lineage(refresh_totals(
+        valid_orders.join(refused, "order_id", "left_anti"), stored_lines, "order_id", line_amount(), "total_amount"
+    ))
     outcome = (
         orders.select("order_id").distinct()
-        .join(reasons, "order_id", "left")
-        .join(totals, "order_id", "left")
-        .select(
-            "order_id", F.col("reason").isNull().alias("accepted"), "reason",
-            F.when(F.col("reason").isNull(), F.col("_total").cast("decimal(12,2)")).alias("total_amount"),
-        )
+        .join(refused, "order_id", "left")
+        .join(stored_orders.select("order_id", "total_amount"), "order_id", "left")
+        .select("order_id", F.col("reason").isNull().alias("accepted"), "reason", "total_amount")
     )
-    outcome = cut_lineage(outcome)
-    kept = outcome.where(F.col("accepted")).select("order_id")
-    stored_lines = decided.join(kept, "order_id", "left_semi").drop(ADMITTED, "_cap")
     return {
         "outcomes": outcome,
-        "shop_orders": valid_orders.join(kept, "order_id", "left_semi").drop("total_amount")
-        .join(outcome.select("order_id", "total_amount"), "order_id"),
+        "shop_orders": stored_orders,
         "order_items": stored_lines,
-        "payments": pay.accepted().join(kept, "order_id", "left_semi"),
+        "payments": pay.accepted().join(stored_orders, "order_id", "left_semi"),
         "products": apply_deltas(prods, taken(stored_lines), "product_id", "stock", "_d"),
     }
 
@@ -390,7 +387,7 @@ first_reason AS (SELECT order_item_id, min(reason) AS outcome FROM item_rej GROU
 l AS (
   SELECT k.order_item_id, k.product_id, k.quantity,
          row_number() OVER (PARTITION BY k.product_id ORDER BY k.order_item_id) AS rn
-  FROM item_ok k JOIN prod_ok p ON p.product_id = k.product_id
+  FROM item_ok k LEFT JOIN prod_ok p ON p.product_id = k.product_id
 ),
 f(product_id, rn, remaining, order_item_id, ok) AS (
   SELECT product_id, 0, stock, NULL::BIGINT, NULL::BOOLEAN FROM prod_ok
@@ -404,5 +401,5 @@ SELECT * FROM first_reason
 UNION ALL
 SELECT l.order_item_id,
        CASE WHEN l.quantity IS NULL THEN 'bad_quantity' WHEN f.ok THEN 'admitted' ELSE 'out_of_stock' END
-FROM l JOIN f ON f.order_item_id = l.order_item_id
+FROM l LEFT JOIN f ON f.order_item_id = l.order_item_id
 """

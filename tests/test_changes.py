@@ -4,15 +4,11 @@ from __future__ import annotations
 
 import random
 
-import numpy as np
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from helpers import rows
 from recordforge.operators.changes import (
     ADMITTED,
-    _fold_segment,
     admit_in_order,
     apply_deltas,
     delete_keys,
@@ -34,19 +30,6 @@ def brute_force(quantities, stock):
     return out, left
 
 
-def test_stock_5_requests_3_4_2_admits_first_and_third():
-    admitted, left = _fold_segment(np.array([3, 4, 2]), 5)
-    assert admitted.tolist() == [True, False, True] and left == 0
-
-
-@settings(max_examples=300, deadline=None)
-@given(st.lists(st.integers(1, 12), max_size=60), st.integers(0, 40))
-def test_fold_segment_equals_row_by_row(quantities, stock):
-    admitted, left = _fold_segment(np.array(quantities, dtype=np.int64), stock)
-    want, want_left = brute_force(quantities, stock)
-    assert admitted.tolist() == want and left == want_left
-
-
 def test_admit_in_order_matches_brute_force_per_key(spark):
     rnd = random.Random(5)
     data = []
@@ -91,20 +74,28 @@ def test_cascade_restrict_and_set_null(spark):
     assert rows(cleared.select("cid", "pid", "_cleared")) == [(10, 1, False), (11, None, True), (12, None, False)]
 
 
-def test_hot_key_split_into_chunks_equals_sequential(spark):
+def test_hot_key_with_large_capacity_equals_sequential(spark):
     rnd = random.Random(9)
-    data, seq = [], 0
-    caps = {1: 60, 2: 7, 3: 500}
-    for key, cap in caps.items():
-        for _ in range(300 if key != 2 else 40):
-            seq += rnd.choice([1, 2, 3])
-            data.append((key, seq, rnd.choice([1, 1, 2, 3, 5, 8, None]), cap))
+    data = [(1, k, rnd.choice([1, 20, 300, 4000]), 100_000) for k in range(1500)] + [(2, 5000, 3, 5), (2, 5001, 4, 5), (2, 5002, 2, 5)]
     df = spark.createDataFrame(data, "k long, seq long, q int, cap int")
-    got = {r["seq"]: r[ADMITTED] for r in admit_in_order(df, "k", "seq", "q", "cap", split_rows=13).collect()}
-    for key, cap in caps.items():
-        part = sorted((s, q) for k, s, q, _ in data if k == key)
-        want, _ = brute_force([q for _, q in part], cap)
-        assert [got[s] for s, _ in part] == want
+    got = [r[ADMITTED] for r in admit_in_order(df, "k", "seq", "q", "cap").orderBy("seq").collect()]
+    assert got == brute_force([q for k, _, q, _ in data if k == 1], 100_000)[0] + [True, False, True]
+
+
+def test_requests_of_one_order_stand_or_fall_together(spark):
+    rnd = random.Random(4)
+    caps = {1: 40, 2: 25, 3: 9, 4: 1000, None: None}
+    data = [(rnd.choice([1, 1, 1, 2, 3, 4, 4] + [None] * (n % 9 == 0)), n, rnd.choice([1, 2, 3, 5])) for n in range(80) for _ in range(rnd.choice([1, 2, 3]))]
+    left, want = dict(caps), {}
+    for n in range(80):
+        lines = [(k, q) for k, o, q in data if o == n]
+        need = {k: sum(q for x, q in lines if x == k) for k, _ in lines}
+        want[n] = all(k is not None and q <= left[k] for k, q in need.items())
+        if want[n]:
+            left |= {k: left[k] - q for k, q in need.items()}
+    df = spark.createDataFrame([(k, o, q, caps[k]) for k, o, q in data], "k long, o long, q int, cap int")
+    got = admit_in_order(df, "k", "o", "q", "cap").collect()
+    assert len(got) == len(data) and {(r["o"], r[ADMITTED]) for r in got} == set(want.items())
 
 
 def test_defaults_fill_only_missing_columns_and_explicit_null_stays(spark):

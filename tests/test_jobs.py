@@ -38,6 +38,23 @@ def test_checkout_is_all_or_nothing_and_never_oversells(spark):
     assert rows(res["products"].select("product_id", "stock")) == [(10, 1), (11, 9)]
 
 
+def test_checkout_refuses_lines_without_product_and_gives_their_stock_to_later_orders(spark):
+    c = customers(spark, [(1, "Buyer A", "a@example.test", None, None, None)])
+    p = products(spark, [(10, "Lamp", d("5.00"), 3, None, None, None), (11, "Rug", d("9.00"), 1, None, None, None)])
+    o = orders(spark, [(k, 1, T0, "Pending", d("7.00")) for k in (1, 2, 3, 4)])
+    i = items(spark, [(100, 1, 10, 3, d("5.00")), (101, 1, 11, 2, d("9.00")),   # too few rugs, so the lamps stay
+                      (102, 2, 10, 3, d("5.00")),
+                      (103, 3, None, 1, d("5.00"))])
+    res = SC.record_checkouts(o, i, table(spark, S.PAYMENTS, []), c, p)
+    assert rows(res["outcomes"]) == [
+        (1, False, "line:out_of_stock", None),
+        (2, True, None, d("15.00")),
+        (3, False, "line:out_of_stock", None),
+        (4, True, None, d("7.00")),
+    ]
+    assert rows(res["products"].select("product_id", "stock")) == [(10, 0), (11, 1)]
+
+
 def test_visit_is_booked_completed_and_billed_or_rejected_whole(spark):
     deps = table(spark, S.DEPARTMENTS, [(1, "Ward")])
     docs = table(spark, S.DOCTORS, [(1, "Dr A", None, d("10.00"), 1, None)])
