@@ -9,23 +9,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from recordforge.llm import decontamination, jaccard_join, packing, quality, queries, toxicity
+from recordforge.llm.text_arrays import in_small_batches
 from recordforge.session import cut_lineage
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that a lexicon learned from the labels finds toxic."""
+    docs = in_small_batches(docs)
     return toxicity.remove_toxic(docs, toxicity.learn(docs, queries.table(spark, folder, "labels")))
 
 
 def without_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are probably of the lowest grade; doubtful ones stay."""
-    graded = quality.grade(docs, quality.fit(queries.rated_documents(spark, folder), 3))
+    graded = quality.grade(in_small_batches(docs), quality.fit(queries.rated_documents(spark, folder), 3))
     return graded.where("tail_probability >= 0.25").select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return jaccard_join.keep_one_of_each(docs)
+    return jaccard_join.keep_one_of_each(in_small_batches(docs))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,7 +37,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of all documents in pieces, each with its place in a sequence of 2048."""
-    return packing.pack(packing.token_pieces(docs, queries.tokenizer_file("byte_bpe_50k.tiktoken"), 2048), 2048)
+    return packing.pack(packing.token_pieces(in_small_batches(docs), queries.tokenizer_file("byte_bpe_50k.tiktoken"), 2048), 2048)
 
 
 STAGES = [

@@ -12,10 +12,12 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PIECE_BYTES = 1 << 20
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _M64 = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15 | 1
 _STATE: dict[str, np.ndarray] = {}
@@ -41,6 +43,18 @@ def _tables() -> dict[str, np.ndarray]:
     return _STATE
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, with its session set to hand rows to Python in batches of about 4 MB, or of one longer row.
+
+    By default Spark counts only the rows of a batch, so its memory grows with the length of texts. A limit
+    that the session has already is kept.
+    """
+    conf = docs.sparkSession.conf
+    if conf.get(BATCH_LIMIT, None) is None:
+        conf.set(BATCH_LIMIT, "4000k")  # just under the size that ``slices`` cuts at
+    return docs
+
+
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Offsets (one more than rows) and bytes of a text column; null is empty."""
     if isinstance(column, pa.ChunkedArray):
