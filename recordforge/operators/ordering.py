@@ -125,6 +125,33 @@ def running_sum_within(
     )
 
 
+def _attach(df: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the other columns of ``values``, which has one row per combination of ``keys``; NULL keys match."""
+    named = values.withColumnsRenamed({k: f"_o_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in keys]
+    return df.join(named, same, "left").drop(*[f"_o_{k}" for k in keys])
+
+
+def rank_by_key(df: DataFrame, partition_by: Sequence[str], key: str, order: Column, name: str) -> DataFrame:
+    """Add ``name`` = RANK (gaps after ties) by a sort ``key`` that many rows may share.
+
+    Rows are counted per key first, so the window runs over one row per (partition, key) and ties never
+    gather in one task. ``order`` is the sort order of ``key``.
+    """
+    counts = df.groupBy(*partition_by, key).agg(F.count(F.lit(1)).alias("_n"))
+    ranks = running_sum_within(counts, partition_by, [order], "_n", name)
+    return _attach(df, ranks.withColumn(name, F.col(name) - F.col("_n") + 1).drop("_n"), [*partition_by, key])
+
+
+def running_sum_by_key(
+    df: DataFrame, partition_by: Sequence[str], key: str, order: Column, value: str, name: str
+) -> DataFrame:
+    """Like :func:`running_sum_within`, for a sort ``key`` that many rows may share; summed per key first."""
+    sums = df.groupBy(*partition_by, key).agg(F.sum(value).alias("_key_sum"))
+    totals = running_sum_within(sums, partition_by, [order], "_key_sum", name).drop("_key_sum")
+    return _attach(df, totals, [*partition_by, key])
+
+
 def running_sums_before(
     bucketed: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column], values: Sequence[str]
 ) -> DataFrame:

@@ -103,11 +103,20 @@ def audit_inserts(inserted: DataFrame, table_name: str, log: DataFrame | None, n
     )
 
 
-def run_audit_doctor_inserts(spark: SparkSession, folder: str, now: datetime | None = None) -> DataFrame:
+def run_audit_doctor_inserts(
+    spark: SparkSession, folder: str, now: datetime | None = None, log: DataFrame | None = None
+) -> DataFrame:
+    """Write ``log`` with one more row per inserted doctor; return the new rows.
+
+    Ids follow the highest one in ``log``, whose rows are kept. Without a log a new one begins. As the
+    written log replaces that of an earlier run over this folder, ``log`` can't be read from there.
+    """
     out = work_dir(spark, "audit_doctor_inserts", folder)
     stamp = F.lit(now) if now else F.current_timestamp()
-    write_table(audit_inserts(raw(spark, folder, "doctors"), "doctors", None, stamp), f"{out}/audit_log")
-    return read_table(spark, f"{out}/audit_log")
+    write_table(audit_inserts(raw(spark, folder, "doctors"), "doctors", log, stamp), f"{out}/new_rows")
+    new = read_table(spark, f"{out}/new_rows")
+    write_table(new if log is None else log.unionByName(new), f"{out}/audit_log")
+    return new
 
 
 # ---------------------------------------------------------- treatment lines
@@ -140,8 +149,9 @@ def record_visits(tables: dict[str, DataFrame], visits: DataFrame, lines: DataFr
     ``visits`` are new appointments and ``lines`` their treatment lines. A
     visit is accepted only if it and all its lines pass their rules (patients
     and doctors from the accepted tables, treatments from the catalogue); it
-    is then stored as Completed, given a bill, and the bill priced from its
-    lines at current costs. Any failure rejects the visit with all its lines.
+    is then stored as Completed and given a bill if it has none, and its bills
+    are priced from its lines at current costs; without lines they keep their
+    total. Any failure rejects the visit with all its lines.
     Returns per-visit outcomes ``(appointment_id, accepted, reason,
     total_amount)`` and the new tables.
     """
@@ -173,19 +183,18 @@ def record_visits(tables: dict[str, DataFrame], visits: DataFrame, lines: DataFr
     kept = decided.where(F.col("accepted")).select("appointment_id")
     booked = valid_visits.join(kept, "appointment_id", "left_semi").withColumn("status", F.lit("Completed"))
     stored_lines = li.accepted().join(kept, "appointment_id", "left_semi")
-    existing = tables["billing"]
-    bills = create_bills(existing, booked)
+    bills = tables["billing"].unionByName(create_bills(tables["billing"], booked))
     priced = treatment_amount(stored_lines, treatments)
-    bills = refresh_totals(bills, priced, "appointment_id", F.col("_amount"), "total_amount")
-    bills = cut_lineage(bills)
-    outcomes = decided.join(bills.select("appointment_id", "total_amount"), "appointment_id", "left").select(
+    bills = cut_lineage(refresh_totals(bills, priced, "appointment_id", F.col("_amount"), "total_amount"))
+    totals = bills.groupBy("appointment_id").agg(F.max("total_amount").alias("total_amount"))
+    outcomes = decided.join(totals, "appointment_id", "left").select(
         "appointment_id", "accepted", "reason", F.when(F.col("accepted"), F.col("total_amount")).alias("total_amount")
     )
     return {
         "outcomes": outcomes,
         "appointments": booked,
         "patient_treatments": stored_lines,
-        "billing": existing.unionByName(bills),
+        "billing": bills.select(*tables["billing"].columns),
     }
 
 

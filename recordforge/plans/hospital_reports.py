@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordforge.functions import mean_half_up, month_label
-from recordforge.operators.ordering import rank_within, running_sum_within, top_k
+from recordforge.operators.ordering import rank_by_key, running_sum_within, top_k
 from recordforge.operators.relational import not_in
 from recordforge.sources import distinct_rows
 
@@ -79,10 +79,11 @@ def doctor_revenue(doctors: DataFrame, appointments: DataFrame, billing: DataFra
 
 def doctor_salary_rank(doctors: DataFrame) -> DataFrame:
     """Rank by salary within department, highest first; NULL salaries share the last rank."""
-    return rank_within(
+    return rank_by_key(
         doctors.select("doctor_id", "department_id", "full_name", "salary"),
         ["department_id"],
-        [F.col("salary").desc_nulls_last()],
+        "salary",
+        F.col("salary").desc_nulls_last(),
         "salary_rank",
     )
 

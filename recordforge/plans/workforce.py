@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordforge.functions import mean_half_up
-from recordforge.operators.ordering import rank_within, running_sum_within, top_k
+from recordforge.operators.ordering import rank_by_key, running_sum_by_key, top_k
 from recordforge.plans.jobs import write_outputs
 
 # Functions of this module run on executors; ship them by value so the
@@ -187,17 +187,17 @@ def employee_projects_of(employees: DataFrame, assignments: DataFrame, projects:
 
 def employee_salary_rank(employees: DataFrame) -> DataFrame:
     """Rank by salary within department, highest first; NULL department is one partition."""
-    return rank_within(
+    return rank_by_key(
         employees.select("employee_id", "department_id", "name", "salary"),
-        ["department_id"], [F.col("salary").desc_nulls_last()], "salary_rank",
+        ["department_id"], "salary", F.col("salary").desc_nulls_last(), "salary_rank",
     )
 
 
 def cumulative_salary(employees: DataFrame) -> DataFrame:
     """Running payroll per department from the top earner down; equal salaries share a total."""
-    out = running_sum_within(
+    out = running_sum_by_key(
         employees.select("employee_id", "department_id", "name", "salary"),
-        ["department_id"], [F.col("salary").desc_nulls_last()], "salary", "cumulative_salary",
+        ["department_id"], "salary", F.col("salary").desc_nulls_last(), "salary", "cumulative_salary",
     )
     return out.withColumn("cumulative_salary", F.col("cumulative_salary").cast("decimal(20,2)"))
 

@@ -10,6 +10,7 @@ from recordforge import schemas as S
 from recordforge.plans import hospital_changes as HC
 from recordforge.plans import shop_changes as SC
 from recordforge.plans.tables import raw
+from recordforge.session import work_dir
 
 # All people and products below are made up for the test.
 T0 = ts("2025-01-01 09:00:00")
@@ -76,6 +77,35 @@ def test_visit_is_booked_completed_and_billed_or_rejected_whole(spark):
     assert rows(new_bill) == [(8, "Pending")]
 
 
+def test_visits_with_bills_are_priced_anew(spark):
+    tables = {
+        "departments": table(spark, S.DEPARTMENTS, [(1, "Ward")]),
+        "doctors": table(spark, S.DOCTORS, [(1, "Dr A", None, d("10.00"), 1, None)]),
+        "patients": table(spark, S.PATIENTS, [(1, "Pat A", "Female", None, None, None, None)]),
+        "treatments": table(spark, S.TREATMENTS, [(1, "Scan", d("200.00"))]),
+        "billing": table(spark, S.BILLING, [(7, 1, d("1.00"), "Paid"), (8, 2, d("2.00"), "Paid"), (9, 3, d("3.00"), "Paid")]),
+    }
+    visits = table(spark, S.APPOINTMENTS, [(1, 1, 1, T0, "Scheduled"), (2, 1, 1, T0, "Scheduled"), (3, 1, 1, T0, "Scheduled")])
+    lines = table(spark, S.PATIENT_TREATMENTS, [(1, 1, 1, 2), (2, 3, 9, 1)])  # the last names an unknown treatment
+    res = HC.record_visits(tables, visits, lines)
+    assert rows(res["outcomes"]) == [
+        (1, True, None, d("400.00")), (2, True, None, d("2.00")), (3, False, "line:orphan:treatment_id", None),
+    ]
+    assert rows(res["billing"]) == [(7, 1, d("400.00"), "Paid"), (8, 2, d("2.00"), "Paid"), (9, 3, d("3.00"), "Paid")]
+
+
+def test_audit_log_keeps_earlier_rows(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/sf0.001"
+    first = HC.run_audit_doctor_inserts(spark, folder, T0)
+    first.write.parquet(str(tmp_path / "log"))
+    earlier = spark.read.parquet(str(tmp_path / "log"))
+    n = earlier.count()
+    second = HC.run_audit_doctor_inserts(spark, folder, T0, earlier)
+    assert [r[0] for r in second.select("log_id").orderBy("log_id").collect()] == list(range(n + 1, 2 * n + 1))
+    written = spark.read.parquet(f"{work_dir(spark, 'audit_doctor_inserts', folder)}/audit_log")
+    assert rows(written) == rows(earlier.unionByName(second))
+
+
 def test_doctor_delete_leaves_no_orphans(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     names = ("doctors", "appointments", "patient_treatments", "billing")

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from helpers import rows
-from recordforge.operators.ordering import dense_ids, rank_within, running_sum_within
+from recordforge.operators.ordering import dense_ids, rank_by_key, rank_within, running_sum_by_key, running_sum_within
 
 
 def _data(spark, n=400, seed=7):
@@ -70,3 +70,13 @@ def test_running_sum_has_the_type_of_sql_sum(spark):
     assert got.schema["s"].dataType.simpleString() == "decimal(22,2)"
     ints = spark.createDataFrame([(1, 3)], "id long, v int")
     assert running_sum_within(ints, [], [F.col("id")], "v", "s").schema["s"].dataType.simpleString() == "bigint"
+
+
+def test_ranks_and_sums_by_a_key_that_most_rows_share(spark):
+    data = [(i, i % 3 or None, 5 if i % 10 else (i % 7 or None)) for i in range(300)]
+    df = spark.createDataFrame(data, "id long, p long, v long")
+    order = F.col("v").desc_nulls_last()
+    w = Window.partitionBy("p").orderBy(order)
+    want = df.select("id", F.rank().over(w).cast("bigint"), F.sum("v").over(w))
+    got = running_sum_by_key(rank_by_key(df, ["p"], "v", order, "r"), ["p"], "v", order, "v", "s")
+    assert rows(got.select("id", "r", "s")) == rows(want)
