@@ -2,7 +2,8 @@
 
 Python string objects are never made: a word is a run of bytes in the column's
 own UTF-8 buffer, and its 64-bit hash comes from prefix sums over that buffer.
-Texts of any length are read in pieces of bounded size, cut between words.
+Texts of any length are read in pieces of bounded size. They are cut between words where
+possible; a word longer than a piece is hashed across pieces.
 """
 
 from __future__ import annotations
@@ -92,10 +93,11 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and each row's number of words.
 
     Words are runs of bytes other than space and \\t\\n\\v\\f\\r, with A-Z taken as
-    a-z. A word of over PIECE_BYTES counts as several.
+    a-z, and may have any length.
     """
     off, raw = text_buffers(column)
     t, hashes, starts = _tables(), [], []
+    begun, length = np.zeros(1, np.uint64), 0  # sum and bytes of a word that the last piece ended in
     for a, b in _pieces(off, raw):
         piece = raw[a:b]
         word = ~t["space"][piece]
@@ -111,8 +113,17 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         sums = np.zeros(b - a + 1, np.uint64)
         np.cumsum(t["code"][piece] * t["up"][: b - a], out=sums[1:])
         h = (sums[e] - sums[s]) * t["down"][s]
-        hashes.append(mix(h + (e - s).astype(np.uint64)))
-        starts.append(s + a)
+        n, s = e - s, s + a
+        if length:
+            h[:1] = begun + h[:1] * np.uint64(pow(_BASE, length, 1 << 64))
+            n[0] += length
+            s[0] -= length
+        length = 0
+        if off[np.searchsorted(off, b)] != b and not t["space"][raw[b - 1 : b + 1]].any():
+            begun, length = h[-1:], int(n[-1])
+            h, n, s = h[:-1], n[:-1], s[:-1]
+        hashes.append(mix(h + n.astype(np.uint64)))
+        starts.append(s)
     if not hashes:
         return np.zeros(0, np.uint64), np.zeros(len(off) - 1, np.int64)
     cuts = np.searchsorted(np.concatenate(starts), off)

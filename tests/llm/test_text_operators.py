@@ -40,6 +40,17 @@ def test_word_hashes_follow_words_across_pieces(monkeypatch):
     assert (text_arrays.word_hashes(column)[0] == whole).all()
 
 
+@pytest.mark.parametrize("piece", [1, 4, 7, 50])
+def test_words_longer_than_a_piece_stay_whole(monkeypatch, piece):
+    column = pa.array(["x" * 120, "ab " + "Qé" * 60, None, "y" * 49 + " " + "z" * 7, "", "x" * 120 + "\nend", "x" * 119])
+    whole, counts = text_arrays.word_hashes(column)
+    assert counts.tolist() == [1, 2, 0, 2, 0, 2, 1] and whole[0] == whole[5] != whole[7]
+    monkeypatch.setattr(text_arrays, "PIECE_BYTES", piece)
+    for part in (column, column[1:]):
+        hashes, found = text_arrays.word_hashes(part)
+        assert found.tolist() == counts[len(column) - len(part) :].tolist() and (hashes == whole[len(whole) - len(hashes) :]).all()
+
+
 def test_pieces_and_sequences(spark):
     from tokenizers import Tokenizer
 
