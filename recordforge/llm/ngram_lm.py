@@ -81,14 +81,16 @@ class EliasFano:
         i = np.arange(self.n)
         return ((ones - i).astype(np.uint64) << np.uint64(self.low_bits)) | self._low(i)
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """Each key's place in the sequence, or -1."""
+    def find(self, keys: np.ndarray, start: np.ndarray | None = None, end: np.ndarray | None = None) -> np.ndarray:
+        """Each key's place in the sequence, or -1; only places from its ``start`` to before its ``end`` are searched, if given."""
         if not self.n:
             return np.full(len(keys), -1)
         ends, bucket = self._bucket_ends(), (keys >> np.uint64(self.low_bits)).astype(np.int64)
         inside = bucket < self.buckets
         bucket = np.where(inside, bucket, 0)
         low, high = ends[bucket], np.where(inside, ends[bucket + 1], 0)
+        if start is not None:
+            low, high = np.maximum(low, start), np.minimum(high, end)
         stop, want = high.copy(), keys & np.uint64((1 << self.low_bits) - 1)
         while (live := np.flatnonzero(low < high)).size:  # the first value that is not smaller
             middle = (low[live] + high[live]) >> 1
@@ -112,10 +114,18 @@ class BigramTrie:
         self.pointers = EliasFano(np.searchsorted(parent, np.arange(len(words) + 1)).astype(np.uint64))
         self.gains = mapped(np.round(gain / max(self.step, 1e-12)).astype(np.uint8))
 
-    def gain(self, word: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """log10 of p(word | before) over what the word alone gives, for places of words and fingerprints; 0 if never seen together."""
-        at = self.before.find(word.astype(np.uint64) << np.uint64(32) | before)
-        return np.where(at >= 0, self.gains[np.maximum(at, 0)] * self.step, 0.0) if len(self.gains) else np.zeros(len(word))
+    def gain(self, words: np.ndarray, asked: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """log10 of p(word | before) over what the word alone gives; 0 if never seen together.
+
+        Each of ``words`` is looked up once, and then as many fingerprints of ``before`` as ``asked`` says among the words seen before it.
+        """
+        if not len(self.gains):
+            return np.zeros(len(before))
+        place, pointers = self.words.find(words), self.pointers.values().astype(np.int64)
+        start, end = np.where(place >= 0, pointers[place], 0), np.where(place >= 0, pointers[place + 1], 0)
+        keys = np.repeat(np.maximum(place, 0).astype(np.uint64) << np.uint64(32), asked) | before
+        at = self.before.find(keys, np.repeat(start, asked), np.repeat(end, asked))
+        return np.where(at >= 0, self.gains[np.maximum(at, 0)] * self.step, 0.0)
 
 
 def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -216,7 +226,7 @@ def score(docs: DataFrame, held_out: Column, mass: float = 30.0, shard_tokens: i
             count = np.where(hot[at, 0] == words, hot[at, 1].astype(np.int64), count)
         trie = BigramTrie(words, count, *np.unique(key[learned], return_counts=True), size, mass)
         asked, back = np.unique(key, return_inverse=True)
-        gain = trie.gain((asked >> np.uint64(32)).astype(np.int64), asked & np.uint64(0xFFFFFFFF))[back]
+        gain = trie.gain(words, np.bincount((asked >> np.uint64(32)).astype(np.int64), minlength=len(words)), asked & np.uint64(0xFFFFFFFF))[back]
         alone, known = np.log10(count + 1.0), count > 0
         held_back = np.where(words == END, 0.0, np.log10(mass / (count + mass)))  # nothing follows an end
         at = place.astype(np.int64)

@@ -140,6 +140,17 @@ def test_elias_fano_finds_what_it_holds():
     assert (coded.find(others) == -1).all() and (ngram_lm.EliasFano(values[:0]).find(values) == -1).all()
 
 
+def test_trie_finds_words_and_then_what_stood_before_them():
+    words, counts = np.array([5, 1 << 40, 1 << 63], np.uint64), np.array([4, 0, 9])
+    pairs = np.array([3, 8, 2 << 32 | 3, 2 << 32 | 7], np.uint64)
+    trie = ngram_lm.BigramTrie(words, counts, pairs, np.array([1, 3, 4, 5]), 20.0, 30.0)
+    asked = np.array([5, 6, 1 << 40, 1 << 63], np.uint64)
+    found = trie.gain(asked, np.array([3, 1, 1, 2]), np.array([3, 7, 8, 3, 3, 7, 8], np.uint64))
+    expected = [math.log10(1 + n / (30 * (c + 1) / 20)) for n, c in [(1, 4), (0, 4), (3, 4), (0, 0), (0, 0), (5, 9), (0, 9)]]
+    assert found == pytest.approx(expected, abs=trie.step)
+    assert ((found == 0) == (np.array(expected) == 0)).all()
+
+
 @pytest.mark.parametrize("shard_tokens", [3000, 4_000_000])
 def test_language_model_scores(spark, shard_tokens):
     held = F.coalesce(F.col("doc_id") % 4 == 1, F.lit(False))
