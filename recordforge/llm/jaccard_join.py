@@ -46,6 +46,15 @@ def linked(common: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return 100 * common >= 80 * (a + b - common)
 
 
+def signatures(h: np.ndarray, row: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """A hash of each row's shingles, equal for equal sets; ``n`` is their number per row."""
+    order = np.argsort(row, kind="stable")
+    sums = np.zeros(len(h) + 1, np.uint64)
+    np.cumsum(mix(h[order] ^ np.uint64(0x5851F42D4C957F2D)), out=sums[1:])
+    ends = np.cumsum(n)
+    return mix(sums[ends] - sums[ends - n] + n.astype(np.uint64)).view(np.int64)
+
+
 def set_sizes(texts: DataFrame, words: int, bucket_rows: int = 2_000_000) -> DataFrame:
     """doc_id, n_shingles, signature (equal for equal sets) and ``shared``: whether the document may have a partner."""
     total = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)))).first()[0] or 0
@@ -57,10 +66,7 @@ def set_sizes(texts: DataFrame, words: int, bucket_rows: int = 2_000_000) -> Dat
             for piece in slices(batch, 1):
                 h, row = shingles(piece.column(1), words)
                 n = np.bincount(row, minlength=len(piece))
-                order = np.argsort(row, kind="stable")
-                sums = np.concatenate([[0], np.cumsum(mix(h[order] ^ np.uint64(0x5851F42D4C957F2D)))]).astype(np.uint64)
-                ends = np.cumsum(n)
-                signature = mix(sums[ends] - sums[ends - n] + n.astype(np.uint64))
+                signature = signatures(h, row, n)
                 sampled = (h & np.uint64(7)) < 3
                 h, row = h[sampled], row[sampled]
                 asked = np.bincount(row, minlength=len(piece))
@@ -73,7 +79,7 @@ def set_sizes(texts: DataFrame, words: int, bucket_rows: int = 2_000_000) -> Dat
                 order = np.argsort(bucket, kind="stable")
                 h, row, cuts = h[order].astype(np.uint32), row[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
                 out = [(k, part, h[cuts[k] : cuts[k + 1]].tobytes(), row[cuts[k] : cuts[k + 1]].tobytes(), None) for k in range(buckets) if cuts[k] < cuts[k + 1]]
-                about = pa.record_batch([piece.column(0), pa.array(n), pa.array(signature.view(np.int64)), pa.array(asked - here)], names=["doc_id", "n_shingles", "signature", "open"])
+                about = pa.record_batch([piece.column(0), pa.array(n), pa.array(signature), pa.array(asked - here)], names=["doc_id", "n_shingles", "signature", "open"])
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, about.schema) as writer:
                     writer.write_batch(about)
@@ -112,19 +118,19 @@ def set_sizes(texts: DataFrame, words: int, bucket_rows: int = 2_000_000) -> Dat
 
 
 def shingle_sets(texts: DataFrame, words: int) -> DataFrame:
-    """set_id (the doc_id), n and the shingles, rising, of each text."""
+    """signature, n and the shingles, rising, of each text."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, 1):
                 h, row = shingles(piece.column(1), words)
-                h = h.view(np.int64)
+                n = np.bincount(row, minlength=len(piece))
+                signature, h, ends = signatures(h, row, n), h.view(np.int64), np.cumsum(n)
                 order = np.lexsort((h, row))
-                ends = np.cumsum(np.bincount(row, minlength=len(piece)))
                 sets = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(h[order]))
-                yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(np.diff(ends, prepend=0)), sets], ["set_id", "n", "shingles"])
+                yield pa.RecordBatch.from_arrays([pa.array(signature), pa.array(n), sets], ["signature", "n", "shingles"])
 
-    return texts.mapInArrow(collect, "set_id long, n long, shingles array<bigint>")
+    return texts.mapInArrow(collect, "signature long, n long, shingles array<bigint>")
 
 
 def subset_count(n: int) -> int:
@@ -298,14 +304,16 @@ def similar_groups(docs: DataFrame, words: int = 5) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     rows = cut_lineage(set_sizes(texts, words))
-    first = rows.where("n_shingles > 0").groupBy("signature").agg(F.min("doc_id").alias("set_id"), F.max("shared").alias("shared"))
-    first = cut_lineage(first)
-    asked = first.where("shared").select("set_id").distinct()
-    sets = cut_lineage(shingle_sets(texts.join(asked, texts["doc_id"] == asked["set_id"], "left_semi"), words).where("n > 0").dropDuplicates(["set_id", "n"]))
+    first = rows.where("n_shingles > 0").groupBy("signature").agg(F.min("doc_id").alias("least"), F.max("shared").alias("shared"))
+    first = cut_lineage(first.withColumn("set_id", F.monotonically_increasing_id()))  # small numbers take less room than signatures
+    asked = first.where("shared")
+    found = shingle_sets(texts.join(asked.select(F.col("least").alias("doc_id")).distinct(), "doc_id", "left_semi"), words).where("n > 0").dropDuplicates(["signature"])
+    sets = cut_lineage(found.join(asked, "signature").select("set_id", "n", "shingles"))
     small = boundary(sets)
     links = cut_lineage(small_links(sets.where(F.col("n") <= small)).unionAll(large_links(sets.where(F.col("n") >= -(-4 * (small + 1) // 5)))))
-    groups = connected_components(links).withColumnRenamed("node", "set_id")
-    named = first.join(groups, "set_id", "left").select("signature", F.coalesce("component", "set_id").alias("component"))
+    groups = first.join(connected_components(links).toDF("set_id", "group"), "set_id").select("signature", "group", "least")
+    joined = groups.join(groups.groupBy("group").agg(F.min("least").alias("component")), "group").select("signature", "component")
+    named = first.join(joined, "signature", "left").select("signature", F.coalesce("component", "least").alias("component"))
     alone = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component"))
     return rows.join(named, "signature", "left").select("doc_id", "n_shingles", alone.alias("component_id"))
 

@@ -27,13 +27,14 @@ def smallest_reachable(sets: list[tuple[int, set]]) -> list[int]:
 @pytest.mark.parametrize("block, placings", [(300, 1), (300, 3), (1_000_000, 3)])
 def test_similar_groups_equal_all_pairs(spark, monkeypatch, block, placings):
     monkeypatch.setattr(jaccard_join.large_links, "__defaults__", (block, placings))
-    rows = [(i, t) for i, t in texts() if i is not None and i != 6]
+    one, two = (" ".join(f"{start}{k}" for k in range(40)) for start in "pq")
+    rows = [(i, t) for i, t in texts() if i is not None] + [(70, one), (70, two), (71, one + " end"), (72, two + " end")]
     words = [spaced(t) for _, t in rows]
     sets = [(i, {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set()) for (i, _), w in zip(rows, words)]
     expected = ordered((i, len(s), g) for (i, s), g in zip(sets, smallest_reachable(sets)))
     assert ordered(jaccard_join.similar_groups(documents(spark, rows)).collect()) == expected
-    kept = jaccard_join.keep_one_of_each(documents(spark))
-    assert {r["doc_id"] for r in kept.collect()} == {None, 6} | {g for _, _, g in expected}
+    kept = jaccard_join.keep_one_of_each(documents(spark, [*rows, (None, "no id")]))
+    assert {r["doc_id"] for r in kept.collect()} == {None} | {g for _, _, g in expected}
 
 
 def test_small_sets_need_few_subsets():
