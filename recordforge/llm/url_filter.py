@@ -7,9 +7,16 @@ the decision of its group.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+import sys
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from html import unescape
+from html.entities import html5
+from urllib.parse import urljoin
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +24,14 @@ from recordforge.llm.components import connected_components
 from recordforge.llm.decontamination import LOWER, UPPER
 from recordforge.session import cut_lineage
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CANONICAL = r"""(?i)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>"""
 HREF = r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)"""
 REFRESH = r"""(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>"""
 REFRESH_URL = r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)"""
+BASE = r"""(?i)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
+ENTITY = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*(?:;|(?![A-Za-z0-9=])))")
 
 
 def host(url: Column) -> Column:
@@ -46,13 +57,35 @@ def rule_for(host_col: Column, path_col: Column, rules: Sequence[tuple[str, str]
     return out
 
 
+def decoded(value: str) -> str:
+    """An attribute's value with its HTML entities decoded; &copy=1 is a parameter, not a sign."""
+    return ENTITY.sub(lambda m: unescape(m[0]) if m[0][1] == "#" or m[0][1:] in html5 else m[0], value)
+
+
+def resolved(url: str, base: str, target: str) -> str:
+    """What a link in the page at ``url`` leads to; ``base`` is the page's own base for links, or empty."""
+    target = decoded(target)
+    if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", target):
+        return target
+    try:
+        return urljoin(urljoin(url, decoded(base)), target)
+    except ValueError:  # not a URL, such as one with a single bracket
+        return target
+
+
 def alias_edges(pages: DataFrame) -> DataFrame:
-    """(url, target) of canonical links and refresh redirects in ``html``; targets from the site's root are completed."""
+    """(url, target) of canonical links and refresh redirects in ``html``, with relative targets resolved."""
+
+    def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            targets = [resolved(*row) for row in zip(*(c.to_pylist() for c in batch.columns))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(targets, pa.string())], ["url", "target"])
+
     tags = ((CANONICAL, HREF), (REFRESH, REFRESH_URL))
-    found = pages.select("url", F.explode(F.array(*(F.regexp_extract(F.regexp_extract("html", tag, 0), part, 1) for tag, part in tags))).alias("t"))
-    site = F.regexp_extract("url", r"^.*?://[^/?#]*", 0)
-    target = F.when(F.col("t").startswith("//"), F.concat(F.regexp_extract("url", r"^.*?:", 0), "t")).when(F.col("t").startswith("/"), F.concat(site, "t")).otherwise(F.col("t"))
-    return found.where("url IS NOT NULL AND t != ''").select("url", target.alias("target"))
+    targets = F.array(*(F.regexp_extract(F.regexp_extract("html", tag, 0), part, 1) for tag, part in tags))
+    base = F.when(F.array_max(targets) != "", F.regexp_extract("html", BASE, 1)).otherwise("")
+    found = pages.where("url IS NOT NULL").select("url", base.alias("base"), F.explode(targets).alias("t")).where("t != ''")
+    return found.mapInArrow(resolve, "url string, target string")
 
 
 def page_name(url: Column) -> Column:

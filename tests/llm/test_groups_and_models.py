@@ -85,6 +85,18 @@ def test_rules_aliases_and_explicit_allows(spark):
     ])
 
 
+def test_relative_and_encoded_aliases(spark):
+    link = '<link rel="canonical" href="{}">'
+    pages = [
+        (1, "http://a.com/x/1", link.format("bad.html")), (2, "http://a.com/x/y/2?p#f", link.format("../bad.html")), (3, "http://a.com/x/bad.html", link.format("http://bad.org/")),
+        (4, "http://b.com/q?id=4", link.format("?id=5&amp;copy=1")), (5, "http://b.com/q?id=5&copy=1", '<meta http-equiv=refresh content="0; url=//bad.org/?a&#38;b">'),
+        (6, "http://c.com/d/", '<base href="/x/">' + link.format("bad.html")), (7, "http://c.com/x/bad.html", link.format("http://bad.org/")), (8, "http://c.com/d/bad.html", link.format("http://[x/")),
+    ]
+    found = url_filter.judge(spark.createDataFrame(pages, "page_id long, url string, html string"), (("block", "bad.org/"),)).collect()
+    assert {r["page_id"] for r in found if r["verdict"] == "block" and r["by_alias"]} == {1, 2, 3, 4, 5, 6, 7}
+    assert url_filter.decoded("?a=1&copy=2&notit;&amp") == "?a=1&copy=2&notit;&"
+
+
 def labelled(spark):
     """Invented texts; "blarg" and words that start with "grumf" stand for insults, and signs for junk."""
     pick = random.Random(2)
