@@ -12,11 +12,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordforge.llm import decontamination, jaccard_join, neighbours, ngram_lm, packing, quality, sharding, token_cache, toxicity, url_filter
-from recordforge.session import work_dir
+from recordforge.llm import decontamination, jaccard_join, licenses, merkle_manifest, neighbours, ngram_lm, packing, quality, sharding, token_alignment, token_cache, toxicity, url_filter
+from recordforge.session import cut_lineage, work_dir
 
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
+LICENSE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -105,3 +107,29 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by 80 % or more."""
     return jaccard_join.similar_groups(table(spark, folder, "documents"))
+
+
+def stated_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that all documents state, and whether they allow any use."""
+    return licenses.scan(table(spark, folder, "documents"), LICENSE_PHRASES)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of the byte-level and the piece tokenizer line up in all documents."""
+    found = token_alignment.align_and_rate(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    return found.withColumn("n_groups", F.col("n_links"))  # the last tokens of a group are linked, no others
+
+
+def proven_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof against the corpus's root digest, and what it says of copies that lost their line breaks.
+
+    Copies are made of the documents whose id has an even CRC-32.
+    """
+    docs, unfolded = table(spark, folder, "documents"), ["doc_id", "source", "lang", "n_chars"]
+    changed = F.when(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 2 == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    rows = docs.select("doc_id", "source", *(merkle_manifest.row_digest(*map(F.col, unfolded), t).alias(name) for t, name in ((F.col("text"), "leaf"), (changed, "copy"))))
+    proven = merkle_manifest.prove(cut_lineage(rows), "source", "doc_id", "leaf").withColumn("folded_root", merkle_manifest.fold(F.col("copy"), "path"))
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", merkle_manifest.digest(merkle_manifest.siblings("path")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
