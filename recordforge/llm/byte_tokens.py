@@ -15,7 +15,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # How the vocabulary splits texts into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_LOADED: dict[str, "ByteTokenizer"] = {}
 
 
 class ByteTokenizer:
@@ -43,10 +42,3 @@ class ByteTokenizer:
             whole = Tokenizer.from_file(self.file)
             whole.encode_special_tokens = not special
             return whole.encode(text, add_special_tokens=False).ids
-
-
-def byte_tokenizer(file: str) -> ByteTokenizer:
-    """The tokenizer of a file, made once for each task."""
-    if file not in _LOADED:
-        _LOADED[file] = ByteTokenizer(file)
-    return _LOADED[file]

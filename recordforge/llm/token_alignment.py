@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordforge.llm.byte_tokens import byte_tokenizer
+from recordforge.llm.byte_tokens import ByteTokenizer
 from recordforge.llm.text_arrays import slices
 from recordforge.session import cut_lineage
 
@@ -45,7 +45,7 @@ class Aligner:
     def __init__(self, bytes_file: str, pieces_file: str):
         import sentencepiece
 
-        self.a, self.b = byte_tokenizer(bytes_file), sentencepiece.SentencePieceProcessor(model_file=pieces_file)
+        self.a, self.b = ByteTokenizer(bytes_file), sentencepiece.SentencePieceProcessor(model_file=pieces_file)
         pieces = [self.b.id_to_piece(i) for i in range(len(self.b))]
         self.bytes_a = dict(zip(self.a.ids.values(), self.a.ids))
         self.bytes_b = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
@@ -55,7 +55,7 @@ class Aligner:
         self.written = np.array([f"{i}{sign}" for n, signs in ((size, ",|"), (len(pieces), ",;")) for sign in signs for i in range(n)], object)
 
     def align(self, text: str) -> tuple[int, int, np.ndarray, str]:
-        """Numbers of tokens of both kinds, links (id of a times 2 ** 32, plus id of b), and all groups as text."""
+        """Numbers of tokens of both kinds, links (id of a times 2 ** 32, plus id of b), and the digest of all groups."""
         ids_a, ids_b = self.a.encode(" " + text) if text else [], self.b.encode(text) if text else []
         whole = b" " + text.encode()
         if not text or b"".join(map(self.bytes_a.__getitem__, ids_a)) != whole or b"".join(map(self.bytes_b.__getitem__, ids_b)) != whole:
@@ -69,7 +69,8 @@ class Aligner:
         places[0][last_a] += len(self.length_a)
         places[1][last_b] += len(self.length_b)
         order = np.argsort(2 * group + (np.arange(len(group)) >= len(a)), kind="stable")
-        return len(a), len(b), a[last_a] << 32 | b[last_b], "".join(self.written[np.concatenate(places)[order]].tolist())[:-1]
+        groups = "".join(self.written[np.concatenate(places)[order]].tolist())[:-1]
+        return len(a), len(b), a[last_a] << 32 | b[last_b], hashlib.sha256(groups.encode()).hexdigest()
 
 
 def align(docs: DataFrame, bytes_file: str, pieces_file: str) -> DataFrame:
@@ -84,9 +85,8 @@ def align(docs: DataFrame, bytes_file: str, pieces_file: str) -> DataFrame:
         both = Aligner(bytes_file, pieces_file)
         for batch in batches:
             for part in slices(batch, 1):
-                n_a, n_b, links, groups = zip(*(both.align(t.as_py() or "") for t in part.column(1)))
+                n_a, n_b, links, digests = zip(*(both.align(t.as_py() or "") for t in part.column(1)))
                 ends = pa.array(np.cumsum([0, *map(len, links)]), pa.int32())
-                digests = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
                 columns = [part.column(0), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.ListArray.from_arrays(ends, np.concatenate(links)), pa.array(digests)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "links", "groups_sha256"])
 
@@ -109,7 +109,7 @@ def align_and_rate(docs: DataFrame, bytes_file: str, pieces_file: str) -> DataFr
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         link, count, best = known.value
-        for batch in batches:
+        for batch in (whole.slice(at, 256) for whole in batches for at in range(0, len(whole), 256)):  # lookups take several times the links' space
             links = batch.column(3)
             at = np.searchsorted(link, links.flatten().to_numpy())
             sums = [np.concatenate([[0], np.cumsum(v)]) for v in (best[at], count[at])]
