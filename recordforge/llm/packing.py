@@ -17,47 +17,30 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordforge.llm.byte_tokens import ByteTokenizer
 from recordforge.session import cut_lineage
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Split pattern of the byte-level vocabulary whose ranks are read below.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-END_OF_TEXT = {"<|endoftext|>": 50256}
-_ENCODERS: dict[str, object] = {}
-
-
-def byte_encoder(ranks_file: str):
-    """The byte-level encoder of a file of ranks, made once in each Python process."""
-    if ranks_file not in _ENCODERS:
-        import base64
-
-        import tiktoken
-
-        with open(ranks_file, "rb") as f:
-            ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, f)}
-        _ENCODERS[ranks_file] = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
-    return _ENCODERS[ranks_file]
-
-
-def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048, separator: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, separator: int = 0) -> DataFrame:
     """One row per piece: doc_id, piece, start, length, ids (little-endian uint32).
 
     A document is its text's ids, then ``separator``; null text is empty, so every
-    row has a piece. Only documents of over ``capacity`` ids are cut, from the
-    front, so their last piece is the short one. Repeated rows each get pieces;
-    columns other than doc_id and text are ignored.
+    row has a piece. Only documents of over ``capacity`` ids are cut. Their first piece takes
+    what is left over, so all others are full. Repeated rows each get pieces; columns other than
+    doc_id and text are ignored. ``vocabulary`` is a file of a byte-level tokenizer.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_encoder(ranks_file)
+        encoder = ByteTokenizer(vocabulary)
         out: list[tuple] = []
         held = 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids = np.asarray([*encoder.encode(text.as_py() or "", allowed_special="all"), separator], "<u4")
-                for k, at in enumerate(range(0, len(ids), capacity)):
-                    part = ids[at : at + capacity]
+                ids = np.asarray([*encoder.encode(text.as_py() or "", special=True), separator], "<u4")
+                cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
+                for k, (at, to) in enumerate(zip(cuts, cuts[1:])):
+                    part = ids[at:to]
                     out.append((doc_id.as_py(), k, at, len(part), part.tobytes()))
                     held += part.nbytes
                     if held > 1 << 23:
@@ -133,13 +116,13 @@ def pack(pieces: DataFrame, capacity: int = 2048, open_bins: int = 4096) -> Data
     return ordered.mapInArrow(fill, f"{fields}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048) -> DataFrame:
     """Where each piece of each document lies, with the CRC-32 of its ids.
 
     Only these small rows are dealt out again, into tasks that AQE sizes, so that few
     sequences are left part-filled at the end of a task.
     """
-    pieces = token_pieces(docs, ranks_file, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    pieces = token_pieces(docs, vocabulary, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     dealt = cut_lineage(pieces.withColumn("deal", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(65536)))).hint("rebalance", "deal")
     return pack(dealt.drop("deal"), capacity)
 

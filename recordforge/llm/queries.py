@@ -30,7 +30,7 @@ def tokenizer_file(name: str) -> str:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces and their places in training sequences of 2048 tokens."""
-    packed = packing.pack_documents(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), 2048)
+    packed = packing.pack_documents(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), 2048)
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 

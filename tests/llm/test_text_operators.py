@@ -51,21 +51,24 @@ def test_words_longer_than_a_piece_stay_whole(monkeypatch, piece):
         assert found.tolist() == counts[len(column) - len(part) :].tolist() and (hashes == whole[len(whole) - len(hashes) :]).all()
 
 
-def test_pieces_and_sequences(spark):
+@pytest.mark.parametrize("rows", [texts(), [(1, " " * 1_000_000), (2, None)]])
+def test_pieces_and_sequences(spark, rows):
     from tokenizers import Tokenizer
 
     known = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
     expected, ids = [], {}
-    for doc_id, text in texts():
+    for doc_id, text in rows:
         own = known.encode(text or "", add_special_tokens=False).ids + [0]
-        for k, at in enumerate(range(0, len(own), 64)):
-            part = np.array(own[at : at + 64], "<u4").tobytes()
+        short = -len(own) % 64  # the first piece takes what is left over
+        for k, at in enumerate(range(-short, len(own), 64)):
+            part, at = np.array(own[max(0, at) : at + 64], "<u4").tobytes(), max(0, at)
             expected.append((doc_id, k, at, len(part) // 4, zlib.crc32(part)))
-    packed = packing.pack_documents(documents(spark), tokenizer("byte_bpe_50k.tiktoken"), 64).toPandas()
+    packed = packing.pack_documents(documents(spark, rows), tokenizer("byte_bpe_50k.json"), 64).toPandas()
     assert ordered(packed[["doc_id", "piece", "start", "length", "ids_crc32"]].astype(object).where(packed.notna(), None).itertuples(index=False)) == ordered(expected)
     for _, own in packed.sort_values("offset").groupby("sequence_id"):
         assert own["offset"].tolist() == [0, *own["length"].cumsum().tolist()[:-1]] and own["length"].sum() <= 64
-    full = packing.sequences(packing.pack(packing.token_pieces(documents(spark), tokenizer("byte_bpe_50k.tiktoken"), 64), 64))
+    assert packed["sequence_id"].nunique() <= 1.1 * packed["length"].sum() / 64 + 4  # one part-filled sequence for each task
+    full = packing.sequences(packing.pack(packing.token_pieces(documents(spark, rows), tokenizer("byte_bpe_50k.json"), 64), 64))
     assert sum(len(r["ids"]) for r in full.collect()) == 4 * sum(e[3] for e in expected)
 
 
