@@ -37,7 +37,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of all documents in pieces, each with its place in a sequence of 2048."""
-    return packing.pack(packing.token_pieces(in_small_batches(docs), queries.tokenizer_file("byte_bpe_50k.tiktoken"), 2048), 2048)
+    return packing.pack(packing.token_pieces(in_small_batches(docs), queries.tokenizer_file("byte_bpe_50k.json"), 2048), 2048)
 
 
 STAGES = [
