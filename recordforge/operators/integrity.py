@@ -5,8 +5,9 @@ whole batch is checked at once and every row gets the list of rules it
 breaks, so accepted and rejected rows can be written side by side.
 
 Reasons are strings: ``null:<col>``, ``length:<col>``, ``check:<col>``,
-``enum:<col>``, ``json:<col>``, ``orphan:<col>``, ``unique:<cols>`` and
-``duplicate_key`` (two or more differing rows share one key). Exact repeated
+``enum:<col>``, ``json:<col>``, ``orphan:<col>``, ``unique:<cols>``,
+``type:<col>`` (a value didn't fit the declared type) and ``duplicate_key``
+(two or more differing rows share one key). Exact repeated
 rows are collapsed first and count once.
 
 Plan shape: one shuffle on the key collapses copies and spots repeated keys;
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from recordforge.functions import canonical_enum, fold_case_accents, is_json_document
 from recordforge.schemas import TableSpec, UniqueRule
 from recordforge.session import cut_lineage
+from recordforge.sources import MISFITS
 
 REASONS = "_reasons"
 
@@ -70,7 +72,7 @@ class Checked:
 
     def accepted(self, canonical: bool = True) -> DataFrame:
         """Rows with no reason, enum columns in their listed spelling."""
-        ok = self.rows.where(F.size(REASONS) == 0).drop(REASONS)
+        ok = self.rows.where(F.size(REASONS) == 0).drop(REASONS, MISFITS)
         if canonical:
             for c, values in self.spec.enums.items():
                 ok = ok.withColumn(c, canonical_enum(c, values))
@@ -169,14 +171,20 @@ def validate(
     ``parents`` maps each referencing column to the accepted rows of its
     parent and the parent's key. Order: copies collapse, row rules and
     repeated keys, references, then uniqueness last so an invalid row cannot
-    claim a value. With ``strict`` a single reject raises instead, which is
+    claim a value. Rows of ``typed_rows`` are also rejected for values that didn't
+    fit their type. With ``strict`` a single reject raises instead, which is
     how a database aborts the whole statement.
     """
     key = spec.key
     distinct = batch.repartition(F.col(key)).dropDuplicates()
     repeated = F.count(F.lit(1)).over(Window.partitionBy(key)) > 1
     reasons = row_rule_reasons(spec) + [F.when(repeated, F.lit("duplicate_key"))]
-    rows = distinct.withColumn(REASONS, _reason_list(reasons))
+    found = _reason_list(reasons)
+    if MISFITS in batch.columns:
+        # A value that didn't fit was read as NULL, which is no second fault.
+        misfits = F.coalesce(F.transform(MISFITS, lambda m: m["column"]), F.array().cast("array<string>"))
+        found = F.concat(F.array_except(found, F.transform(misfits, lambda c: F.concat(F.lit("null:"), c))), F.transform(misfits, lambda c: F.concat(F.lit("type:"), c)))
+    rows = distinct.withColumn(REASONS, found)
     refs = {c: parents[c] for c in spec.references if parents and c in parents}
     if refs:
         rows = check_references(rows, refs)

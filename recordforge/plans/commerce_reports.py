@@ -66,7 +66,7 @@ def customer_total_spend(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Per customer, the sum of order totals of every status; 0.00 when none."""
     spend = orders.groupBy("customer_id").agg(F.sum("total_amount").alias("_spend"))
     return customers.select("customer_id").join(spend, "customer_id", "left").select(
-        "customer_id", F.coalesce("_spend", F.lit(0)).cast("decimal(12,2)").alias("total_spend")
+        "customer_id", F.coalesce("_spend", F.lit(0)).cast("decimal(22,2)").alias("total_spend")
     )
 
 
@@ -135,7 +135,7 @@ SELECT * FROM s ORDER BY total_sold DESC NULLS LAST, product_name COLLATE c ASC
 CUSTOMER_TOTAL_SPEND_SQL = """
 SELECT c.customer_id,
        CAST(coalesce((SELECT sum(o.total_amount) FROM shop_orders o
-                      WHERE o.customer_id = c.customer_id), 0) AS DECIMAL(12,2)) AS total_spend
+                      WHERE o.customer_id = c.customer_id), 0) AS DECIMAL(22,2)) AS total_spend
 FROM customers c
 """
 

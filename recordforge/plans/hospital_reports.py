@@ -73,7 +73,7 @@ def doctor_revenue(doctors: DataFrame, appointments: DataFrame, billing: DataFra
         .agg(F.sum("total_amount").alias("_rev"))
     )
     return doctors.select("doctor_id").join(per_doctor, "doctor_id", "left").select(
-        "doctor_id", F.coalesce("_rev", F.lit(0)).cast("decimal(12,2)").alias("revenue")
+        "doctor_id", F.coalesce("_rev", F.lit(0)).cast("decimal(22,2)").alias("revenue")
     )
 
 
@@ -162,7 +162,7 @@ DOCTOR_REVENUE_SQL = """
 WITH v AS (SELECT appointment_id, doctor_id FROM (SELECT DISTINCT * FROM appointments)),
 r AS (SELECT v.doctor_id, sum(b.total_amount) AS rev
       FROM billing b JOIN v ON b.appointment_id = v.appointment_id GROUP BY v.doctor_id)
-SELECT d.doctor_id, CAST(coalesce(r.rev, 0) AS DECIMAL(12,2)) AS revenue
+SELECT d.doctor_id, CAST(coalesce(r.rev, 0) AS DECIMAL(22,2)) AS revenue
 FROM doctors d LEFT JOIN r ON r.doctor_id = d.doctor_id
 """
 

@@ -1,4 +1,4 @@
-"""Typed access to the raw shop and hospital tables of one folder."""
+"""Typed access to the raw tables of one folder."""
 
 from __future__ import annotations
 
@@ -20,6 +20,10 @@ RAW_SCHEMAS = {
     "treatments": S.TREATMENTS,
     "patient_treatments": S.PATIENT_TREATMENTS,
     "billing": S.BILLING,
+    "categories": S.CATEGORIES,
+    "employees": S.STAFF,
+    "employee_projects": S.ASSIGNMENTS,
+    "issued_books": S.ISSUED_BOOKS,
 }
 
 
@@ -35,4 +39,6 @@ COPIES_SHARE = {
     "payments": "payment_id",
     "appointments": "appointment_id",
     "patient_treatments": "pt_id",
+    "employee_projects": "emp_proj_id",
+    "issued_books": "issue_id",
 }

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordforge.operators.integrity import Checked, accept_self_references, validate
+from recordforge.plans.loading import load_tables, raw_tables
 from recordforge.plans.tables import raw
 from recordforge.schemas import HOSPITAL_SPECS, SHOP_SPECS
 from recordforge.session import work_dir
-from recordforge.sources import union_all, write_table
+from recordforge.sources import write_table
 from recordforge.sources.tables import read_table
 
 Tables = dict[str, DataFrame]
@@ -95,9 +96,6 @@ def check_billing(t: Tables, accepted: Accepted) -> Checked:
     )
 
 
-SHOP_ORDER = ("customers", "products", "shop_orders", "order_items", "payments")
-HOSPITAL_ORDER = ("treatments", "doctors", "patients", "appointments", "patient_treatments", "billing")
-
 _CHECKS = {
     "customers": lambda t, a: check_customers(t),
     "products": lambda t, a: check_products(t),
@@ -230,50 +228,10 @@ def run_validate_billing(spark: SparkSession, folder: str) -> DataFrame:
     return _run_validate(spark, folder, "billing")
 
 
-def load_tables(
-    spark: SparkSession, folder: str, order: tuple[str, ...], out: str, passthrough: tuple[str, ...] = ()
-) -> DataFrame:
-    """Validate tables parent-first, write accepted tables and one quarantine.
-
-    Each accepted table is written before its children are checked, and the
-    children read the written table back, so every level starts from a short
-    plan. Outputs are overwritten, so a rerun after a stop replaces them.
-    Returns one row of counts per table.
-    """
-    tables: Tables = {n: raw(spark, folder, n) for n in (*passthrough, *order)}
-    written: dict[str, DataFrame] = {}
-    counts = []
-    quarantines = []
-    for n in passthrough:
-        path = write_table(tables[n].dropDuplicates(), f"{out}/{n}")
-        written[n] = read_table(spark, path)
-        counts.append((n, tables[n].count(), written[n].count(), 0))
-
-    def accepted(n: str) -> DataFrame:
-        return written[n]
-
-    for n in order:
-        checked = _CHECKS[n](tables, accepted).checkpointed()
-        path = write_table(checked.accepted(), f"{out}/{n}")
-        written[n] = read_table(spark, path)
-        quarantines.append(checked.quarantine())
-        stats = checked.rows.agg(
-            F.sum(F.when(F.size("_reasons") == 0, 1).otherwise(0)).alias("ok"),
-            F.sum(F.when(F.size("_reasons") > 0, 1).otherwise(0)).alias("bad"),
-        ).first()
-        counts.append((n, tables[n].count(), int(stats["ok"] or 0), int(stats["bad"] or 0)))
-    write_table(union_all(quarantines), f"{out}/quarantine")
-    return spark.createDataFrame(
-        counts, "table_name string, input_rows bigint, accepted_rows bigint, rejected_rows bigint"
-    )
-
-
 def run_load_shop_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return load_tables(spark, folder, SHOP_ORDER, work_dir(spark, "load_shop_tables", folder))
+    return load_tables(raw_tables(spark, folder, SHOP_SPECS), SHOP_SPECS, work_dir(spark, "load_shop_tables", folder))
 
 
 def run_load_hospital_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return load_tables(
-        spark, folder, HOSPITAL_ORDER, work_dir(spark, "load_hospital_tables", folder),
-        passthrough=("departments",),
-    )
+    tables = raw_tables(spark, folder, HOSPITAL_SPECS)
+    return load_tables(tables, HOSPITAL_SPECS, work_dir(spark, "load_hospital_tables", folder), {"doctors": "supervisor_id"})

@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordforge.functions import mean_half_up
+from recordforge.operators.hierarchy import parent_links, sums_with_below
 from recordforge.operators.ordering import rank_by_key, running_sum_by_key, top_k
 from recordforge.plans.jobs import write_outputs
+from recordforge.plans.tables import raw
 
 # Functions of this module run on executors; ship them by value so the
 # executors need not have the package installed.
@@ -28,6 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NEGATIVE_SALARY = "Salary cannot be negative"
 SALARY_DECREASE = "Salary decrease not allowed"
+MISSING_SALARY = "null:salary"
 
 
 # ------------------------------------------------------------- pay rules
@@ -40,21 +43,17 @@ def check_salary(new_employees: DataFrame) -> DataFrame:
 
 
 def prevent_salary_drop(employees: DataFrame, updates: DataFrame) -> DataFrame:
-    """Apply salary updates ``(employee_id, new_salary)``; refuse any that lowers a salary.
+    """Apply salary updates ``(employee_id, new_salary)``; refuse any that lowers a salary or clears it.
 
-    Returns one row per employee with the stored salary after the batch. A
-    NULL new salary breaks no rule but cannot be stored in the NOT NULL salary
-    column, so the salary stays as it was.
+    Returns one row per employee with the stored salary after the batch. Employees without an update
+    keep their salary and count as accepted.
     """
-    joined = employees.join(updates.select("employee_id", "new_salary"), "employee_id", "left")
-    lower = F.coalesce(F.col("new_salary") < F.col("salary"), F.lit(False))
-    has_update = F.col("new_salary").isNotNull()
-    return joined.select(
-        "employee_id",
-        (~lower).alias("accepted"),
-        F.when(lower, F.lit(SALARY_DECREASE)).alias("reason"),
-        F.when(has_update & ~lower, F.col("new_salary")).otherwise(F.col("salary")).cast("decimal(10,2)").alias("salary"),
+    joined = employees.join(updates.select("employee_id", "new_salary", F.lit(True).alias("_sent")), "employee_id", "left")
+    reason = F.when(F.col("_sent") & F.col("new_salary").isNull(), F.lit(MISSING_SALARY)).when(
+        F.col("new_salary") < F.col("salary"), F.lit(SALARY_DECREASE)
     )
+    stored = F.when(reason.isNull(), F.coalesce("new_salary", "salary")).otherwise(F.col("salary"))
+    return joined.select("employee_id", reason.isNull().alias("accepted"), reason.alias("reason"), stored.cast("decimal(10,2)").alias("salary"))
 
 
 MAX_SALARY_CENTS = 10**10 - 1  # decimal(10,2)
@@ -202,6 +201,40 @@ def cumulative_salary(employees: DataFrame) -> DataFrame:
     return out.withColumn("cumulative_salary", F.col("cumulative_salary").cast("decimal(20,2)"))
 
 
+def manager_teams(employees: DataFrame) -> DataFrame:
+    """Size and payroll of everyone below each employee, at any depth.
+
+    Employees who name each other as manager, directly or through others, are in each other's teams; nobody is in their own.
+    """
+    pay = F.coalesce("salary", F.lit(0)).cast("decimal(22,2)")
+    staff = employees.select("employee_id", "manager_id", pay.alias("team_payroll"), F.lit(1).cast("bigint").alias("team_size"))
+    totals = sums_with_below(parent_links(staff, "employee_id", "manager_id"), staff.withColumnRenamed("employee_id", "node"), ["team_size", "team_payroll"])
+    direct = staff.where("manager_id != employee_id").groupBy(F.col("manager_id").alias("employee_id")).agg(F.count("*").alias("direct_reports"))
+    own = staff.select("employee_id", F.col("team_payroll").alias("own_pay"))
+    return own.join(totals.withColumnRenamed("node", "employee_id"), "employee_id").join(direct, "employee_id", "left").select(
+        "employee_id", F.coalesce("direct_reports", F.lit(0)).alias("direct_reports"), (F.col("team_size") - 1).alias("team_size"),
+        (F.col("team_payroll") - F.col("own_pay")).cast("decimal(22,2)").alias("team_payroll"),
+    )
+
+
+def run_manager_teams(spark: SparkSession, folder: str) -> DataFrame:
+    return manager_teams(raw(spark, folder, "employees"))
+
+
+MANAGER_TEAMS_SQL = """
+WITH RECURSIVE team(boss, employee_id) AS (
+  SELECT manager_id, employee_id FROM employees WHERE manager_id IN (SELECT employee_id FROM employees)
+  UNION
+  SELECT t.boss, e.employee_id FROM team t JOIN employees e ON e.manager_id = t.employee_id
+)
+SELECT m.employee_id, (SELECT count(*) FROM employees d WHERE d.manager_id = m.employee_id AND d.employee_id <> m.employee_id) AS direct_reports,
+       count(e.employee_id) AS team_size, CAST(coalesce(sum(e.salary), 0) AS DECIMAL(22,2)) AS team_payroll
+FROM employees m LEFT JOIN team t ON t.boss = m.employee_id AND t.employee_id <> m.employee_id
+LEFT JOIN employees e ON e.employee_id = t.employee_id
+GROUP BY m.employee_id
+"""
+
+
 def employees_without_projects(employees: DataFrame, assignments: DataFrame) -> DataFrame:
     """Employees with no assignment row, plus one row per assignment with a NULL project.
 

@@ -56,6 +56,8 @@ PAYMENTS = struct(
     "amount decimal(12,2)", "payment_method string",
 )
 
+CATEGORIES = struct("category_id bigint", "category_name string", "parent_category_id bigint")
+
 # ------------------------------------------------------------ hospital
 DEPARTMENTS = struct("department_id bigint", "department_name string")
 DOCTORS = struct(
@@ -95,6 +97,15 @@ EMPLOYEE_PROJECTS = struct(
     "employee_id bigint", "project_id bigint", "role string", "assigned_date date",
 )
 
+# Staff and their assignments as other systems send them.
+STAFF = struct(
+    "employee_id bigint", "name string", "email string", "phone string", "dob date", "hire_date date",
+    "salary decimal(10,2)", "department_id bigint", "manager_id bigint",
+)
+ASSIGNMENTS = struct(
+    "emp_proj_id bigint", "employee_id bigint", "project_id bigint", "role string", "assigned_date date",
+)
+
 # ------------------------------------------------------------- library
 MEMBERS = struct("member_id bigint", "name string")
 BOOKS = struct("book_id bigint", "title string", "total_copies int", "available_copies int")
@@ -190,6 +201,13 @@ SHOP_SPECS = {
     ),
 }
 
+CATALOGUE_SPECS = {
+    "categories": TableSpec(
+        "categories", "category_id", CATEGORIES, not_null=("category_name",), max_length={"category_name": 100},
+    ),
+    "products": TableSpec("products", "product_id", PRODUCTS, references={"category_id": "categories"}),
+}
+
 HOSPITAL_SPECS = {
     "departments": TableSpec("departments", "department_id", DEPARTMENTS),
     "treatments": TableSpec(
@@ -229,6 +247,59 @@ HOSPITAL_SPECS = {
     ),
 }
 
+WORKFORCE_SPECS = {
+    "departments": TableSpec(
+        "departments", "department_id", DEPARTMENTS,
+        not_null=("department_name",), max_length={"department_name": 100},
+        unique=(UniqueRule(("department_name",), fold_case_accents=True),),
+    ),
+    "employees": TableSpec(
+        "employees", "employee_id", STAFF,
+        not_null=("name", "email", "salary"), max_length={"name": 100, "email": 100, "phone": 15},
+        checks={"salary": "salary >= 0"}, references={"department_id": "departments"},
+        unique=(UniqueRule(("email",), fold_case_accents=True),),
+    ),
+    "projects": TableSpec(
+        "projects", "project_id", PROJECTS, not_null=("project_name",), max_length={"project_name": 150},
+    ),
+    "employee_projects": TableSpec(
+        "employee_projects", "emp_proj_id", ASSIGNMENTS,
+        max_length={"role": 100}, references={"employee_id": "employees", "project_id": "projects"},
+        unique=(UniqueRule(("employee_id", "project_id")),),
+    ),
+}
+
+LIBRARY_SPECS = {
+    "members": TableSpec(
+        "members", "member_id", struct("member_id bigint", "name string", "email string"),
+        not_null=("name", "email"), max_length={"name": 100, "email": 100},
+        unique=(UniqueRule(("email",), fold_case_accents=True),),
+    ),
+    "books": TableSpec("books", "book_id", BOOKS, not_null=("title",), max_length={"title": 150}),
+    "issued_books": TableSpec(
+        "issued_books", "issue_id", ISSUED_BOOKS,
+        checks={"due_date": "due_date >= issue_date"}, enums={"status": LOAN_STATUSES},
+        references={"member_id": "members", "book_id": "books"},
+    ),
+}
+
+EDUCATION_SPECS = {
+    "students": TableSpec(
+        "students", "student_id", struct("student_id bigint", "name string", "email string", "dob date"),
+        not_null=("name", "email", "dob"), max_length={"name": 100, "email": 100},
+        unique=(UniqueRule(("email",), fold_case_accents=True),),
+    ),
+    "courses": TableSpec(
+        "courses", "course_id", COURSES, not_null=("course_name", "credits"), max_length={"course_name": 100},
+    ),
+    "enrollments": TableSpec(
+        "enrollments", "enrollment_id", ENROLLMENTS,
+        not_null=("student_id", "course_id"), checks={"marks": "marks BETWEEN 0 AND 100"},
+        references={"student_id": "students", "course_id": "courses"},
+        unique=(UniqueRule(("student_id", "course_id")),),
+    ),
+}
+
 SHOP_TABLES = ("customers", "products", "shop_orders", "order_items", "payments")
 HOSPITAL_TABLES = (
     "departments", "doctors", "patients", "appointments", "treatments",

@@ -1,6 +1,7 @@
 """Reading and writing tables: typed scans, typed loads, writes and layouts."""
 
 from recordforge.sources.tables import (
+    MISFITS,
     clustered_write,
     distinct_rows,
     named_view,
@@ -9,11 +10,12 @@ from recordforge.sources.tables import (
     stream_table,
     table_path,
     typed_load,
+    typed_rows,
     union_all,
     write_table,
 )
 
 __all__ = [
-    "clustered_write", "distinct_rows", "named_view", "read_table", "read_tables",
-    "stream_table", "table_path", "typed_load", "union_all", "write_table",
+    "MISFITS", "clustered_write", "distinct_rows", "named_view", "read_table", "read_tables",
+    "stream_table", "table_path", "typed_load", "typed_rows", "union_all", "write_table",
 ]

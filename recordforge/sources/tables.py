@@ -51,34 +51,38 @@ def stream_table(
     return reader.parquet(path)
 
 
-def typed_load(df: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """Coerce ``df`` to ``schema`` by column name.
+MISFITS = "_misfits"
+
+
+def typed_rows(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Coerce ``df`` to ``schema`` by column name, keeping the text of values that don't fit.
 
-    Columns absent from ``df`` become NULL. Returns ``(typed, bad_casts)``;
-    ``bad_casts`` lists ``(column, value)`` pairs where a non-NULL input did
-    not fit the declared type.
+    Columns absent from ``df`` become NULL, and so do values that are not of their type or too large for it; ``_misfits`` then lists
+    their ``(column, value)`` pairs, and is NULL where all fit. Surplus decimals are rounded half away from zero. Columns that have the
+    declared type already are read as they are.
     """
-    present = set(df.columns)
-    typed_cols: list[Column] = []
-    failures: list[Column] = []
+    given = {f.name: f.dataType for f in df.schema.fields}
+    columns: list[Column] = []
+    misfits: list[Column] = []
     for f in schema.fields:
-        if f.name in present:
-            src = F.col(f.name)
-            cast = src.try_cast(f.dataType)
-            typed_cols.append(cast.alias(f.name))
-            failures.append(
-                F.when(src.isNotNull() & cast.isNull(),
-                       F.struct(F.lit(f.name).alias("column"), src.cast("string").alias("value")))
-            )
+        if given.get(f.name) == f.dataType:
+            columns.append(F.col(f.name))
+        elif f.name in given:
+            cast = F.col(f.name).try_cast(f.dataType)
+            columns.append(cast.alias(f.name))
+            pair = F.struct(F.lit(f.name).alias("column"), F.col(f.name).cast("string").alias("value"))
+            misfits.append(F.when(F.col(f.name).isNotNull() & cast.isNull(), pair))
         else:
-            typed_cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    typed = df.select(*typed_cols)
-    if failures:
-        bad = (df.select(F.explode(F.filter(F.array(*failures), lambda x: x.isNotNull())).alias("b"))
-               .select("b.column", "b.value"))
-    else:
-        bad = df.sparkSession.createDataFrame([], "column string, value string")
-    return typed, bad
+            columns.append(F.lit(None).cast(f.dataType).alias(f.name))
+    found = F.filter(F.array(*misfits), lambda x: x.isNotNull()) if misfits else F.array()
+    kept = F.when(F.size(found) > 0, found) if misfits else F.lit(None)
+    return df.select(*columns, kept.cast("array<struct<column: string, value: string>>").alias(MISFITS))
+
+
+def typed_load(df: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """``(typed, bad_casts)``: the rows under ``schema``, and the ``(column, value)`` pairs that didn't fit it."""
+    typed = typed_rows(df, schema)
+    return typed.drop(MISFITS), typed.select(F.explode(MISFITS).alias("b")).select("b.column", "b.value")
 
 
 def write_table(
