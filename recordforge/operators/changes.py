@@ -17,10 +17,16 @@ from recordforge.session import cut_lineage
 
 
 # ------------------------------------------------------------------ inserts
-def apply_defaults(batch: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
-    """Fill columns the batch does not carry; an explicit NULL stays NULL."""
-    missing = {c: v for c, v in defaults.items() if c not in batch.columns}
-    return batch.withColumns(missing) if missing else batch
+def apply_defaults(batch: DataFrame, defaults: Mapping[str, Column], given: str | None = None) -> DataFrame:
+    """Fill what the sender left out; an explicit NULL stays NULL.
+
+    Columns that the batch does not carry are left out in every row. Where rows leave out different columns, ``given`` names an array
+    column that lists the ones each row's sender gave.
+    """
+    filled = {c: v for c, v in defaults.items() if c not in batch.columns}
+    if given:
+        filled |= {c: F.when(F.array_contains(given, c), F.col(c)).otherwise(v) for c, v in defaults.items() if c in batch.columns}
+    return batch.withColumns(filled) if filled else batch
 
 
 def max_id(table: DataFrame, key: str) -> Column:

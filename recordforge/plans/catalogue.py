@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordforge.operators.changes import delete_keys, matching_keys, set_null_where_deleted
 from recordforge.operators.hierarchy import parent_links, sums_with_below
 from recordforge.operators.integrity import accept_self_references, validate
+from recordforge.plans.deletes import delete_with_references
 from recordforge.plans.tables import raw
 from recordforge.schemas import CATALOGUE_SPECS
 from recordforge.session import work_dir
@@ -48,18 +48,10 @@ def run_validate_catalogue(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_delete_categories(spark: SparkSession, folder: str, category_ids: DataFrame) -> DataFrame:
     """Delete categories and clear what subcategories and products say of them; report both counts for each table."""
+    tables = {name: raw(spark, folder, name) for name in ("categories", "products")}
+    clear = {"categories": {"parent_category_id": "categories"}, "products": {"category_id": "categories"}}
     out = work_dir(spark, "delete_categories", folder)
-    ids = category_ids.select("category_id").distinct()
-    categories, products = raw(spark, folder, "categories").dropDuplicates(), raw(spark, folder, "products").dropDuplicates()
-    kept = delete_keys(categories, "category_id", ids, "category_id")
-    counts = []
-    for name, rows, reference, removed in (
-        ("categories", kept, "parent_category_id", matching_keys(categories, "category_id", ids, "category_id").count()),
-        ("products", products, "category_id", 0),
-    ):
-        write_table(set_null_where_deleted(rows, reference, ids, "category_id").select(*rows.columns), f"{out}/{name}")
-        counts.append((name, removed, matching_keys(rows.select(reference), reference, ids, "category_id").count()))
-    return spark.createDataFrame(counts, "table_name string, rows_removed bigint, rows_changed bigint")
+    return delete_with_references(tables, {"categories": category_ids}, out, clear=clear).select("table_name", "rows_removed", "rows_changed")
 
 
 CATEGORY_SALES_SQL = """

@@ -2,6 +2,7 @@
 
 from recordforge.sources.tables import (
     MISFITS,
+    append_batch,
     clustered_write,
     distinct_rows,
     named_view,
@@ -12,10 +13,11 @@ from recordforge.sources.tables import (
     typed_load,
     typed_rows,
     union_all,
+    with_batches,
     write_table,
 )
 
 __all__ = [
-    "MISFITS", "clustered_write", "distinct_rows", "named_view", "read_table", "read_tables",
-    "stream_table", "table_path", "typed_load", "typed_rows", "union_all", "write_table",
+    "MISFITS", "append_batch", "clustered_write", "distinct_rows", "named_view", "read_table", "read_tables",
+    "stream_table", "table_path", "typed_load", "typed_rows", "union_all", "with_batches", "write_table",
 ]

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,6 +103,23 @@ def write_table(
     return path
 
 
+def append_batch(rows: DataFrame, path: str, batch: str) -> str:
+    """Add ``rows`` to the table at ``path`` as one batch; writing a batch again replaces it and nothing else."""
+    return write_table(rows, f"{path}/batch={batch}")
+
+
+def with_batches(table: DataFrame, path: str, without: str | None = None) -> DataFrame:
+    """``table`` and the batches that were appended to it at ``path``, except the batch named ``without``."""
+    schema = T.StructType([*table.schema.fields, T.StructField("batch", T.StringType())])
+    try:
+        added = table.sparkSession.read.schema(schema).option("basePath", path).parquet(f"{path}/batch=*")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return table
+    return table.unionByName((added.where(F.col("batch") != without) if without else added).drop("batch"))
+
+
 def clustered_write(
     df: DataFrame,
     path: str,
