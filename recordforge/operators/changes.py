@@ -7,14 +7,25 @@ pass instead of one statement per row.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
+import sys
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from itertools import groupby
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from recordforge.operators.ordering import bucket_by_order, dense_ids, running_sums_before
 from recordforge.session import cut_lineage
 
+# Functions of this module run on executors; ship them by value so the
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 # ------------------------------------------------------------------ inserts
 def apply_defaults(batch: DataFrame, defaults: Mapping[str, Column], given: str | None = None) -> DataFrame:
@@ -139,6 +150,7 @@ def accept_together(parts: Mapping[str, DataFrame], group: str) -> DataFrame:
 
 # ------------------------------------------------------- ordered admission
 ADMITTED = "_admitted"
+IN_TURN = 100_000  # rows that one task decides in under a second
 
 
 def admit_in_order(requests: DataFrame, key: str, order: str, qty: str, capacity: str) -> DataFrame:
@@ -150,7 +162,8 @@ def admit_in_order(requests: DataFrame, key: str, order: str, qty: str, capacity
 
     The result is the sequential one, but all keys are decided at once, in rounds. Each round admits what fits
     even if everything undecided before it is admitted, and refuses what would not fit even if none of that is.
-    The first undecided request is always decided. Running sums are split within a key, so a hot key needs no task of its own.
+    Decided requests leave: the ones after them carry the sum of what was admitted before. Running sums are split within a key, so a
+    hot key needs no task of its own. Once ``IN_TURN`` rows or fewer are left, one task decides them in order.
     """
     q, c = F.col(qty), F.col(capacity)
     asked = requests.where(F.col(order).isNotNull()).groupBy(order, key).agg(
@@ -160,23 +173,43 @@ def admit_in_order(requests: DataFrame, key: str, order: str, qty: str, capacity
     asked = cut_lineage(asked.join(possible.where("_possible"), order, "left_semi").drop("_valid"))
     # Only keys whose demand exceeds their capacity can refuse anything.
     contended = asked.groupBy(key).agg((F.sum("_q") > F.max("_cap")).alias("_short")).where("_short")
-    live = bucket_by_order(asked.join(contended, key, "left_semi").withColumn("_in", F.lit(False)), [key], [F.col(order)])
-    tried = live.select(order).distinct()
-    while not live.where("NOT _in").isEmpty():
-        live = cut_lineage(_admission_round(live, key, order))
-    refused = tried.join(live.select(order), order, "left_anti")
-    admitted = asked.select(order).distinct().join(refused, order, "left_anti").withColumn(ADMITTED, F.lit(True))
+    begun = {"_before": F.lit(0).cast("bigint"), "_in": F.lit(False), "_out": F.lit(False)}
+    live = bucket_by_order(asked.join(contended, key, "left_semi").withColumns(begun), [key], [F.col(order)])
+    refused = [live.where("_out").select(order)]
+    while live.count() > IN_TURN:
+        decided = cut_lineage(_admission_round(live, key, order))
+        refused.append(decided.where("_out").select(order))
+        live = decided.where("NOT _out")
+    rest = live.select(F.col(order).alias("order"), F.col(key).alias("key"), "_q", "_cap", "_before", "_in")
+    last = rest.coalesce(1).mapInPandas(_refuse_in_turn, T.StructType([T.StructField(order, rest.schema["order"].dataType)]))
+    refused.append(cut_lineage(last))
+    admitted = asked.select(order).distinct().join(reduce(DataFrame.unionAll, refused), order, "left_anti").withColumn(ADMITTED, F.lit(True))
     return requests.join(admitted, order, "left").select(*requests.columns, F.coalesce(ADMITTED, F.lit(False)).alias(ADMITTED))
 
 
 def _admission_round(live: DataFrame, key: str, order: str) -> DataFrame:
-    """Decide what can be decided: refused rows go, admitted ones get ``_in``."""
-    taken = F.when(F.col("_in"), F.col("_q")).otherwise(0)
-    before = running_sums_before(live.withColumns({"_taken": taken, "_open": F.col("_q") - taken}), [key], [F.col(order)], ["_taken", "_open"])
-    left = F.col("_cap") - F.col("_taken") - F.col("_q")
+    """The undecided rows of ``live``, with ``_in`` or ``_out`` on those that can be decided now.
+
+    Rows that the last round admitted only add to what later ones find taken.
+    """
+    q = F.col("_q")
+    sums = running_sums_before(live.withColumns({"_new": F.when(F.col("_in"), q).otherwise(0), "_open": F.when(F.col("_in"), 0).otherwise(q)}), [key], [F.col(order)], ["_new", "_open"])
+    undecided = sums.where("NOT _in").withColumn("_before", F.col("_before") + F.col("_new"))
+    left = F.col("_cap") - F.col("_before") - q
     unit = Window.partitionBy(order)  # at most one row per key
-    return (
-        before.withColumn("_now", F.bool_and(F.col("_in") | (left >= F.col("_open"))).over(unit))
-        .withColumn("_out", F.bool_or(~F.col("_in") & (left < 0)).over(unit))
-        .where("NOT _out").withColumn("_in", F.col("_now")).select(*live.columns)
-    )
+    return undecided.withColumns({"_in": F.bool_and(left >= F.col("_open")).over(unit), "_out": F.bool_or(left < 0).over(unit)}).select(*live.columns)
+
+
+def _refuse_in_turn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The orders that don't fit when at most ``IN_TURN`` rows are taken one order after the other."""
+    rows = [row for batch in batches for row in zip(*(batch[c].tolist() for c in batch.columns))]
+    admitted: dict[object, int] = defaultdict(int)
+    refused = []
+    for order, unit in groupby(sorted(rows), key=lambda row: row[0]):
+        lines = list(unit)
+        if all(known or q <= cap - before - admitted[key] for _, key, q, cap, before, known in lines):
+            for _, key, q, *_ in lines:
+                admitted[key] += q
+        else:
+            refused.append(order)
+    yield pd.DataFrame({0: refused})

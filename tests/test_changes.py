@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import rows
+from recordforge.operators import changes
 from recordforge.operators.changes import (
     ADMITTED,
     admit_in_order,
@@ -30,7 +32,9 @@ def brute_force(quantities, stock):
     return out, left
 
 
-def test_admit_in_order_matches_brute_force_per_key(spark):
+@pytest.mark.parametrize("in_turn", [0, 100_000])  # all in rounds, or all in one task
+def test_admit_in_order_matches_brute_force_per_key(spark, monkeypatch, in_turn):
+    monkeypatch.setattr(changes, "IN_TURN", in_turn)
     rnd = random.Random(5)
     data = []
     caps = {1: 5, 2: 30, 3: 0, 4: 1000, 5: -3}
@@ -74,7 +78,9 @@ def test_cascade_restrict_and_set_null(spark):
     assert rows(cleared.select("cid", "pid", "_cleared")) == [(10, 1, False), (11, None, True), (12, None, False)]
 
 
-def test_hot_key_with_large_capacity_equals_sequential(spark):
+@pytest.mark.parametrize("in_turn", [0, 100_000])  # all in rounds, or all in one task
+def test_hot_key_with_large_capacity_equals_sequential(spark, monkeypatch, in_turn):
+    monkeypatch.setattr(changes, "IN_TURN", in_turn)
     rnd = random.Random(9)
     data = [(1, k, rnd.choice([1, 20, 300, 4000]), 100_000) for k in range(1500)] + [(2, 5000, 3, 5), (2, 5001, 4, 5), (2, 5002, 2, 5)]
     df = spark.createDataFrame(data, "k long, seq long, q int, cap int")
@@ -82,7 +88,9 @@ def test_hot_key_with_large_capacity_equals_sequential(spark):
     assert got == brute_force([q for k, _, q, _ in data if k == 1], 100_000)[0] + [True, False, True]
 
 
-def test_requests_of_one_order_stand_or_fall_together(spark):
+@pytest.mark.parametrize("in_turn", [0, 100_000])  # all in rounds, or all in one task
+def test_requests_of_one_order_stand_or_fall_together(spark, monkeypatch, in_turn):
+    monkeypatch.setattr(changes, "IN_TURN", in_turn)
     rnd = random.Random(4)
     caps = {1: 40, 2: 25, 3: 9, 4: 1000, None: None}
     data = [(rnd.choice([1, 1, 1, 2, 3, 4, 4] + [None] * (n % 9 == 0)), n, rnd.choice([1, 2, 3, 5])) for n in range(80) for _ in range(rnd.choice([1, 2, 3]))]
