@@ -16,6 +16,7 @@ from recordforge.plans import hospital_reports as HR
 from recordforge.plans import reconciliation as RC
 from recordforge.plans import shop as SH
 from recordforge.plans import shop_changes as SC
+from recordforge.plans import shop_statement as SS
 from recordforge.plans import streams as ST
 from recordforge.plans import validation as V
 from recordforge.plans import validation_sql as VS
@@ -53,6 +54,7 @@ CASES = [
     (V.run_validate_billing, VS.VALIDATE_BILLING_SQL),
     (V.run_load_shop_tables, VS.LOAD_SHOP_TABLES_SQL),
     (V.run_load_hospital_tables, VS.LOAD_HOSPITAL_TABLES_SQL),
+    (SS.run_shop_month_report, SS.SHOP_MONTH_REPORT_SQL),
     (SC.run_update_order_totals, SC.UPDATE_ORDER_TOTALS_SQL),
     (SC.run_apply_order_lines, SC.APPLY_ORDER_LINES_SQL),
     (HC.run_apply_treatment_lines, HC.APPLY_TREATMENT_LINES_SQL),
