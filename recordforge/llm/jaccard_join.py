@@ -59,6 +59,7 @@ def set_sizes(texts: DataFrame, words: int, bucket_rows: int = 2_000_000) -> Dat
     """doc_id, n_shingles, signature (equal for equal sets) and ``shared``: whether the document may have a partner."""
     total = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)))).first()[0] or 0
     buckets = int(total // 16 // bucket_rows) + 1
+    abouts = 1009 + buckets  # groups of rows about texts; they grow with the input too
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId() << 32
@@ -77,13 +78,14 @@ def set_sizes(texts: DataFrame, words: int, bucket_rows: int = 2_000_000) -> Dat
                 h, row = mix(h[lead]), np.where(together, SEVERAL, row)[lead].astype(np.uint16)
                 bucket = ((h >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
-                h, row, cuts = h[order].astype(np.uint32), row[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
-                out = [(k, part, h[cuts[k] : cuts[k + 1]].tobytes(), row[cuts[k] : cuts[k + 1]].tobytes(), None) for k in range(buckets) if cuts[k] < cuts[k + 1]]
+                h, row = h[order].astype(np.uint32), row[order]
+                held, cuts = np.unique(bucket[order], return_index=True)
+                out = [(k, part, h[a:b].tobytes(), row[a:b].tobytes(), None) for k, a, b in zip(held.tolist(), cuts, [*cuts[1:], len(h)])]
                 about = pa.record_batch([piece.column(0), pa.array(n), pa.array(signature), pa.array(asked - here)], names=["doc_id", "n_shingles", "signature", "open"])
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, about.schema) as writer:
                     writer.write_batch(about)
-                out.append((-1 - part % 1009, part, None, None, sink.getvalue().to_pybytes()))
+                out.append((-1 - part % abouts, part, None, None, sink.getvalue().to_pybytes()))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()])], ["bucket", "part", "prints", "rows", "about"])
                 part += 1
 
@@ -219,24 +221,30 @@ def large_links(sets: DataFrame, block_shingles: int = 1_000_000, placings: int
 
 
 def _links_between(placed: DataFrame, links: DataFrame) -> DataFrame:
-    """(a, b) links between sets of different blocks that ``links`` doesn't join yet."""
+    """(a, b) links between sets of different blocks that ``links`` doesn't join yet.
+
+    Only shingles that several components hold can join two of them. A set with too few of those is done. Each other set
+    orders its shingles from those of one component over rare to common ones: similar sets share one within the first fifth, plus one, of each.
+    """
     groups = connected_components(links)
     sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
     ranks = groups.join(sizes, "component").select(F.col("node").alias("set_id"), F.struct("members", "component").alias("rank"))
     alone = F.struct(F.lit(1).cast("long").alias("members"), F.col("set_id").alias("component"))
-    ranked = placed.join(ranks, "set_id", "left").withColumn("rank", F.coalesce("rank", alone))
+    spare = (F.col("n") - F.ceil(F.col("n") * 4 / 5)).alias("spare")
+    ranked = cut_lineage(placed.join(ranks, "set_id", "left").select("set_id", "block", "n", spare, F.coalesce("rank", alone).alias("rank"), "shingles"))
+    several = lambda held: held.groupBy("h").agg(F.count("*").alias("holders"), F.min("rank").alias("low"), F.max("rank").alias("high")).where("low != high").select("h", "holders")
     # Both sides of a pair must be sampled alike: partners of sets up to SMALL_SAMPLE are up to a quarter larger.
     some = F.filter("shingles", lambda h: h.bitwiseAND(F.lit(7)) < 3)
-    held = ranked.select("block", "rank", F.explode(F.when(F.col("n") <= SMALL_SAMPLE * 5 // 4, F.col("shingles")).otherwise(some)).alias("h"))
-    asking = ranked.select("set_id", F.col("block").alias("own"), F.col("rank").alias("own_rank"), F.when(F.col("n") <= SMALL_SAMPLE, F.col("shingles")).otherwise(some).alias("asked"), (F.col("n") - F.ceil(F.col("n") * 4 / 5)).alias("missing"))
-    asks = asking.select("set_id", "own", "own_rank", (F.size("asked") - F.col("missing")).alias("least"), F.explode("asked").alias("h"))
-    enough = lambda found, *keys: found.groupBy(*keys).agg(F.count("*").alias("c"), F.first("least").alias("least")).where("c >= least").select(*keys)
-    top = held.groupBy("h").agg(F.max("rank").alias("rank"))
-    leaving = cut_lineage(enough(asks.join(top, "h").where("rank > own_rank"), "set_id"))
-    by_block = held.groupBy("h", "block").agg(F.max("rank").alias("rank"))
-    routes = enough(asks.join(leaving, "set_id", "left_semi").join(by_block, "h").where("rank > own_rank AND block != own"), "set_id", "block")
-    anywhere = asking.where("size(asked) <= missing").join(placed.select("block").distinct(), F.col("block") != F.col("own")).select("set_id", "block")  # too few in the sample to tell
-    visits = cut_lineage(routes.unionAll(anywhere).distinct())
+    held = ranked.select("rank", F.explode(F.when(F.col("n") <= SMALL_SAMPLE * 5 // 4, F.col("shingles")).otherwise(some)).alias("h"))
+    asking = ranked.select("set_id", F.when(F.col("n") <= SMALL_SAMPLE, F.col("shingles")).otherwise(some).alias("asked"), "spare").withColumn("least", F.size("asked") - F.col("spare"))
+    enough = asking.select("set_id", "least", F.explode("asked").alias("h")).join(several(held), "h").groupBy("set_id").agg(F.count("*").alias("c"), F.first("least").alias("least")).where("c >= least")
+    waiting = cut_lineage(ranked.join(enough.select("set_id").unionAll(asking.where("least <= 0").select("set_id")).distinct(), "set_id", "left_semi"))
+    held = waiting.select("set_id", "rank", F.explode("shingles").alias("h"))
+    common = held.join(several(held), "h").groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("holders", "h"))).alias("common"))
+    first = F.col("spare") + 1 - F.col("n") + F.size("common")
+    leads = cut_lineage(waiting.drop("shingles").join(common, "set_id").where(first > 0).select("set_id", "block", "rank", F.explode(F.slice("common", F.lit(1), first.cast("int"))).alias("lead")).select("set_id", F.col("block").alias("own"), F.col("rank").alias("own_rank"), "lead.h"))
+    hosts = leads.groupBy("h", F.col("own").alias("block")).agg(F.max("own_rank").alias("rank"))
+    visits = cut_lineage(leads.join(hosts, "h").where("rank > own_rank AND block != own").select("set_id", "block").distinct())
     guests = visits.join(placed.drop("block"), "set_id").select("block", F.lit(1).alias("guest"), "set_id", "shingles")
     hosts = placed.join(visits.select("block").distinct(), "block", "left_semi").select("block", F.lit(0).alias("guest"), "set_id", "shingles")
     return hosts.unionAll(guests).repartition("block").sortWithinPartitions("block", "guest", "set_id").mapInArrow(_links_of_guests, "a long, b long")
@@ -324,5 +332,6 @@ def keep_one_of_each(docs: DataFrame, words: int = 5) -> DataFrame:
     Rows equal in doc_id and text count as one. Texts without words are alone, so they stay, as do rows without a doc_id.
     """
     kept = similar_groups(docs, words).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    chosen = docs.join(kept, docs["doc_id"] == kept["_kept"], "left").where("_kept IS NOT NULL OR doc_id IS NULL")
-    return chosen.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))  # no name of a column can clash
+    chosen = rows.join(kept, rows["id"] == kept["_kept"], "left").where("_kept IS NOT NULL OR id IS NULL")
+    return chosen.dropDuplicates(["id", "text"]).select("row.*")

@@ -37,6 +37,28 @@ def test_similar_groups_equal_all_pairs(spark, monkeypatch, block, placings):
     assert {r["doc_id"] for r in kept.collect()} == {None} | {g for _, _, g in expected}
 
 
+def test_sets_of_other_blocks_with_a_common_passage(spark, monkeypatch):
+    """Near copies in small blocks, many of which share half their words with all others."""
+    monkeypatch.setattr(jaccard_join.large_links, "__defaults__", (400, 1))
+    monkeypatch.setattr(jaccard_join, "SMALL_SAMPLE", 50)
+    pick = random.Random(5)
+    passage = [f"common{k}" for k in range(60)]
+    rows = []
+    for k in range(30):
+        own = [f"w{k}x{j}" for j in range(pick.choice([8, 20, 70]))]
+        for copy in range(4):
+            words = passage + own
+            for _ in range(pick.choice([0, 1, 2, 3])):
+                words[pick.randrange(len(words))] = f"edit{len(rows)}"
+            rows.append((len(rows), " ".join(words)))
+    sets = [(i, {tuple(t.split()[k : k + 5]) for k in range(len(t.split()) - 4)}) for i, t in rows]
+    found = {r["doc_id"]: r["component_id"] for r in jaccard_join.similar_groups(documents(spark, rows)).collect()}
+    assert [found[i] for i, _ in rows] == smallest_reachable(sets)
+    assert len(set(found.values())) > 3
+    clashing = documents(spark, rows[:8]).selectExpr("*", "1 AS _text", "2 AS _kept", "3 AS id", "4 AS row")
+    assert jaccard_join.keep_one_of_each(clashing).columns == clashing.columns
+
+
 def test_small_sets_need_few_subsets():
     for a in range(1, 14):
         for b in range(-(-4 * a // 5), 5 * a // 4 + 1):
