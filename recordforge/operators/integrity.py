@@ -146,18 +146,22 @@ def check_references(
 def check_unique(rows: DataFrame, key: str, rule: UniqueRule) -> DataFrame:
     """Among rows with no reason yet, later keys holding an earlier key's value are rejected.
 
-    A value containing NULL never conflicts. Rows that already have a reason
-    take no part: each gets its own window group, so they cannot pile up.
+    A value containing NULL never conflicts, and rows that already have a reason
+    take no part. The lowest key of each repeated value comes from a partial
+    aggregate, so the rows of a common value never meet in one task.
     """
     eligible = F.size(REASONS) == 0
     for c in rule.columns:
         eligible = eligible & F.col(c).isNotNull()
-    parts = [fold_case_accents(c) if rule.fold_case_accents else F.col(c) for c in rule.columns]
-    group = F.when(eligible, F.lit(None).cast("bigint")).otherwise(F.col(key))
-    w = Window.partitionBy(group, *parts).orderBy(F.col(key))
-    rn = F.row_number().over(w)
-    flagged = rows.withColumn("_rn", rn)
-    return _add_reason(flagged, F.when(eligible & (F.col("_rn") > 1), F.lit(rule.reason))).drop("_rn")
+    parts = [(fold_case_accents(c) if rule.fold_case_accents else F.col(c)).alias(f"_value_{c}") for c in rule.columns]
+    values = [f"_value_{c}" for c in rule.columns]
+    repeated = (
+        rows.where(eligible).select(key, *parts).groupBy(*values)
+        .agg(F.min(key).alias("_lowest"), F.max(key).alias("_highest")).where("_lowest != _highest").drop("_highest")
+    )
+    flagged = rows.select("*", *parts).join(repeated, values, "left")
+    later = eligible & (F.col(key) > F.col("_lowest"))
+    return _add_reason(flagged, F.when(later, F.lit(rule.reason))).select(*rows.columns)
 
 
 def validate(

@@ -14,6 +14,7 @@ from recordforge.functions import grade_band, mean_half_up
 from recordforge.operators.changes import max_id
 from recordforge.operators.ordering import rank_within, top_k
 from recordforge.plans.jobs import write_outputs
+from recordforge.sources import append_batch, with_batches
 
 
 def assign_grade(enrollments: DataFrame) -> DataFrame:
@@ -66,6 +67,7 @@ def enroll_students(
     return {
         "outcomes": r.select("seq", "accepted", "reason", "grade"),
         "enrollments": enrollments.unionByName(new.select(*enrollments.columns)),
+        "new_enrollments": new.select(*enrollments.columns),
     }
 
 
@@ -149,11 +151,16 @@ def run_assign_grade(spark: SparkSession, enrollments: DataFrame, out: str) -> D
 
 def run_enroll_students(
     spark: SparkSession, students: DataFrame, courses: DataFrame, enrollments: DataFrame,
-    requests: DataFrame, out: str,
+    requests: DataFrame, out: str, batch: str = "first",
 ) -> DataFrame:
-    """Append accepted, graded enrollments; report every request."""
-    res = enroll_students(students, courses, enrollments, requests)
-    report = write_outputs(spark, out, {"outcomes": res["outcomes"], "enrollments": res["enrollments"]}, "outcomes")
+    """Append accepted, graded enrollments as one batch; report every request.
+
+    Pairs of earlier batches count as enrolled and ids follow theirs; a rerun replaces the batch.
+    """
+    known = with_batches(enrollments, f"{out}/enrollments", without=batch)
+    res = enroll_students(students, courses, known, requests)
+    append_batch(res["new_enrollments"], f"{out}/enrollments", batch)
+    report = write_outputs(spark, out, {"outcomes": res["outcomes"]}, "outcomes")
     write_outputs(spark, out, {"rejected": report.where(~F.col("accepted")).join(requests, "seq")}, "rejected")
     return report
 

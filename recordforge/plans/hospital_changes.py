@@ -28,7 +28,7 @@ from recordforge.plans import validation_sql as VS
 from recordforge.plans.validation import check_doctors, check_patients, check_treatments, checked_with_parents
 from recordforge.schemas import HOSPITAL_SPECS
 from recordforge.session import cut_lineage, work_dir
-from recordforge.sources import clustered_write, distinct_rows, read_table, write_table
+from recordforge.sources import append_batch, clustered_write, distinct_rows, read_table, with_batches, write_table
 
 
 def _completed(status: str = "status") -> Column:
@@ -53,14 +53,12 @@ def create_bills(billing: DataFrame, updated_appointments: DataFrame) -> DataFra
     )
 
 
-def run_create_bills(spark: SparkSession, folder: str) -> DataFrame:
-    out = work_dir(spark, "create_bills", folder)
-    billing = raw(spark, folder, "billing")
-    new = create_bills(billing, raw(spark, folder, "appointments").dropDuplicates())
-    write_table(new, f"{out}/new_bills")
-    new = read_table(spark, f"{out}/new_bills")
-    write_table(billing.unionByName(new), f"{out}/billing")
-    return new
+def run_create_bills(spark: SparkSession, folder: str, batch: str = "first") -> DataFrame:
+    """Append one batch of new bills, leaving earlier ones as they are, and return it; a rerun replaces the batch."""
+    bills = work_dir(spark, "create_bills", folder) + "/billing"
+    known = with_batches(raw(spark, folder, "billing"), bills, without=batch)
+    new = create_bills(known, raw(spark, folder, "appointments").dropDuplicates())
+    return read_table(spark, append_batch(new, bills, batch))
 
 
 def treatment_amount(lines: DataFrame, treatments: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ from recordforge.plans import validation_sql as VS
 from recordforge.plans.validation import checked_with_parents
 from recordforge.schemas import SHOP_SPECS
 from recordforge.session import cut_lineage, work_dir
-from recordforge.sources import clustered_write, distinct_rows, read_table, write_table
+from recordforge.sources import append_batch, clustered_write, distinct_rows, read_table, with_batches, write_table, z_order
 
 
 def line_amount() -> Column:
@@ -198,19 +198,35 @@ def place_orders(
         "outcomes": decided.select("seq", "accepted", "reason", "total_amount"),
         "shop_orders": orders.unionByName(new_orders),
         "order_items": items.unionByName(new_items),
+        "new_orders": new_orders,
+        "new_items": new_items,
         "products": new_products,
         "rejected": decided.where(~F.col("accepted")).select("seq", "customer_id", "product_id", "quantity", "reason"),
     }
 
 
-def run_place_orders(spark: SparkSession, folder: str, requests: DataFrame, now: datetime | None = None) -> DataFrame:
+def run_place_orders(
+    spark: SparkSession, folder: str, requests: DataFrame, now: datetime | None = None, batch: str = "first"
+) -> DataFrame:
+    """Append one batch of new orders and lines, write the stock left, and report every request.
+
+    Only new rows are written to orders and lines; ``with_batches`` reads them with the tables they extend. Ids and stock go on
+    from earlier batches, and running a batch again replaces it.
+    """
     out = work_dir(spark, "place_orders", folder)
     stamp = F.lit(now) if now else F.current_timestamp()
+    orders, items, products = (raw(spark, folder, name) for name in ("shop_orders", "order_items", "products"))
+    none = items.limit(0)
+    earlier = with_batches(none, f"{out}/order_items", without=batch)
+    if earlier is not none:
+        products = apply_deltas(products, taken(earlier), "product_id", "stock", "_d")
     res = place_orders(
-        requests, raw(spark, folder, "customers"), raw(spark, folder, "products"),
-        raw(spark, folder, "shop_orders"), raw(spark, folder, "order_items"), stamp,
+        requests, raw(spark, folder, "customers"), products,
+        with_batches(orders, f"{out}/shop_orders", without=batch), items.unionByName(earlier), stamp,
     )
-    for name in ("shop_orders", "order_items", "products", "rejected", "outcomes"):
+    append_batch(res["new_orders"], f"{out}/shop_orders", batch)
+    append_batch(res["new_items"], f"{out}/order_items", batch)
+    for name in ("products", "rejected", "outcomes"):
         write_table(res[name], f"{out}/{name}")
     return read_table(spark, f"{out}/outcomes")
 
@@ -337,20 +353,24 @@ def run_delete_products_restrict(spark: SparkSession, folder: str, product_ids:
 
 # ------------------------------------------------------------------ layout
 def run_cluster_shop_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Write distinct orders range-clustered by (status, order_date), buyer bloom-filtered.
+    """Write distinct orders so that filters on status, date or buyer each skip files."""
+    out = work_dir(spark, "cluster_shop_orders", folder)
+    return read_table(spark, cluster_orders(raw(spark, folder, "shop_orders"), f"{out}/shop_orders"))
 
-    Files cover narrow (status, date) ranges, so Parquet min/max statistics
-    skip files for status and date filters; a Parquet bloom filter on
-    ``customer_id`` skips row groups for buyer lookups.
+
+def cluster_orders(orders: DataFrame, path: str, rows_per_file: int = 2_000_000) -> str:
+    """Write the distinct rows of ``orders`` to ``path``, in a number of files that follows theirs.
+
+    A file holds one status or few, and a narrow range of dates and of buyers (a z-order of both), so Parquet min/max statistics
+    skip files for a filter on any of the three. Rows are in order of date within files, and a bloom filter on ``customer_id`` skips row groups.
     """
-    out = work_dir(spark, "cluster_shop_orders", folder)
-    orders = raw(spark, folder, "shop_orders").dropDuplicates()
-    clustered_write(
-        orders, f"{out}/shop_orders",
+    near = z_order(orders, ["order_date", "customer_id"])
+    return clustered_write(
+        orders.dropDuplicates(), path, files=orders.count() // rows_per_file + 1,
+        range_by=[F.col("status").asc_nulls_first(), near, F.col("order_id")],
         sort_by=[F.col("status").asc_nulls_first(), F.col("order_date").asc_nulls_first()],
         bloom_filter_on=["customer_id"],
     )
-    return read_table(spark, f"{out}/shop_orders")
 
 
 # DuckDB SQL stating what the change jobs report, over views named like the tables.

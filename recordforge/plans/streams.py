@@ -82,9 +82,10 @@ def stream_bill_totals(spark: SparkSession, lines_path: str, treatments: DataFra
     A stream-static join prices each line; lines of unknown treatments add
     nothing, and a visit whose lines add nothing has a NULL total.
     """
-    lines = stream_table(spark, lines_path, S.PATIENT_TREATMENTS).dropDuplicates(["pt_id"])
+    lines = stream_table(spark, lines_path, S.PATIENT_TREATMENTS)
     priced = lines.join(treatments.select("treatment_id", "cost"), "treatment_id", "left")
-    q = keep_totals(priced, "appointment_id", F.col("cost") * F.col("quantity"), out, f"{out}/_checkpoint")
+    q = keep_totals(priced, "appointment_id", F.col("cost") * F.col("quantity"), out, f"{out}/_checkpoint",
+                    copies_share="pt_id")
     run_until_caught_up(q)
     return current_totals(spark, out, "appointment_id", ["total"]).select(
         "appointment_id", F.col("total").cast("decimal(22,2)").alias("total_amount")

@@ -117,7 +117,9 @@ def increase_salaries(employees: DataFrame, raises: DataFrame) -> DataFrame:
     """Apply raises ``(seq, employee_id, percent)`` in seq order, compounding per step.
 
     Each step rounds to cents half away from zero and is refused when it
-    would lower the salary or outgrow its decimal(10,2). Raises for unknown employees do nothing. The fold
+    would lower the salary or outgrow its decimal(10,2). Raises for unknown employees do nothing.
+    As salaries never fall, a raise of nothing is always applied, and one that the first salary refuses is
+    always refused (a cut of under half a cent isn't); those are only counted. For the others, the fold
     streams each partition sorted by (employee, seq) through Arrow batches,
     so memory stays bounded however many raises one employee gets.
     """
@@ -129,17 +131,24 @@ def increase_salaries(employees: DataFrame, raises: DataFrame) -> DataFrame:
         T.StructField("employee_id", T.LongType()), T.StructField("_cents", T.LongType()),
         T.StructField("raises_applied", T.LongType()), T.StructField("raises_rejected", T.LongType()),
     ])
+    steps = steps.select("employee_id", "seq", "_cents", F.round(F.col("percent") * 100).cast("bigint").alias("percent"))
+    change = F.col("_cents").cast("decimal(12,0)") * F.col("percent").cast("decimal(19,0)")  # in hundredths of a percent of a cent
+    outgrown = (change > 0) & (F.col("_cents") * 10_000 + change >= MAX_SALARY_CENTS * 10_000 + 5_000)
+    refused = (F.col("_cents") >= 0) & ((change < -5_000) | outgrown)
+    steps = steps.withColumn("_sure", F.when(F.col("percent") == 0, True).when(refused, False))
+    counted = steps.where("_sure IS NOT NULL").groupBy("employee_id").agg(
+        F.count_if("_sure").alias("_applied"), F.count_if(~F.col("_sure")).alias("_rejected")
+    )
     folded = (
-        steps.select("employee_id", "seq", "_cents", F.round(F.col("percent") * 100).cast("bigint").alias("percent"))
+        steps.where("_sure IS NULL").drop("_sure")
         .repartition(F.col("employee_id"))
         .sortWithinPartitions("employee_id", "seq")
         .mapInPandas(_raise_fold, schema)
     )
-    return employees.select("employee_id", "salary").join(folded, "employee_id", "left").select(
+    return employees.select("employee_id", "salary").join(folded, "employee_id", "left").join(counted, "employee_id", "left").select(
         "employee_id",
         F.coalesce((F.col("_cents").cast("decimal(20,0)") / 100), F.col("salary")).cast("decimal(10,2)").alias("salary"),
-        F.coalesce("raises_applied", F.lit(0)).alias("raises_applied"),
-        F.coalesce("raises_rejected", F.lit(0)).alias("raises_rejected"),
+        *((F.coalesce(f"raises_{c}", F.lit(0)) + F.coalesce(f"_{c}", F.lit(0))).alias(f"raises_{c}") for c in ("applied", "rejected")),
     )
 
 

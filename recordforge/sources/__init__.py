@@ -15,9 +15,10 @@ from recordforge.sources.tables import (
     union_all,
     with_batches,
     write_table,
+    z_order,
 )
 
 __all__ = [
     "MISFITS", "append_batch", "clustered_write", "distinct_rows", "named_view", "read_table", "read_tables",
-    "stream_table", "table_path", "typed_load", "typed_rows", "union_all", "with_batches", "write_table",
+    "stream_table", "table_path", "typed_load", "typed_rows", "union_all", "with_batches", "write_table", "z_order",
 ]

@@ -127,6 +127,7 @@ def clustered_write(
     sort_by: Sequence[str | Column] = (),
     files: int | None = None,
     bloom_filter_on: Sequence[str] = (),
+    range_by: Sequence[str | Column] = (),
 ) -> str:
     """Lay a table out so that lookups skip data.
 
@@ -134,14 +135,39 @@ def clustered_write(
     each file, so every file covers a narrow key range and its Parquet
     min/max statistics let equality and range filters skip it. Low-cardinality
     ``partition_by`` columns also become folders, which prunes whole folders.
+    ``range_by`` deals rows to files by other keys than the order within files, such as a
+    ``z_order``. Without ``files``, adaptive execution sizes them.
     """
-    n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     keys = [F.col(c) if isinstance(c, str) else c for c in (*partition_by, *sort_by)]
-    laid = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys) if keys else df
+    ranges = [*partition_by, *(range_by or sort_by)]
+    laid = df.repartitionByRange(*([files] if files else []), *ranges).sortWithinPartitions(*keys) if keys else df
     options = {f"parquet.bloom.filter.enabled#{c}": "true" for c in bloom_filter_on}
     return write_table(laid, path, "overwrite", partition_by, options)
 
 
+def z_order(source: DataFrame, columns: Sequence[str], bits: int = 6, sample_rows: int = 20_000) -> Column:
+    """A number that is near for rows near in every one of ``columns``, so files of a narrow range of it are narrow in each.
+
+    Each column is cut into 2^bits ranges of about equal numbers of rows, and the bits of the range numbers are interleaved. The cuts
+    come from a sample of about ``sample_rows`` rows of ``source``; they only affect where rows are stored. NULL comes first.
+    """
+    share = min(1.0, sample_rows / max(1, source.count()))
+    sample = source.select(*columns).sample(share, seed=1) if share < 1 else source.select(*columns)
+    cuts = lambda c: F.transform(
+        F.sequence(F.lit(1), F.lit((1 << bits) - 1)),
+        lambda i: F.get(F.array_sort(F.array_agg(c)), F.floor(F.size(F.array_agg(c)) * i / (1 << bits)).cast("int")).cast("string"),
+    )
+    found = sample.agg(*[cuts(c).alias(c) for c in columns]).first()
+    place = F.lit(0).cast("bigint")
+    for k, c in enumerate(columns):
+        bounds = F.array(*[F.lit(v) for v in found[c]]).cast(T.ArrayType(source.schema[c].dataType))
+        value = F.col(c)
+        number = F.size(F.filter(bounds, lambda b: b <= value))
+        for bit in range(bits):
+            place = place + F.shiftleft(F.shiftright(number, bit).bitwiseAND(F.lit(1)).cast("bigint"), bit * len(columns) + k)
+    return place
+
+
 def named_view(df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` as a temporary view so SQL and other jobs can read it."""
     df.createOrReplaceTempView(name)

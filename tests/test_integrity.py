@@ -44,6 +44,12 @@ def test_invalid_row_cannot_claim_a_unique_value(spark):
     assert rows(checked.rejected()) == [(1, "null:full_name")]
 
 
+def test_one_email_on_most_rows_goes_to_the_lowest_key(spark):
+    people = [(k, f"P{k}", "Shared@x.com" if k % 4 else f"p{k}@x.com", None, None, None) for k in range(1, 400)]
+    checked = validate(table(spark, S.CUSTOMERS, people), SHOP_SPECS["customers"])
+    assert {r[0] for r in checked.accepted().select("customer_id").collect()} == {1} | set(range(4, 400, 4))
+
+
 def test_product_checks_null_passes_json_checked(spark):
     p = products(spark, [
         (1, "Lamp", d("0.00"), 5, None, '{"a": 1}', None),

@@ -11,6 +11,7 @@ from recordforge.plans import hospital_changes as HC
 from recordforge.plans import shop_changes as SC
 from recordforge.plans.tables import raw
 from recordforge.session import work_dir
+from recordforge.sources import with_batches
 
 # All people and products below are made up for the test.
 T0 = ts("2025-01-01 09:00:00")
@@ -143,3 +144,28 @@ def test_audit_rows_one_per_distinct_doctor(spark, data_dir):
     assert log.count() == docs.dropDuplicates().count()
     assert log.select("log_id").distinct().count() == log.count()
     assert rows(log.select("action_type", "table_name").distinct()) == [("INSERT", "doctors")]
+
+
+def test_order_batches_go_on_from_earlier_ones_and_can_be_repeated(spark, data_dir, tmp_path):
+    folder, spare = f"{data_dir}/sf0.001", str(tmp_path / "work")
+    buyer = raw(spark, folder, "customers").where("customer_id IS NOT NULL").first()["customer_id"]
+    product = raw(spark, folder, "products").where("stock >= 3 AND price IS NOT NULL").first()
+    spark.conf.set("spark.recordforge.work.dir", spare)
+    try:
+        def place(batch: str, *quantities: int) -> list[bool]:
+            asked = [(k, buyer, product["product_id"], q) for k, q in enumerate(quantities)]
+            requests = spark.createDataFrame(asked, "seq long, customer_id long, product_id long, quantity int")
+            return [r["accepted"] for r in SC.run_place_orders(spark, folder, requests, T0, batch).orderBy("seq").collect()]
+
+        assert place("monday", product["stock"] - 2, 1) == [True, True]
+        for _ in range(2):
+            assert place("tuesday", 2, 1, 1) == [False, True, False]
+        out = work_dir(spark, "place_orders", folder)
+        for name, key, columns in (("shop_orders", "order_id", S.SHOP_ORDERS), ("order_items", "order_item_id", S.ORDER_ITEMS)):
+            table_before = raw(spark, folder, name)
+            added = with_batches(table_before.limit(0), f"{out}/{name}")
+            ids = sorted(r[0] for r in added.select(key).collect())
+            first = table_before.agg(F.max(key)).first()[0] + 1
+            assert ids == [first, first + 1, first + 2] and added.schema.names == columns.names
+    finally:
+        spark.conf.unset("spark.recordforge.work.dir")

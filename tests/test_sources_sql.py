@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from helpers import customers
 from recordforge.operators.integrity import validate
 from recordforge.plans import commerce_reports as CR
 from recordforge.plans import hospital_reports as HR
+from recordforge.plans.shop_changes import cluster_orders
 from recordforge.plans.sql_functions import register_functions, register_views
 from recordforge.plans.tables import raw
 from recordforge.schemas import SHOP_SPECS, struct
@@ -64,3 +66,21 @@ def test_clustered_orders_keep_each_status_in_few_files(spark, data_dir, tmp_pat
     files_all = back.select(F.input_file_name()).distinct().count()
     files_pending = back.where(F.col("status") == "Pending").select(F.input_file_name()).distinct().count()
     assert files_pending < files_all
+
+
+def test_status_date_and_buyer_each_skip_files(spark, data_dir, tmp_path):
+    orders = raw(spark, f"{data_dir}/sf0.01", "shop_orders")
+    cluster_orders(orders, str(tmp_path / "o"), rows_per_file=orders.count() // 100)
+    assert rows(read_table(spark, str(tmp_path / "o"))) == rows(orders.dropDuplicates())
+    files = [pq.ParquetFile(f) for f in (tmp_path / "o").glob("*.parquet")]
+    assert 80 <= len(files) <= 101
+    one = orders.where("status IS NOT NULL AND order_date IS NOT NULL AND customer_id IS NOT NULL").orderBy("order_id").first()
+
+    def read(column: str) -> int:
+        """Files whose statistics allow the value."""
+        at = files[0].schema_arrow.get_field_index(column)
+        spans = [f.metadata.row_group(g).column(at).statistics for f in files for g in range(f.num_row_groups)]
+        return sum(s is not None and s.has_min_max and s.min <= one[column] <= s.max for s in spans)
+
+    for column in ("status", "order_date", "customer_id"):
+        assert 0 < read(column) <= len(files) // 2, column

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from helpers import rows
 from recordforge import schemas as S
 from recordforge.plans import streams as ST
+from recordforge.sources import stream_table
+from recordforge.streaming.totals import current_totals, keep_totals, run_until_caught_up
 
 
 def _lines(spark, n=60):
@@ -92,3 +94,20 @@ def test_doctor_audit_ids_fresh_across_batches_and_restarts(spark, tmp_path):
     ids = sorted(r[0] for r in log.select("log_id").collect())
     assert ids == list(range(1, 13))
     assert rows(log.select("action_type", "table_name").distinct()) == [("INSERT", "doctors")]
+
+
+def test_snapshots_replace_older_batches_and_state_is_on_disk(spark, tmp_path):
+    lines, src, out = _lines(spark), tmp_path / "src", str(tmp_path / "out")
+    before = dict(spark.conf.getAll)
+    for k in range(5):
+        lines.where(F.col("order_item_id") % 5 == k).write.parquet(str(src / f"part{k}"))
+        stream = stream_table(spark, str(src / "*"), S.ORDER_ITEMS)
+        amount = F.col("quantity") * F.col("price")
+        run_until_caught_up(keep_totals(stream, "order_id", amount, out, f"{out}/_checkpoint", snapshot_every=2))
+        now = current_totals(spark, out, "order_id", ["total"])
+        seen = lines.where(F.col("order_item_id") % 5 <= k)
+        assert rows(now.select("order_id", F.col("total").cast("decimal(22,2)"))) == rows(_batch_totals(seen))
+    read = " ".join(now.inputFiles())
+    assert "snapshots/3/" in read and "_batch=4/" in read
+    assert dict(spark.conf.getAll) == before
+    assert list((tmp_path / "out" / "_checkpoint" / "state").rglob("*.changelog"))
