@@ -78,7 +78,14 @@ def hits(automaton, text: str) -> list[tuple[int, int, float]]:
         weight = max(whole if closed else 0.0, stem)
         if weight > best.get(start, (0, 0.0))[1]:
             best[start] = (end, weight)
-    return [(s, e, w) for s, (e, w) in best.items() if not any(a <= s and e <= b for a, b in spared)]
+    found, spared, k, reach = [], sorted(spared), 0, 0
+    for start, (end, weight) in sorted(best.items()):
+        while k < len(spared) and spared[k][0] <= start:
+            reach = max(reach, spared[k][1])  # the farthest end of phrases that begin up to here
+            k += 1
+        if end > reach:
+            found.append((start, end, weight))
+    return found
 
 
 def strength(automaton, text: str | None) -> float:

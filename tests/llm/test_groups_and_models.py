@@ -146,6 +146,25 @@ def test_toxicity_learns_words_and_starts_of_words(spark):
     assert not toxicity.learn(documents(spark, []), table.select("doc_id", "toxic")).weights
 
 
+def test_hits_equal_plain_search_and_long_texts_take_linear_time():
+    pick = random.Random(8)
+    for _ in range(200):
+        make = lambda n: "".join(pick.choice("ab") for _ in range(n))
+        weights = {make(pick.randint(1, 4)) + pick.choice(["", "*"]): pick.random() + 0.1 for _ in range(5)}
+        phrases = [f"{make(2)} {make(pick.randint(1, 3))}" for _ in range(3)]
+        text = " ".join(make(pick.randint(1, 5)) for _ in range(30))
+        spared = [(a, a + len(p)) for p in phrases for a in range(len(text)) if f" {text} "[a : a + len(p) + 2] == f" {p} "]
+        expected, at = [], 0
+        for word in text.split(" "):
+            fits = [(w, len(e.rstrip("*"))) for e, w in weights.items() if word == e or e.endswith("*") and word.startswith(e[:-1])]
+            if fits and not any(a <= at and at + max(fits)[1] <= b for a, b in spared):
+                expected.append((at, at + max(fits)[1], max(fits)[0]))
+            at += len(word) + 1
+        assert toxicity.hits(toxicity._automaton(toxicity.Lexicon(weights, phrases)), text) == expected
+    automaton = toxicity._automaton(toxicity.Lexicon({"blarg": 1.0}, ["nice blarg"]))
+    assert toxicity.hits(automaton, "nice blarg " * 200_000) == []
+
+
 def test_quality_grades_held_out_texts(spark):
     table = labelled(spark).selectExpr("doc_id", "text", "CASE WHEN grade = 0 THEN 0 WHEN toxic = 1 THEN 1 ELSE 2 END AS grade", "1 AS expected_grade")
     model = quality.fit(table.where("doc_id < 300"), 3)
