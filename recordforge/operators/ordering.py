@@ -46,19 +46,19 @@ def bucket_by_order(
 
 
 def _join_offsets(bucketed: DataFrame, offsets: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Attach per-(bucket, partition key) offsets; NULL partition keys match."""
-    if not partition_by:
-        # At most one row per bucket: a size bound we choose ourselves.
-        return bucketed.join(F.broadcast(offsets), _BUCKET, "left")
-    o = offsets.select(
-        F.col(_BUCKET).alias("_o_bucket"), *[F.col(c).alias(f"_o_{c}") for c in partition_by],
-        *[c for c in offsets.columns if c not in (_BUCKET, *partition_by)],
+    """Attach the offsets of each (bucket, partition key) that has any; NULL partition keys match.
+
+    Buckets are ranges of the partition key, so only the first key of a bucket can have rows in an earlier one.
+    That leaves at most one offset per bucket: a size bound we choose ourselves.
+    """
+    values = [c for c in offsets.columns if c not in (_BUCKET, *partition_by)]
+    o = offsets.where(F.coalesce(*values).isNotNull()).select(
+        F.col(_BUCKET).alias("_o_bucket"), *[F.col(c).alias(f"_o_{c}") for c in partition_by], *values
     )
     cond = F.col(_BUCKET) == F.col("_o_bucket")
     for c in partition_by:
         cond = cond & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
-    joined = bucketed.join(o, cond, "left")
-    return joined.drop("_o_bucket", *[f"_o_{c}" for c in partition_by])
+    return bucketed.join(F.broadcast(o), cond, "left").drop("_o_bucket", *[f"_o_{c}" for c in partition_by])
 
 
 def _prefix_before(df: DataFrame, partition_by: Sequence[str], col: str) -> Column:
@@ -83,12 +83,12 @@ def rank_within(
     b = bucket_by_order(df, partition_by, order_by, buckets)
     counts = b.groupBy(_BUCKET, *partition_by).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
-        _BUCKET, *partition_by, F.coalesce(_prefix_before(counts, partition_by, "_n"), F.lit(0)).alias("_rows_before")
+        _BUCKET, *partition_by, _prefix_before(counts, partition_by, "_n").alias("_rows_before")
     )
     fn = F.rank() if method == "rank" else F.row_number()
     local = fn.over(Window.partitionBy(_BUCKET, *partition_by).orderBy(*order_by))
     out = _join_offsets(b, offsets, partition_by)
-    return out.withColumn(name, (local + F.col("_rows_before")).cast("bigint")).drop(
+    return out.withColumn(name, (local + F.coalesce("_rows_before", F.lit(0))).cast("bigint")).drop(
         _BUCKET, "_rows_before"
     )
 

@@ -172,7 +172,7 @@ def place_orders(
         .when(F.col("_prod").isNull(), F.lit("unknown_product"))
         .when(q.isNull() | (q <= 0), F.lit("bad_quantity"))
     )
-    r = r.withColumn("reason", first)
+    r = cut_lineage(r.withColumn("reason", first))
     admitted = admit_in_order(r.where(F.col("reason").isNull()), "product_id", "seq", "quantity", "_cap")
     decided = cut_lineage(
         admitted.withColumn("reason", F.when(~F.col(ADMITTED), F.lit("out_of_stock")))

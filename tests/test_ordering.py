@@ -80,3 +80,16 @@ def test_ranks_and_sums_by_a_key_that_most_rows_share(spark):
     want = df.select("id", F.rank().over(w).cast("bigint"), F.sum("v").over(w))
     got = running_sum_by_key(rank_by_key(df, ["p"], "v", order, "r"), ["p"], "v", order, "v", "s")
     assert rows(got.select("id", "r", "s")) == rows(want)
+
+
+def test_ranks_move_only_one_offset_per_bucket_to_the_rows(spark, monkeypatch):
+    rows = spark.range(2000).selectExpr("id % 500 AS k", "id AS v")
+    monkeypatch.setattr("recordforge.operators.ordering.shuffle_partitions", lambda spark: 7)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ranked = rank_within(rows, ["k"], [F.col("v").asc()], "n")
+        plan = ranked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan
+    assert ranked.where("n != floor(v / 500) + 1").count() == 0
