@@ -11,9 +11,9 @@ Reasons are strings: ``null:<col>``, ``length:<col>``, ``check:<col>``,
 rows are collapsed first and count once.
 
 Plan shape: one shuffle on the key collapses copies and spots repeated keys;
-each reference check is an equi-join to the parent's accepted keys (Spark
-picks broadcast or sort-merge by the measured size); each uniqueness rule is
-one window over its columns.
+each reference check and each uniqueness rule first finds the faulty values from
+the columns it needs, then joins them to the rows (Spark picks broadcast or
+sort-merge by their stored size).
 """
 
 from __future__ import annotations
@@ -126,20 +126,20 @@ def _add_reason(rows: DataFrame, reason: Column) -> DataFrame:
 
 
 def check_references(
-    rows: DataFrame, references: Mapping[str, tuple[DataFrame, str]]
+    rows: DataFrame, references: Mapping[str, tuple[DataFrame, str]], source: DataFrame | None = None
 ) -> DataFrame:
     """Flag ``orphan:<col>`` where a non-NULL reference names no accepted parent.
 
-    ``references`` maps a column to ``(parent_rows, parent_key)``. Accepted parent
-    keys are unique, so each left join keeps the row count.
+    ``references`` maps a column to ``(parent_rows, parent_key)``. Only the distinct values of a column meet the
+    parent's keys. The few without a parent are stored, so that Spark knows their size and can broadcast them
+    instead of moving whole rows. ``source`` may name a plainer table with the same values.
     """
     for col, (parent, pkey) in references.items():
-        hit = f"_hit_{col}"
-        keys = parent.select(F.col(pkey).alias(col)).withColumn(hit, F.lit(True))
-        rows = rows.join(keys, col, "left")
-        rows = _add_reason(
-            rows, F.when(F.col(col).isNotNull() & F.col(hit).isNull(), F.lit(f"orphan:{col}"))
-        ).drop(hit)
+        lost = f"_lost_{col}"
+        values = (rows if source is None else source).select(col).where(F.col(col).isNotNull()).distinct()
+        orphans = cut_lineage(values.join(parent.select(F.col(pkey).alias(col)), col, "left_anti"))
+        rows = rows.join(orphans.withColumn(lost, F.lit(True)), col, "left")
+        rows = _add_reason(rows, F.when(F.col(lost), F.lit(f"orphan:{col}"))).drop(lost)
     return rows
 
 
@@ -148,14 +148,15 @@ def check_unique(rows: DataFrame, key: str, rule: UniqueRule) -> DataFrame:
 
     A value containing NULL never conflicts, and rows that already have a reason
     take no part. The lowest key of each repeated value comes from a partial
-    aggregate, so the rows of a common value never meet in one task.
+    aggregate, so the rows of a common value never meet in one task. Repeated values
+    are stored for the same reason as orphans in :func:`check_references`.
     """
     eligible = F.size(REASONS) == 0
     for c in rule.columns:
         eligible = eligible & F.col(c).isNotNull()
     parts = [(fold_case_accents(c) if rule.fold_case_accents else F.col(c)).alias(f"_value_{c}") for c in rule.columns]
     values = [f"_value_{c}" for c in rule.columns]
-    repeated = (
+    repeated = cut_lineage(
         rows.where(eligible).select(key, *parts).groupBy(*values)
         .agg(F.min(key).alias("_lowest"), F.max(key).alias("_highest")).where("_lowest != _highest").drop("_highest")
     )
@@ -191,7 +192,9 @@ def validate(
     rows = distinct.withColumn(REASONS, found)
     refs = {c: parents[c] for c in spec.references if parents and c in parents}
     if refs:
-        rows = check_references(rows, refs)
+        rows = check_references(rows, refs, batch)
+    if spec.unique:
+        rows = cut_lineage(rows)
     for rule in spec.unique:
         rows = check_unique(rows, key, rule)
     checked = Checked(rows, spec)

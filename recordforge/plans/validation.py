@@ -172,8 +172,7 @@ def checked_lazily(spark: SparkSession, folder: str, name: str) -> tuple[Checked
 
 
 def _run_validate(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    checked, _ = checked_lazily(spark, folder, name)
-    checked = checked.persist()
+    checked = checked_with_parents(spark, folder, name)[name].persist()
     out = work_dir(spark, f"validate_{name}", folder)
     write_table(checked.accepted(), f"{out}/accepted")
     write_table(checked.quarantine(), f"{out}/quarantine")

@@ -137,3 +137,16 @@ def test_long_supervisor_chain_resolves(spark):
     checked = accept_self_references(first, "supervisor_id")
     got = rows(checked.rejected())
     assert got == sorted([(1, "check:salary")] + [(i, "orphan:supervisor_id") for i in range(2, 41)], key=repr)
+
+
+def test_reference_checks_do_not_move_whole_rows(spark):
+    orders = spark.range(1, 50_001).selectExpr("id AS order_id")
+    lines = spark.range(1, 50_003).selectExpr("id AS order_item_id", "id AS order_id", "1L AS product_id", "1 AS quantity", "CAST(1 AS DECIMAL(10,2)) AS price")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        checked = validate(lines, S.SHOP_SPECS["order_items"], {"order_id": (orders, "order_id")})
+        plan = checked.rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan
+    assert sorted(tuple(r) for r in checked.rejected().collect()) == [(50_001, "orphan:order_id"), (50_002, "orphan:order_id")]
