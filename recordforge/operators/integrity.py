@@ -10,7 +10,7 @@ Reasons are strings: ``null:<col>``, ``length:<col>``, ``check:<col>``,
 (two or more differing rows share one key). Exact repeated
 rows are collapsed first and count once.
 
-Plan shape: one shuffle on the key collapses copies and spots repeated keys;
+Plan shape: one shuffle and one sort on the key collapse copies and spot repeated keys;
 each reference check and each uniqueness rule first finds the faulty values from
 the columns it needs, then joins them to the rows (Spark picks broadcast or
 sort-merge by their stored size).
@@ -154,17 +154,29 @@ def check_unique(rows: DataFrame, key: str, rule: UniqueRule) -> DataFrame:
     eligible = F.size(REASONS) == 0
     for c in rule.columns:
         eligible = eligible & F.col(c).isNotNull()
-    parts = [(fold_case_accents(c) if rule.fold_case_accents else F.col(c)).alias(f"_value_{c}") for c in rule.columns]
-    values = [f"_value_{c}" for c in rule.columns]
+    # Plain values are compared where they are; only folded ones need columns of their own.
+    folded = {f"_value_{c}": fold_case_accents(c) for c in rule.columns} if rule.fold_case_accents else {}
+    values = list(folded) or list(rule.columns)
+    valued = rows.withColumns(folded) if folded else rows
+    # Keys are distinct among rows without a reason, so two of them are two rows.
     repeated = cut_lineage(
-        rows.where(eligible).select(key, *parts).groupBy(*values)
-        .agg(F.min(key).alias("_lowest"), F.max(key).alias("_highest")).where("_lowest != _highest").drop("_highest")
+        valued.where(eligible).groupBy(*values)
+        .agg(F.min(key).alias("_lowest"), F.count(key).alias("_keys")).where("_keys > 1").drop("_keys")
     )
-    flagged = rows.select("*", *parts).join(repeated, values, "left")
+    flagged = valued.join(repeated, values, "left")
     later = eligible & (F.col(key) > F.col("_lowest"))
     return _add_reason(flagged, F.when(later, F.lit(rule.reason))).select(*rows.columns)
 
 
+def collapse_copies(batch: DataFrame, key: str) -> DataFrame:
+    """The distinct rows of ``batch``, dealt out and sorted by ``key``.
+
+    Copies follow one another once sorted, so no task holds a table of the rows it has seen.
+    """
+    same = Window.partitionBy(key, *(c for c in batch.columns if c != key)).orderBy(key)
+    return batch.repartition(F.col(key)).withColumn("_copy", F.row_number().over(same)).where("_copy = 1").drop("_copy")
+
+
 def validate(
     batch: DataFrame,
     spec: TableSpec,
@@ -181,7 +193,7 @@ def validate(
     how a database aborts the whole statement.
     """
     key = spec.key
-    distinct = batch.repartition(F.col(key)).dropDuplicates()
+    distinct = collapse_copies(batch, key)
     repeated = F.count(F.lit(1)).over(Window.partitionBy(key)) > 1
     reasons = row_rule_reasons(spec) + [F.when(repeated, F.lit("duplicate_key"))]
     found = _reason_list(reasons)

@@ -150,3 +150,20 @@ def test_reference_checks_do_not_move_whole_rows(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" not in plan
     assert sorted(tuple(r) for r in checked.rejected().collect()) == [(50_001, "orphan:order_id"), (50_002, "orphan:order_id")]
+
+
+def test_copies_collapse_without_a_table_of_whole_rows(spark):
+    first, other = (1, 5, ts("2024-01-01 10:00:00"), "Pending", None), (1, 6, ts("2024-01-01 10:00:00"), "Pending", None)
+    nameless = (None, 5, None, "Pending", None)
+    batch = orders(spark, [first, first, other, first, (2, 5, None, "Pending", None), (2, 5, None, "Pending", None), nameless, nameless])
+    checked = validate(batch, S.SHOP_SPECS["shop_orders"])
+    assert "Aggregate" not in checked.rows._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["order_id"] or 0 for r in checked.rows.collect()) == [0, 1, 1, 2]
+    assert (1, "duplicate_key") in rows(checked.rejected()) and (2, "duplicate_key") not in rows(checked.rejected())
+
+
+def test_unique_values_are_compared_without_copying_them(spark):
+    lines = items(spark, [(1, 7, 8, 1, d("1.00")), (2, 7, 8, 1, d("1.00")), (3, 7, 9, 1, d("1.00")), (4, None, 8, 1, d("1.00")), (5, None, 8, 1, d("1.00"))])
+    checked = validate(lines, S.SHOP_SPECS["order_items"])
+    assert "_value_" not in checked.rows._jdf.queryExecution().executedPlan().toString()
+    assert rows(checked.rejected()) == [(2, "unique:order_id,product_id")]
