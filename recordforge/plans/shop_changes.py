@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from recordforge.operators.changes import (
     ADMITTED,
     admit_in_order,
+    admitted_orders,
     apply_deltas,
     assign_ids,
     delete_keys,
+    mark_admitted,
     matching_keys,
     max_id,
     refresh_totals,
@@ -113,8 +115,9 @@ def apply_order_lines(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     checks = checked_with_parents(spark, folder, "order_items")
     checked = checks["order_items"].checkpointed()
     stock = checks["products"].accepted().select("product_id", F.col("stock").alias("_cap"))
-    lines = checked.accepted().join(stock, "product_id", "left")
-    decided = cut_lineage(admit_in_order(lines, "product_id", "order_item_id", "quantity", "_cap"))
+    lines = checked.accepted()
+    taken_lines = admitted_orders(lines.join(stock, "product_id", "left"), "product_id", "order_item_id", "quantity", "_cap")
+    decided = cut_lineage(mark_admitted(lines, taken_lines, "order_item_id"))
     outcome = (
         F.when(F.col("quantity").isNull(), F.lit("bad_quantity"))
         .when(F.col(ADMITTED), F.lit("admitted"))
@@ -125,7 +128,7 @@ def apply_order_lines(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         "order_item_id", F.col("reason").alias("outcome")
     )
     outcomes = admitted_out.unionByName(refused)
-    admitted = decided.where(F.col(ADMITTED)).drop(ADMITTED, "_cap")
+    admitted = decided.where(F.col(ADMITTED)).drop(ADMITTED)
     new_products = apply_deltas(raw(spark, folder, "products"), taken(admitted), "product_id", "stock", "_d")
     new_orders = refresh_totals(raw(spark, folder, "shop_orders"), admitted, "order_id", line_amount(), "total_amount")
     return {

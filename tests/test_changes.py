@@ -12,8 +12,10 @@ from recordforge.operators import changes
 from recordforge.operators.changes import (
     ADMITTED,
     admit_in_order,
+    admitted_orders,
     apply_deltas,
     delete_keys,
+    mark_admitted,
     refresh_totals,
     restrict,
     set_null_where_deleted,
@@ -141,3 +143,12 @@ def test_lookup_keeps_every_request(spark):
     req = spark.createDataFrame([(1,), (9,)], "product_id long")
     prod = spark.createDataFrame([(1, 5)], "product_id long, price long")
     assert rows(lookup(req, prod, "product_id", ["price"])) == [(1, 5), (9, None)]
+
+
+def test_lines_are_marked_without_carrying_capacity(spark):
+    lines = spark.createDataFrame([(1, 1, 3), (2, 1, 3), (3, 1, 2), (4, None, 1), (None, 1, 1)], "line int, product int, quantity int")
+    stock = spark.createDataFrame([(1, 5)], "product int, stock int")
+    admitted = admitted_orders(lines.join(stock, "product", "left"), "product", "line", "quantity", "stock")
+    marked = mark_admitted(lines, admitted, "line")
+    assert marked.columns == ["line", "product", "quantity", ADMITTED]
+    assert {r["line"]: r[ADMITTED] for r in marked.collect()} == {1: True, 2: False, 3: True, 4: False, None: False}
