@@ -269,15 +269,15 @@ def record_checkouts(
         .groupBy("order_id").agg(F.min(F.struct("_p", "reason")).alias("_first"))
         .select("order_id", F.col("_first.reason").alias("reason"))
     )
-    lines = li.accepted().join(reasons, "order_id", "left_anti").join(
-        prods.select("product_id", F.col("stock").alias("_cap")), "product_id", "left"
-    )
-    decided = cut_lineage(admit_in_order(lines, "product_id", "order_id", "quantity", "_cap"))
+    lines = li.accepted().join(reasons, "order_id", "left_anti")
+    stock = prods.select("product_id", F.col("stock").alias("_cap"))
+    taken_orders = admitted_orders(lines.join(stock, "product_id", "left"), "product_id", "order_id", "quantity", "_cap")
+    decided = cut_lineage(mark_admitted(lines, taken_orders, "order_id"))
     short = decided.where(~F.col(ADMITTED) & F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.min(F.when(F.col("quantity").isNull(), "line:bad_quantity").otherwise("line:out_of_stock")).alias("reason")
     )
     refused = reasons.unionByName(short)
-    stored_lines = decided.where(F.col(ADMITTED)).drop(ADMITTED, "_cap")
+    stored_lines = decided.where(F.col(ADMITTED)).drop(ADMITTED)
     stored_orders = cut_lineage(refresh_totals(
         valid_orders.join(refused, "order_id", "left_anti"), stored_lines, "order_id", line_amount(), "total_amount"
     ))
