@@ -14,6 +14,7 @@ from recordforge.plans import workforce as WF
 from recordforge.plans.education import assign_grade
 from recordforge.plans.loading import accepted_tables, load_tables, raw_tables, rejected
 from recordforge.plans.sql_functions import count_reports, register_reports
+from recordforge.sources import write_table
 
 STAFF = [
     (1, "Ann", "a@x.test", None, None, None, d("10.00"), 1, None), (2, "Bea", "Á@X.test", None, None, None, d("10.00"), 1, None),
@@ -92,3 +93,10 @@ def test_totals_beyond_one_amount_and_salaries_that_would_be_cleared(spark):
     sent = table(spark, "employee_id long, new_salary decimal(10,2)", [(1, None), (2, d("4.99")), (3, d("5.00"))])
     assert rows(WF.prevent_salary_drop(staff, sent)) == [
         (1, False, "null:salary", d("5.00")), (2, False, "Salary decrease not allowed", d("5.00")), (3, True, None, d("5.00")), (4, True, None, d("5.00"))]
+
+
+def test_written_tables_are_compressed_with_zstd(spark, tmp_path):
+    write_table(spark.range(10), str(tmp_path / "t"))
+    assert all(p.name.endswith(".zstd.parquet") for p in (tmp_path / "t").glob("part-*"))
+    write_table(spark.range(10), str(tmp_path / "u"), options={"compression": "gzip"})
+    assert all(p.name.endswith(".gz.parquet") for p in (tmp_path / "u").glob("part-*"))
