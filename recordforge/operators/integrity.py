@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from recordforge.functions import canonical_enum, fold_case_accents, is_json_document
 from recordforge.schemas import TableSpec, UniqueRule
-from recordforge.session import cut_lineage
+from recordforge.session import cut_lineage, store_keys
 from recordforge.sources import MISFITS
 
 REASONS = "_reasons"
@@ -131,13 +131,14 @@ def check_references(
     """Flag ``orphan:<col>`` where a non-NULL reference names no accepted parent.
 
     ``references`` maps a column to ``(parent_rows, parent_key)``. Only the distinct values of a column meet the
-    parent's keys. The few without a parent are stored, so that Spark knows their size and can broadcast them
-    instead of moving whole rows. ``source`` may name a plainer table with the same values.
+    parent's keys, which are never broadcast: there are as many as the parent has rows. The few values without a
+    parent are stored, so that Spark knows their size and can broadcast them instead of moving whole rows.
+    ``source`` may name a plainer table with the same values.
     """
     for col, (parent, pkey) in references.items():
         lost = f"_lost_{col}"
         values = (rows if source is None else source).select(col).where(F.col(col).isNotNull()).distinct()
-        orphans = cut_lineage(values.join(parent.select(F.col(pkey).alias(col)), col, "left_anti"))
+        orphans = store_keys(values.join(parent.select(F.col(pkey).alias(col)).hint("merge"), col, "left_anti"))
         rows = rows.join(orphans.withColumn(lost, F.lit(True)), col, "left")
         rows = _add_reason(rows, F.when(F.col(lost), F.lit(f"orphan:{col}"))).drop(lost)
     return rows
@@ -159,7 +160,7 @@ def check_unique(rows: DataFrame, key: str, rule: UniqueRule) -> DataFrame:
     values = list(folded) or list(rule.columns)
     valued = rows.withColumns(folded) if folded else rows
     # Keys are distinct among rows without a reason, so two of them are two rows.
-    repeated = cut_lineage(
+    repeated = store_keys(
         valued.where(eligible).groupBy(*values)
         .agg(F.min(key).alias("_lowest"), F.count(key).alias("_keys")).where("_keys > 1").drop("_keys")
     )

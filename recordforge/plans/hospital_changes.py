@@ -22,15 +22,18 @@ from recordforge.operators.changes import (
     restrict,
     set_null_where_deleted,
 )
-from recordforge.operators.integrity import validate
+from recordforge.operators.integrity import REASONS, validate
 from recordforge.plans.tables import raw
 from recordforge.plans import validation_sql as VS
 from recordforge.plans.validation import check_doctors, check_patients, check_treatments, checked_with_parents
 from recordforge.schemas import HOSPITAL_SPECS
-from recordforge.session import cut_lineage, work_dir
+from recordforge.session import cut_lineage, store_keys, work_dir
 from recordforge.sources import append_batch, clustered_write, distinct_rows, read_table, with_batches, write_table
 
 
+ROWS_A_TASK = 500_000  # visits and lines that meet in one task when visits are booked and billed
+
+
 def _completed(status: str = "status") -> Column:
     return F.lower(F.col(status)) == "completed"
 
@@ -163,28 +166,38 @@ def record_visits(tables: dict[str, DataFrame], visits: DataFrame, lines: DataFr
                   {"appointment_id": (valid_visits, "appointment_id"),
                    "treatment_id": (treatments, "treatment_id")}).checkpointed()
     visit_bad = v.rejected().select("appointment_id", F.concat(F.lit("visit:"), "reason").alias("reason"))
-    line_bad = li.rejected().join(lines.select("pt_id", "appointment_id").distinct(), "pt_id").select(
+    line_bad = li.rows.where(F.col("pt_id").isNotNull()).select("appointment_id", F.explode(REASONS).alias("reason")).select(
         "appointment_id", F.concat(F.lit("line:"), "reason").alias("reason")
     )
     # The visit's own reason comes first: its lines are orphans only because of it.
-    reasons = (
+    refused = store_keys(
         visit_bad.withColumn("_p", F.lit(0)).unionByName(line_bad.withColumn("_p", F.lit(1)))
         .where(F.col("appointment_id").isNotNull())
         .groupBy("appointment_id").agg(F.min(F.struct("_p", "reason")).alias("_first"))
         .select("appointment_id", F.col("_first.reason").alias("reason"))
     )
-    decided = cut_lineage(
-        visits.select("appointment_id").where(F.col("appointment_id").isNotNull()).distinct()
-        .join(reasons, "appointment_id", "left")
+    # Spark sizes tasks by compressed bytes, and rows of a few ids have hardly any, so these are dealt out by their number.
+    tasks = 1 + (v.rows.count() + li.rows.count()) // ROWS_A_TASK
+
+    def by_visit(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("appointment_id").isNotNull()).repartition(tasks, "appointment_id")
+
+    decided = (
+        by_visit(visits.select("appointment_id")).distinct()
+        .join(refused, "appointment_id", "left")
         .withColumn("accepted", F.col("reason").isNull())
     )
-    kept = decided.where(F.col("accepted")).select("appointment_id")
-    booked = valid_visits.join(kept, "appointment_id", "left_semi").withColumn("status", F.lit("Completed"))
-    stored_lines = li.accepted().join(kept, "appointment_id", "left_semi")
+
+    def kept(rows: DataFrame) -> DataFrame:
+        # Refused visits are fewer than accepted ones, so it is them that rows are compared with.
+        return delete_keys(by_visit(rows), "appointment_id", refused, "appointment_id")
+
+    booked = kept(valid_visits).withColumn("status", F.lit("Completed"))
+    stored_lines = kept(li.accepted())
     bills = tables["billing"].unionByName(create_bills(tables["billing"], booked))
     priced = treatment_amount(stored_lines, treatments)
     bills = cut_lineage(refresh_totals(bills, priced, "appointment_id", F.col("_amount"), "total_amount"))
-    totals = bills.groupBy("appointment_id").agg(F.max("total_amount").alias("total_amount"))
+    totals = by_visit(bills.select("appointment_id", "total_amount")).groupBy("appointment_id").agg(F.max("total_amount").alias("total_amount"))
     outcomes = decided.join(totals, "appointment_id", "left").select(
         "appointment_id", "accepted", "reason", F.when(F.col("accepted"), F.col("total_amount")).alias("total_amount")
     )

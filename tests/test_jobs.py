@@ -95,6 +95,31 @@ def test_visits_with_bills_are_priced_anew(spark):
     assert rows(res["billing"]) == [(7, 1, d("400.00"), "Paid"), (8, 2, d("2.00"), "Paid"), (9, 3, d("3.00"), "Paid")]
 
 
+def test_accepted_visits_are_not_broadcast_however_well_their_ids_compress(spark):
+    tables = {
+        "departments": table(spark, S.DEPARTMENTS, [(1, "Ward")]),
+        "doctors": table(spark, S.DOCTORS, [(1, "Dr A", None, d("10.00"), 1, None)]),
+        "patients": table(spark, S.PATIENTS, [(1, "Pat A", "Female", None, None, None, None)]),
+        "treatments": table(spark, S.TREATMENTS, [(1, "Scan", d("200.00"))]),
+        "billing": table(spark, S.BILLING, []),
+    }
+    # Every other visit is of an unknown patient.
+    visits = spark.range(100_000).select(
+        F.col("id").alias("appointment_id"), (F.col("id") % 2).alias("patient_id"), F.lit(1).cast("bigint").alias("doctor_id"),
+        F.lit(T0).cast("timestamp_ntz").alias("appointment_date"), F.lit("Scheduled").alias("status"),
+    )
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "100000")  # bytes, for 50,000 ids
+    try:
+        booked = HC.record_visits(tables, visits, table(spark, S.PATIENT_TREATMENTS, []))["appointments"]
+        plan = booked._jdf.queryExecution().executedPlan().toString()
+        assert booked.count() == 50_000
+    finally:
+        spark.conf.set(limit, before)
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_audit_log_keeps_earlier_rows(spark, data_dir, tmp_path):
     folder = f"{data_dir}/sf0.001"
     first = HC.run_audit_doctor_inserts(spark, folder, T0)
